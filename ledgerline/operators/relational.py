@@ -13,11 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import checkpoint_dir
+from ledgerline.session import cut_lineage
 
 
 def distinct_by_key(df: DataFrame, cluster_by: Sequence[str] | str | None = None) -> DataFrame:
@@ -101,10 +100,7 @@ def global_row_number(
     tagged = ranged.withColumn("__part", F.spark_partition_id()).withColumn(
         "__mid", F.monotonically_increasing_id()
     )
-    if checkpoint_dir(df.sparkSession):
-        tagged = tagged.checkpoint(eager=True)
-    else:
-        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = cut_lineage(tagged)
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__part",

@@ -64,3 +64,18 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
             "(or SparkContext.setCheckpointDir) to a folder every executor can reach"
         )
     return found
+
+
+def cut_lineage(df):
+    """Materialise an intermediate result of an iterative job and cut its lineage.
+
+    With a checkpoint folder (the normal case on a cluster) the rows are written
+    there with ``DataFrame.checkpoint``, so losing an executor later does not replay
+    the earlier rounds. Without one (small local runs) the rows are persisted to
+    memory and local disk instead.
+    """
+    from pyspark import StorageLevel
+
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
