@@ -20,6 +20,7 @@ MODULES = [
     "ledgerline.plans.orders",
     "ledgerline.plans.electives",
     "ledgerline.plans.analytics",
+    "ledgerline.plans.ingest",
 ]
 
 # jobs whose statement depends on the clock or on approximations are compared elsewhere
