@@ -4,16 +4,21 @@ A request takes stock only if enough is left after the earlier accepted requests
 the same product; a rejected request takes nothing. With 10 in stock, requests of
 8, 5 and 2 give accept, reject, accept, so this is a fold, not a running sum.
 
-Products are independent, so the fold runs per product with ``applyInPandas``:
-Spark shuffles the requests by product and each task folds its products' requests
-in sequence order with NumPy. Only the integer columns the fold needs cross into
-Python; prices, names and outcome texts are attached afterwards with joins.
-Requests that fail a static check (bad quantity, unknown product, no stock record)
-never enter the fold, since they cannot change stock.
+Products are independent. The requests are hash-partitioned by product and sorted
+by (product, seq) inside each partition; ``mapInPandas`` then folds each partition
+as a stream of Arrow batches, carrying only the current product's stock from one
+row to the next. One Python call serves a whole partition, and memory is bounded
+by a batch, not by the number of requests of the busiest product. Only the
+integer columns the fold needs cross into Python; prices, names and outcome texts
+are attached afterwards with joins. Requests that fail a static check (bad
+quantity, unknown product, no stock record) never enter the fold, since they
+cannot change stock.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,83 +26,86 @@ from pyspark.sql import DataFrame
 ADMIT_SCHEMA = "seq long, accepted boolean, stock_after long"
 
 
-def _admit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("seq", kind="stable")
-    qty = pdf["qty"].to_numpy(dtype=np.int64)
-    stock = int(pdf["stock"].iloc[0])
-    accepted = np.zeros(len(qty), dtype=bool)
-    after = np.zeros(len(qty), dtype=np.int64)
-    for i, q in enumerate(qty):
-        if q <= stock:
-            stock -= q
-            accepted[i] = True
-        after[i] = stock
-    return pd.DataFrame(
-        {"seq": pdf["seq"].to_numpy(), "accepted": accepted, "stock_after": after}
-    )
+def _by_product(requests: DataFrame) -> DataFrame:
+    return requests.repartition("product_id").sortWithinPartitions("product_id", "seq")
+
+
+def _admit_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    product, stock = None, 0
+    for pdf in frames:
+        pids = pdf["product_id"].to_numpy()
+        qty = pdf["qty"].to_numpy(dtype=np.int64)
+        opening = pdf["stock"].to_numpy(dtype=np.int64)
+        accepted = np.zeros(len(pdf), dtype=bool)
+        after = np.zeros(len(pdf), dtype=np.int64)
+        for i in range(len(pdf)):
+            if pids[i] != product:
+                product, stock = pids[i], int(opening[i])
+            if qty[i] <= stock:
+                stock -= int(qty[i])
+                accepted[i] = True
+            after[i] = stock
+        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "accepted": accepted, "stock_after": after})
 
 
 def admit_in_sequence(requests: DataFrame) -> DataFrame:
     """Fold ``product_id, seq, qty, stock`` (``stock`` = the product's opening stock,
     the same on all its rows; every ``qty`` >= 1) into ``seq, accepted,
     stock_after``; ``stock_after`` is the stock left after the request."""
-    return (
-        requests.select("product_id", "seq", "qty", "stock")
-        .groupBy("product_id")
-        .applyInPandas(_admit_group, ADMIT_SCHEMA)
-    )
+    rows = _by_product(requests.select("product_id", "seq", "qty", "stock"))
+    return rows.mapInPandas(_admit_partition, ADMIT_SCHEMA)
 
 
 AMEND_SCHEMA = "seq long, accepted boolean, stock_after long, new_qty long"
 
 
-def _amend_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("seq", kind="stable")
-    stock_known = not pd.isna(pdf["stock"].iloc[0])
-    stock = int(pdf["stock"].iloc[0]) if stock_known else 0
-    amended: set[int] = set()
-    out_acc, out_after, out_new = [], [], []
-    for row in pdf.itertuples(index=False):
-        ok = row.matches == 1 and not (not pd.isna(row.req_qty) and row.req_qty < 1)
-        ok = ok and int(row.line_id) not in amended
-        new_qty = None
-        if ok:
-            old = 0 if pd.isna(row.old_qty) else int(row.old_qty)
-            new = row.old_qty if pd.isna(row.req_qty) else row.req_qty
-            new_val = 0 if pd.isna(new) else int(new)
-            increase = new_val - old
-            if stock_known and increase > stock:
-                ok = False
-            else:
-                stock = stock - increase if stock_known else stock
-                amended.add(int(row.line_id))
-                new_qty = None if pd.isna(new) else int(new)
-        out_acc.append(ok)
-        out_after.append(stock if (ok and stock_known) else None)
-        out_new.append(new_qty)
-    return pd.DataFrame(
-        {
-            "seq": pdf["seq"].to_numpy(),
-            "accepted": out_acc,
-            "stock_after": pd.array(out_after, dtype="Int64"),
-            "new_qty": pd.array(out_new, dtype="Int64"),
-        }
-    )
+def _amend_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    product, stock, stock_known, amended = object(), 0, False, set()
+    for pdf in frames:
+        out_acc, out_after, out_new = [], [], []
+        for row in pdf.itertuples(index=False):
+            if row.product_id != product:
+                product = row.product_id
+                stock_known = not pd.isna(row.stock)
+                stock = int(row.stock) if stock_known else 0
+                amended = set()
+            ok = int(row.line_id) not in amended
+            new_qty = None
+            if ok:
+                old = 0 if pd.isna(row.old_qty) else int(row.old_qty)
+                new = row.old_qty if pd.isna(row.req_qty) else row.req_qty
+                increase = (0 if pd.isna(new) else int(new)) - old
+                if stock_known and increase > stock:
+                    ok = False
+                else:
+                    if stock_known:
+                        stock -= increase
+                    amended.add(int(row.line_id))
+                    new_qty = None if pd.isna(new) else int(new)
+            out_acc.append(ok)
+            out_after.append(stock if (ok and stock_known) else None)
+            out_new.append(new_qty)
+        yield pd.DataFrame(
+            {
+                "seq": pdf["seq"].to_numpy(),
+                "accepted": out_acc,
+                "stock_after": pd.array(out_after, dtype="Int64"),
+                "new_qty": pd.array(out_new, dtype="Int64"),
+            }
+        )
 
 
 def amend_in_sequence(requests: DataFrame) -> DataFrame:
     """Fold line amendments per product.
 
-    Input columns: ``product_id, seq, matches`` (number of distinct lines the
-    request targets), ``line_id`` (the line when exactly one matches), ``old_qty``,
-    ``req_qty`` (null keeps the old quantity) and ``stock`` (opening stock, null
-    when the product has no stock record, which passes every check). A request is
-    rejected when it does not target exactly one line, gives a quantity below 1,
-    targets a line already amended, or raises the quantity by more than the stock
-    left. Output: ``seq, accepted, stock_after, new_qty``.
+    Input columns: ``product_id, seq, line_id`` (the one line the request
+    targets), ``old_qty``, ``req_qty`` (null keeps the old quantity, never below 1)
+    and ``stock`` (opening stock, null when the product has no stock record, which
+    passes every check). A request is rejected when its line was already amended
+    or it raises the quantity by more than the stock left. Output: ``seq,
+    accepted, stock_after, new_qty``.
     """
-    return (
-        requests.select("product_id", "seq", "matches", "line_id", "old_qty", "req_qty", "stock")
-        .groupBy("product_id")
-        .applyInPandas(_amend_group, AMEND_SCHEMA)
+    rows = _by_product(
+        requests.select("product_id", "seq", "line_id", "old_qty", "req_qty", "stock")
     )
+    return rows.mapInPandas(_amend_partition, AMEND_SCHEMA)
