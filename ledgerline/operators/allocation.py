@@ -74,8 +74,8 @@ def allocate_by_priority(
         ranked = numbered.join(starts, "subject").withColumn(
             "seat", F.col("__pos") - F.col("__start") + 1
         ).drop("__pos", "__start")
-        ranked = cut_lineage(ranked)
-        new_cutoffs = cut_lineage(
+        # the numbering is checkpointed, so this round's lineage starts there
+        new_cutoffs = (
             capacity.select("subject", "capacity")
             .join(
                 ranked.where(F.col("seat") == F.col("capacity")).select(
