@@ -265,3 +265,104 @@ def amend_in_sequence(requests: DataFrame) -> DataFrame:
         requests.select("product_id", "seq", "line_id", "old_qty", "req_qty", "stock")
     )
     return rows.mapInPandas(_amend_partition, AMEND_SCHEMA)
+
+
+RUN_EVENT_SCHEMA = (
+    "rec string, seq long, accepted boolean, stock_after long, lines_affected long, "
+    "line_key long, died long"
+)
+
+# event kinds of a maintenance run, in the order they sort at equal seq
+INITIAL_LINE, INSERT, UPDATE, DELETE, CANCEL = 0, 1, 2, 3, 4
+
+
+def _run_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    product = object()
+    stock, known, lines, amended = 0, False, {}, set()
+    for pdf in frames:
+        out = {k: [] for k in ("rec", "seq", "accepted", "stock_after", "lines_affected", "line_key", "died")}
+
+        def emit(rec, seq, accepted=None, after=None, affected=None, key=None, died=None):
+            out["rec"].append(rec)
+            out["seq"].append(seq)
+            out["accepted"].append(accepted)
+            out["stock_after"].append(after)
+            out["lines_affected"].append(affected)
+            out["line_key"].append(key)
+            out["died"].append(died)
+
+        for e in pdf.itertuples(index=False):
+            if e.product_id != product:
+                product = e.product_id
+                known = not pd.isna(e.stock)
+                stock = int(e.stock) if known else 0
+                lines, amended = {}, set()
+            order = lines.setdefault(e.order_id, {})
+            qty = None if pd.isna(e.qty) else int(e.qty)
+            if e.kind == INITIAL_LINE:
+                order[int(e.line_id)] = qty
+            elif e.kind == INSERT:
+                ok = bool(e.valid) and known and qty <= stock
+                if ok:
+                    stock -= qty
+                    order[-int(e.seq)] = qty
+                emit("outcome", e.seq, ok, stock if ok else None, 1 if ok else 0, -int(e.seq) if ok else None)
+            elif e.kind == UPDATE:
+                ok = len(order) == 1 and (qty is None or qty >= 1)
+                key = next(iter(order)) if len(order) == 1 else None
+                ok = ok and key not in amended
+                if ok:
+                    old = order[key]
+                    new = old if qty is None else qty
+                    increase = (new or 0) - (old or 0)
+                    if known and increase > stock:
+                        ok = False
+                    else:
+                        stock = stock - increase if known else stock
+                        order[key] = new
+                        amended.add(key)
+                emit("outcome", e.seq, ok, stock if (ok and known) else None, 1 if ok else 0, key)
+            elif e.kind == DELETE:
+                ok = bool(e.header_now) and len(order) > 0
+                removed = len(order) if ok else 0
+                if ok:
+                    back = sum(q for q in order.values() if q is not None)
+                    stock = stock + back if known else stock
+                    for key in order:
+                        emit("death", e.seq, key=key, died=e.seq)
+                    lines[e.order_id] = {}
+                emit("outcome", e.seq, ok, stock if (ok and known) else None, removed)
+            elif e.kind == CANCEL:
+                for key in order:
+                    emit("death", e.seq, key=key, died=e.seq)
+                lines[e.order_id] = {}
+        yield pd.DataFrame(
+            {
+                "rec": out["rec"],
+                "seq": pd.array(out["seq"], dtype="Int64"),
+                "accepted": pd.array(out["accepted"], dtype="boolean"),
+                "stock_after": pd.array(out["stock_after"], dtype="Int64"),
+                "lines_affected": pd.array(out["lines_affected"], dtype="Int64"),
+                "line_key": pd.array(out["line_key"], dtype="Int64"),
+                "died": pd.array(out["died"], dtype="Int64"),
+            }
+        )
+
+
+def maintenance_fold(events: DataFrame) -> DataFrame:
+    """Fold one product's inserts, updates, deletes and cancellations in sequence.
+
+    ``events``: ``product_id, seq, kind, order_id, line_id, qty, stock, valid,
+    header_now``; ``kind`` is one of the constants above; initial lines (kind 0)
+    carry no ``seq`` and come first. Lines are tracked per order; an inserted line
+    is keyed ``-seq``. Output rows are ``rec = 'outcome'`` (one per insert, update
+    and delete: accepted, stock after, lines affected, line key) and ``rec =
+    'death'`` (a line key removed at ``died`` by a delete or a cancellation).
+    """
+    ordered = (
+        events.withColumn("__s", F.coalesce("seq", F.lit(-(1 << 62))))
+        .repartition("product_id")
+        .sortWithinPartitions("product_id", "__s", "kind")
+        .drop("__s")
+    )
+    return ordered.mapInPandas(_run_partition, RUN_EVENT_SCHEMA)

@@ -29,7 +29,17 @@ from pyspark.sql.types import DecimalType
 
 from ledgerline.functions import exact_line_amount
 from ledgerline.operators.relational import global_row_number
-from ledgerline.operators.stock import admit_in_sequence, amend_in_sequence
+from ledgerline.operators.stock import (
+    CANCEL,
+    DELETE,
+    INITIAL_LINE,
+    INSERT,
+    UPDATE,
+    admit_in_sequence,
+    amend_in_sequence,
+    maintenance_fold,
+)
+from ledgerline.session import cut_lineage
 from ledgerline.sources import Tables
 
 PRICE = DecimalType(19, 4)
@@ -590,6 +600,186 @@ def admit_order_batch_tables(spark: SparkSession, tables) -> dict[str, DataFrame
     }
 
 
+# ====================================================================== one combined run
+
+RUN_KINDS = {"insert": INSERT, "update": UPDATE, "delete": DELETE}
+
+
+def process_line_requests(spark: SparkSession, tables) -> DataFrame:
+    """Apply every line request (insert, update, delete, get, cancel) in ``seq``
+    order as one maintenance run: each request sees the lines, stock and headers
+    left by all earlier requests.
+
+    Each action follows its own job's rules: inserts as :func:`place_order_lines`,
+    updates as :func:`amend_order_lines`, deletes as :func:`remove_order_lines`;
+    a cancel deletes the order's current lines and header without restoring stock
+    (return code 1 when the header was already gone); a get finds the order's
+    current lines (return code 1 for an order without a header at that point).
+    One outcome row per request: ``seq, action, order_id, product_id,
+    return_code, status, lines_affected, stock_after``.
+
+    Inserts, updates and deletes touch one product, so they fold per product.
+    A cancellation's timing needs no fold (it always applies), so it is expanded
+    into the folds of the products with lines on the order, and the folds emit
+    when each line dies. Reads and cancellation counts are then joins against line
+    lifetimes ``[born, died)``.
+    """
+    t = Tables(spark, tables)
+    req = t.line_requests
+    in_headers = t.order_headers.select("order_id", F.lit(True).alias("__in_headers")).distinct()
+    first_cancel = (
+        req.where(F.col("action") == "cancel").groupBy("order_id").agg(F.min("seq").alias("__c1"))
+    )
+    prod = t.products.select(
+        "product_id", F.lit(True).alias("__known"), "stock_qty", "safety_stock_level"
+    )
+
+    def header_now(seq: str = "seq"):
+        return F.coalesce(F.col("__in_headers"), F.lit(False)) & (
+            F.col("__c1").isNull() | (F.col("__c1") > F.col(seq))
+        )
+
+    changes = (
+        req.where(F.col("action").isin(list(RUN_KINDS)))
+        .join(prod, "product_id", "left")
+        .join(in_headers, "order_id", "left")
+        .join(first_cancel, "order_id", "left")
+    )
+    kind = F.lit(None).cast("int")
+    for action, code in RUN_KINDS.items():
+        kind = F.when(F.col("action") == action, F.lit(code)).otherwise(kind)
+    valid = (
+        F.col("quantity").isNotNull()
+        & (F.col("quantity") >= 1)
+        & F.col("__known").isNotNull()
+        & F.col("stock_qty").isNotNull()
+    )
+    ev_requests = changes.where(F.col("product_id").isNotNull()).select(
+        "product_id",
+        "seq",
+        kind.alias("kind"),
+        "order_id",
+        F.lit(None).cast("long").alias("line_id"),
+        F.col("quantity").alias("qty"),
+        F.col("stock_qty").alias("stock"),
+        valid.alias("valid"),
+        header_now().alias("header_now"),
+    )
+    lines = t.order_lines.select("line_id", "order_id", "product_id", "order_qty").distinct()
+    touched = (
+        changes.where(F.col("action").isin("update", "delete"))
+        .select("order_id", "product_id")
+        .distinct()
+    )
+    cancelled = first_cancel.select("order_id")
+    tracked = lines.join(touched, ["order_id", "product_id"], "left_semi").unionByName(
+        lines.join(cancelled, "order_id", "left_semi")
+    ).distinct()
+    stock = prod.select("product_id", F.col("stock_qty").alias("stock"))
+    ev_lines = tracked.join(stock, "product_id", "left").select(
+        "product_id",
+        F.lit(None).cast("long").alias("seq"),
+        F.lit(INITIAL_LINE).alias("kind"),
+        "order_id",
+        "line_id",
+        F.col("order_qty").alias("qty"),
+        "stock",
+        F.lit(None).cast("boolean").alias("valid"),
+        F.lit(None).cast("boolean").alias("header_now"),
+    )
+    cancel_pairs = (
+        tracked.join(cancelled, "order_id", "left_semi").select("order_id", "product_id")
+        .unionByName(
+            changes.where((F.col("action") == "insert") & F.col("product_id").isNotNull())
+            .join(cancelled, "order_id", "left_semi")
+            .select("order_id", "product_id")
+        )
+        .distinct()
+    )
+    cancels = req.where(F.col("action") == "cancel").select("seq", "order_id")
+    ev_cancels = cancels.join(cancel_pairs, "order_id").join(stock, "product_id", "left").select(
+        "product_id",
+        "seq",
+        F.lit(CANCEL).alias("kind"),
+        "order_id",
+        F.lit(None).cast("long").alias("line_id"),
+        F.lit(None).cast("int").alias("qty"),
+        "stock",
+        F.lit(None).cast("boolean").alias("valid"),
+        F.lit(None).cast("boolean").alias("header_now"),
+    )
+    folded = cut_lineage(maintenance_fold(ev_requests.unionByName(ev_lines).unionByName(ev_cancels)))
+    outcomes = folded.where(F.col("rec") == "outcome")
+    deaths = folded.where(F.col("rec") == "death").select("line_key", "died")
+
+    # line lifetimes: every line that ever existed, with the seq it was born and died at
+    inserted = outcomes.where(F.col("accepted") & F.col("line_key").isNotNull()).join(
+        req.select("seq", "order_id"), "seq"
+    ).select("line_key", "order_id", F.col("seq").alias("born"))
+    initial = lines.select(
+        F.col("line_id").alias("line_key"), "order_id", F.lit(None).cast("long").alias("born")
+    )
+    lifetimes = inserted.unionByName(initial).join(deaths, "line_key", "left")
+
+    gets = req.where(F.col("action") == "get").select("seq", "order_id")
+    found = (
+        gets.join(lifetimes.join(gets.select("order_id").distinct(), "order_id", "left_semi"), "order_id")
+        .where(
+            (F.col("born").isNull() | (F.col("born") < F.col("seq")))
+            & (F.col("died").isNull() | (F.col("died") > F.col("seq")))
+        )
+        .groupBy("seq")
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    removed_at = deaths.groupBy(F.col("died").alias("seq")).agg(F.count(F.lit(1)).alias("__n"))
+
+    base = (
+        req.join(prod, "product_id", "left")
+        .join(in_headers, "order_id", "left")
+        .join(first_cancel, "order_id", "left")
+    )
+    joined = (
+        base.join(outcomes.select("seq", "accepted", "stock_after", F.col("lines_affected").alias("__la")), "seq", "left")
+        .join(found.withColumnRenamed("__n", "__found"), "seq", "left")
+        .join(removed_at.withColumnRenamed("__n", "__removed"), "seq", "left")
+    )
+    action = F.col("action")
+    ok = F.coalesce(F.col("accepted"), F.lit(False))
+    readable = header_now()
+    code = (
+        F.when(action.isin("insert", "update", "delete"), F.when(ok, 0).otherwise(-1))
+        .when(action == "get", F.when(readable, 0).otherwise(1))
+        .when(action == "cancel", F.when(F.col("__c1") == F.col("seq"), F.when(
+            F.coalesce("__in_headers", F.lit(False)), 0).otherwise(1)).otherwise(1))
+        .otherwise(-1)
+    )
+    status = (
+        F.when((action == "insert") & ok & (F.col("stock_after") < F.col("safety_stock_level")), "placed_low_stock")
+        .when((action == "insert") & ok, "placed")
+        .when((action == "update") & ok, "updated")
+        .when((action == "delete") & ok, "deleted")
+        .when(action == "get", F.when(readable, "found").otherwise("unknown_order"))
+        .when(action == "cancel", F.when(code == 0, "cancelled").otherwise("unknown_order"))
+        .otherwise("rejected")
+    )
+    affected = (
+        F.when(action.isin("insert", "update", "delete"), F.coalesce("__la", F.lit(0)))
+        .when(action == "get", F.when(readable, F.coalesce("__found", F.lit(0))).otherwise(0))
+        .when(action == "cancel", F.coalesce("__removed", F.lit(0)))
+        .otherwise(0)
+    )
+    return joined.select(
+        "seq",
+        "action",
+        "order_id",
+        "product_id",
+        code.alias("return_code"),
+        status.alias("status"),
+        affected.cast("int").alias("lines_affected"),
+        F.when(ok, F.col("stock_after")).cast("int").alias("stock_after"),
+    )
+
+
 def write_tables(outputs: dict[str, DataFrame], out_dir: str) -> None:
     """Write a run's output tables as Parquet folders under ``out_dir``."""
     for name, df in outputs.items():

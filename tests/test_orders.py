@@ -155,3 +155,71 @@ def test_remove_restores_stock(spark, where):
     after = {r.product_id: r.stock_qty for r in t["products"].collect()}
     for pid, s in before.items():
         assert after[pid] == (None if s is None else s + restored.get(pid, 0))
+
+
+def model_run(requests, lines, headers, products):
+    """The combined run, one request at a time with the whole state in memory."""
+    prod = {p["product_id"]: p for p in products}
+    stock = {pid: p["stock_qty"] for pid, p in prod.items()}
+    live = {l["line_id"]: (l["order_id"], l["product_id"], l["order_qty"]) for l in lines}
+    heads = {h["order_id"] for h in headers}
+    amended, out = set(), {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        a, o, p, q, s = r["action"], r["order_id"], r["product_id"], r["quantity"], r["seq"]
+        pair = [k for k, v in live.items() if v[0] == o and v[1] == p] if p is not None else []
+        if a == "insert":
+            if p in prod and stock[p] is not None and q is not None and 1 <= q <= stock[p]:
+                stock[p] -= q
+                live[-s] = (o, p, q)
+                st = "placed_low_stock" if stock[p] < prod[p]["safety_stock_level"] else "placed"
+                out[s] = (0, st, 1, stock[p])
+            else:
+                out[s] = (-1, "rejected", 0, None)
+        elif a == "update":
+            ok = len(pair) == 1 and (q is None or q >= 1) and (pair and pair[0] not in amended)
+            if ok:
+                key = pair[0]
+                old = live[key][2]
+                new = old if q is None else q
+                inc = (new or 0) - (old or 0)
+                cur = stock.get(p)
+                if cur is not None and inc > cur:
+                    ok = False
+                else:
+                    if cur is not None:
+                        stock[p] = cur - inc
+                    live[key] = (o, p, new)
+                    amended.add(key)
+            out[s] = (0, "updated", 1, stock.get(p)) if ok else (-1, "rejected", 0, None)
+        elif a == "delete":
+            if o in heads and pair:
+                back = sum(live[k][2] for k in pair if live[k][2] is not None)
+                for k in pair:
+                    del live[k]
+                if stock.get(p) is not None:
+                    stock[p] += back
+                out[s] = (0, "deleted", len(pair), stock.get(p))
+            else:
+                out[s] = (-1, "rejected", 0, None)
+        elif a == "get":
+            n = sum(1 for v in live.values() if v[0] == o)
+            out[s] = (0, "found", n, None) if o in heads else (1, "unknown_order", 0, None)
+        elif a == "cancel":
+            gone = [k for k, v in live.items() if v[0] == o]
+            for k in gone:
+                del live[k]
+            had = o in heads
+            heads.discard(o)
+            out[s] = (0 if had else 1, "cancelled" if had else "unknown_order", len(gone), None)
+    return out
+
+
+def test_process_line_requests_matches_whole_run(spark, where):
+    lines = list({l["line_id"]: l for l in load(spark, where, "order_lines")}.values())
+    want = model_run(load(spark, where, "line_requests"), lines,
+                     load(spark, where, "order_headers"), load(spark, where, "products"))
+    got = {
+        r.seq: (r.return_code, r.status, r.lines_affected, r.stock_after)
+        for r in orders.process_line_requests(spark, where).collect()
+    }
+    assert got == want
