@@ -37,10 +37,15 @@ def latest_per_batch(
     staged: DataFrame, key: str, batch: str, order: Sequence[str]
 ) -> DataFrame:
     """One row per (key, batch): the greatest by ``order`` (nulls first), so exact
-    repeats count once and ties are settled deterministically."""
+    repeats count once and ties are settled deterministically.
+
+    Rows are clustered on ``key`` first, so this reduction and the per-key windows
+    that follow share one shuffle. A key's rows are bounded by its re-sends per
+    batch, not by the table size.
+    """
     others = [c for c in staged.columns if c not in (key, batch)]
     ranked = list(order) + [c for c in others if c not in order]
-    best = staged.groupBy(key, batch).agg(F.max(F.struct(*ranked)).alias("__best"))
+    best = staged.repartition(key).groupBy(key, batch).agg(F.max(F.struct(*ranked)).alias("__best"))
     return best.select(key, batch, *[F.col(f"__best.{c}").alias(c) for c in ranked]).select(
         staged.columns
     )

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerline.functions import exact_line_amount
-from ledgerline.operators.relational import global_row_number
+from ledgerline.operators.relational import distinct_by_key, global_row_number
 from ledgerline.operators.stock import (
     CANCEL,
     DELETE,
@@ -272,14 +272,17 @@ def get_order_lines(spark: SparkSession, tables) -> DataFrame:
     t = Tables(spark, tables)
     req = _requests(t, "get").select("seq", "order_id")
     known = t.order_headers.select("order_id", F.lit(True).alias("__known"))
-    lines = t.order_lines.select(
+    lines = distinct_by_key(
+        t.order_lines.select(
+            "order_id",
+            "line_id",
+            "product_id",
+            F.col("order_qty").alias("quantity"),
+            "unit_price",
+            "discount",
+        ),
         "order_id",
-        "line_id",
-        "product_id",
-        F.col("order_qty").alias("quantity"),
-        "unit_price",
-        "discount",
-    ).distinct()
+    )
     names = t.products.select("product_id", F.col("name").alias("product_name"))
     flagged = req.join(known, "order_id", "left")
     found = (

@@ -672,11 +672,13 @@ WHERE p.product_id IN (SELECT l.product_id FROM order_lines l JOIN order_headers
 def revenue_by_product(spark: SparkSession, tables) -> DataFrame:
     """Exact gross revenue (quantity times price, before discount) per product name.
 
-    Lines are reduced to one partial sum per product id before the join to the
-    catalogue, so the join sees one row per product rather than one per line.
+    Copies are dropped clustered on the evenly spread ``line_id`` (never on the
+    product, which may hold a third of all lines); each partition then pre-sums per
+    product, so only one partial sum per product and partition crosses the second
+    shuffle, and the join to the catalogue sees one row per product.
     """
     t = _t(spark, tables)
-    lines = _lines(t, "line_id", "product_id", "order_qty", "unit_price", cluster_by="product_id")
+    lines = _lines(t, "line_id", "product_id", "order_qty", "unit_price", cluster_by="line_id")
     per_product = lines.groupBy("product_id").agg(
         F.sum(exact_line_amount("order_qty", "unit_price")).alias("revenue")
     )
@@ -948,13 +950,16 @@ def customer_orders_view(spark: SparkSession, tables) -> DataFrame:
     """One row per distinct line of a known order, customer and product, with the
     exact discounted line amount."""
     t = _t(spark, tables)
-    lines = t.order_lines.select(
-        "line_id", "order_id", "product_id", "order_qty", "unit_price", "discount"
-    ).distinct()
+    lines = _lines(
+        t, "line_id", "order_id", "product_id", "order_qty", "unit_price", "discount",
+        cluster_by="order_id",
+    )
     return _order_view(t, lines, t.order_headers)
 
 
 def _order_view(t: Tables, lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Lines (de-duplicated clustered on ``order_id``, so the header join reuses
+    that partitioning) with their order, customer account and product name."""
     heads = headers.select("order_id", "customer_id", "order_date")
     accounts = t.customers.select("customer_id", "account_number")
     names = t.products.select("product_id", F.col("name").alias("product_name"))
@@ -993,9 +998,10 @@ def customer_orders_yesterday(spark: SparkSession, tables, as_of: str | None = N
     start = F.date_sub(day, 1).cast("timestamp_ntz")
     end = day.cast("timestamp_ntz")
     headers = t.order_headers.where((F.col("order_date") >= start) & (F.col("order_date") < end))
-    lines = t.order_lines.select(
-        "line_id", "order_id", "product_id", "order_qty", "unit_price", "discount"
-    ).distinct()
+    lines = _lines(
+        t, "line_id", "order_id", "product_id", "order_qty", "unit_price", "discount",
+        cluster_by="order_id",
+    )
     return _order_view(t, lines, headers)
 
 
