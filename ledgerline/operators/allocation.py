@@ -12,9 +12,10 @@ be computed in parallel rounds:
 3. every subject keeps its ``capacity`` best applicants and moves its cutoff.
 
 Cutoffs only ever tighten, and the rounds stop when none moves. Ranking the
-applicants of a subject uses a global numbering over (subject, priority) rather
-than a window per subject, so a subject wanted by a third of all students is still
-spread over many tasks.
+applicants of a subject uses :func:`rank_within_groups` (priority buckets with
+per-subject offsets) rather than a window per subject, so a subject wanted by a
+third of all students is still spread over many tasks. Each round materialises
+only the cutoff table, one row per subject.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.relational import global_row_number
+from ledgerline.operators.relational import rank_within_groups
 from ledgerline.session import cut_lineage
 
 
@@ -45,6 +46,7 @@ def allocate_by_priority(
     preferences: DataFrame,
     capacity: DataFrame,
     max_rounds: int = 1000,
+    bucket_width: int | None = None,
 ) -> Allocation:
     """Allocate seats.
 
@@ -52,6 +54,9 @@ def allocate_by_priority(
     first). ``preferences``: ``student, subject, rank`` (1 is best; equal ranks are
     tried in ascending subject). ``capacity``: ``subject, capacity``.
 
+    ``bucket_width`` is the priority range ranked inside one task (default: the
+    student count over 1024, at least 4096).
+
     Raises ``RuntimeError`` if no fixed point is reached in ``max_rounds`` rounds.
     """
     prefs = (
@@ -60,7 +65,10 @@ def allocate_by_priority(
         .select("student", "priority", "subject", "rank", "capacity")
     )
     prefs = cut_lineage(prefs)
-    cutoffs = capacity.select("subject", F.lit(None).cast("long").alias("cutoff"))
+    if bucket_width is None:
+        students_n = students.agg(F.max("priority")).first()[0] or 0
+        bucket_width = max(4096, students_n // 1024 + 1)
+    cutoffs = cut_lineage(capacity.select("subject", F.lit(None).cast("long").alias("cutoff")))
     held = None
     for _ in range(max_rounds):
         eligible = prefs.join(cutoffs, "subject", "left").where(
@@ -69,13 +77,9 @@ def allocate_by_priority(
         choice = eligible.groupBy("student", "priority").agg(
             F.min(F.struct("rank", "subject", "capacity")).alias("c")
         ).select("student", "priority", "c.rank", "c.subject", "c.capacity")
-        numbered = global_row_number(choice, ["subject", "priority"], "__pos")
-        starts = numbered.groupBy("subject").agg(F.min("__pos").alias("__start"))
-        ranked = numbered.join(starts, "subject").withColumn(
-            "seat", F.col("__pos") - F.col("__start") + 1
-        ).drop("__pos", "__start")
-        # the numbering is checkpointed, so this round's lineage starts there
-        new_cutoffs = (
+        ranked = rank_within_groups(choice, "subject", "priority", bucket_width, "seat")
+        # only the cutoff table (one row per subject) is materialised per round
+        new_cutoffs = cut_lineage(
             capacity.select("subject", "capacity")
             .join(
                 ranked.where(F.col("seat") == F.col("capacity")).select(

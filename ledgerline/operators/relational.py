@@ -112,3 +112,30 @@ def global_row_number(
     return numbered.withColumn(name, F.col("__offset") + local + 1).drop(
         "__part", "__mid", "__offset"
     )
+
+
+def rank_within_groups(
+    df: DataFrame, group: str, key: str, bucket_width: int, name: str = "rank"
+) -> DataFrame:
+    """1-based rank of each row inside its ``group`` by a unique integer ``key``.
+
+    A window over each group would put a group holding a third of all rows into
+    one task. Instead keys are cut into buckets of ``bucket_width`` consecutive
+    values: a small (group, bucket) count table gives each bucket's offset inside
+    its group, and rows are numbered only inside their (group, bucket), which holds
+    at most ``bucket_width`` rows. The result is deterministic, so it needs no
+    checkpoint to be recomputed consistently.
+    """
+    bucketed = df.withColumn("__b", F.floor(F.col(key) / bucket_width).cast("long"))
+    counts = bucketed.groupBy(group, "__b").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(group).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        group, "__b", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off")
+    )
+    inner = Window.partitionBy(group, "__b").orderBy(key)
+    return (
+        bucketed.withColumn("__r", F.row_number().over(inner))
+        .join(offsets, [group, "__b"])
+        .withColumn(name, F.col("__off") + F.col("__r"))
+        .drop("__b", "__r", "__off")
+    )
