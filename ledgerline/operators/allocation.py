@@ -33,8 +33,10 @@ from ledgerline.session import cut_lineage
 class Allocation:
     """Outcome of :func:`allocate_by_priority`.
 
-    ``choices``: one row per student: ``student, subject, preference`` (null when
-    unallotted) and ``allotted``. ``seats``: ``subject, capacity, allotted``.
+    ``choices``: one row per student: ``student, priority, subject, preference``
+    (null when unallotted) and ``allotted``. ``seats``: ``subject, capacity,
+    allotted, cutoff``, where ``cutoff`` is the priority of the last seat holder of
+    a full subject (null while seats are left).
     """
 
     choices: DataFrame
@@ -104,10 +106,19 @@ def allocate_by_priority(
     else:
         raise RuntimeError(f"seat allocation did not settle within {max_rounds} rounds")
 
-    choices = students.select("student").join(
+    choices = students.select("student", "priority").join(
         held.select("student", "subject", F.col("rank").alias("preference")), "student", "left"
     ).withColumn("allotted", F.col("subject").isNotNull())
-    seats = capacity.join(
-        held.groupBy("subject").agg(F.count(F.lit(1)).alias("allotted")), "subject", "left"
-    ).select("subject", "capacity", F.coalesce("allotted", F.lit(0)).cast("long").alias("allotted"))
+    seats = (
+        capacity.join(
+            held.groupBy("subject").agg(F.count(F.lit(1)).alias("allotted")), "subject", "left"
+        )
+        .join(cutoffs, "subject", "left")
+        .select(
+            "subject",
+            "capacity",
+            F.coalesce("allotted", F.lit(0)).cast("long").alias("allotted"),
+            "cutoff",
+        )
+    )
     return Allocation(choices=choices, seats=seats)

@@ -93,6 +93,62 @@ def allocation_tables(spark: SparkSession, tables, result: Allocation | None = N
     return {"allotments": allotments, "unallotted_students": unallotted, "subjects": subjects}
 
 
+def subject_waitlist(spark: SparkSession, tables, max_rank: int = MAX_RANK) -> DataFrame:
+    """Why each student without a seat got none: one row per usable preference of
+    every unallotted student (one row with no subject when it has none), with the
+    subject's seats and the service position and GPA of the last student the
+    subject admitted.
+
+    ``reason`` is ``outranked`` (the subject filled with students served earlier),
+    ``no_seats`` (the subject had no seat to give), ``unknown_subject`` or
+    ``no_preferences``. Only the unallotted students' rows and one row per subject
+    are joined, so nothing here grows beyond the preference table.
+    """
+    t = Tables(spark, tables)
+    result = allocate(spark, t, max_rank)
+    waiting = result.choices.where(~F.col("allotted")).select(
+        F.col("student").alias("student_id"), "priority"
+    )
+    gpa = t.students.select("student_id", "gpa")
+    subjects = result.seats.select(
+        F.col("subject").alias("subject_id"),
+        F.col("capacity").alias("seats"),
+        F.col("cutoff").alias("cutoff_priority"),
+        F.lit(True).alias("__known"),
+    )
+    # one row per full subject: the GPA of its last admitted student
+    last_admitted = subjects.select("cutoff_priority").where(F.col("cutoff_priority").isNotNull())
+    cutoff_gpa = (
+        result.choices.select(F.col("student").alias("student_id"), F.col("priority").alias("cutoff_priority"))
+        .join(last_admitted, "cutoff_priority", "left_semi")
+        .join(gpa, "student_id")
+        .select("cutoff_priority", F.col("gpa").alias("cutoff_gpa"))
+    )
+    prefs = _valid_preferences(t, max_rank)
+    rows = (
+        waiting.join(gpa, "student_id", "left")
+        .join(prefs, "student_id", "left")
+        .join(subjects.join(cutoff_gpa, "cutoff_priority", "left"), "subject_id", "left")
+    )
+    reason = (
+        F.when(F.col("preference").isNull(), F.lit("no_preferences"))
+        .when(F.col("__known").isNull(), F.lit("unknown_subject"))
+        .when(F.coalesce(F.col("seats"), F.lit(0)) <= 0, F.lit("no_seats"))
+        .when(F.col("priority") > F.col("cutoff_priority"), F.lit("outranked"))
+    )
+    return rows.select(
+        "student_id",
+        "gpa",
+        F.col("priority").cast("long").alias("priority"),
+        F.col("preference").cast("int").alias("preference"),
+        "subject_id",
+        F.col("seats").cast("long").alias("seats"),
+        F.col("cutoff_priority").cast("long").alias("cutoff_priority"),
+        "cutoff_gpa",
+        reason.alias("reason"),
+    )
+
+
 def write_allocation(spark: SparkSession, tables, out_dir: str) -> None:
     """Write the allocation tables as Parquet under ``out_dir`` (new paths, so the
     inputs stay intact and a failed run can simply be rerun)."""

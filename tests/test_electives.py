@@ -30,6 +30,63 @@ def sequential_allocation(students, prefs, subjects, max_rank=5):
     return out
 
 
+def sequential_waitlist(students, prefs, subjects, max_rank=5):
+    """Serve students one at a time, then explain each unallotted student's
+    preferences: the position of the last student each full subject admitted."""
+    seats = {s: r for s, r in subjects}
+    wishes = {}
+    for st, sub, rank in set(prefs):
+        if rank is not None and 1 <= rank <= max_rank:
+            wishes.setdefault(st, []).append((rank, sub))
+    order = sorted(students, key=lambda s: (s[1] is None, -(s[1] or 0), s[0]))
+    last, unallotted = {}, []
+    for pos, (st, _) in enumerate(order, start=1):
+        for rank, sub in sorted(wishes.get(st, [])):
+            if sub in seats and seats[sub] > 0:
+                seats[sub] -= 1
+                if seats[sub] == 0:
+                    last[sub] = pos
+                break
+        else:
+            unallotted.append((st, pos))
+    out = set()
+    for st, pos in unallotted:
+        if not wishes.get(st):
+            out.add((st, pos, None, None, None, "no_preferences"))
+        for rank, sub in wishes.get(st, []):
+            if sub not in seats:
+                out.add((st, pos, rank, sub, None, "unknown_subject"))
+            elif sub not in last:
+                out.add((st, pos, rank, sub, None, "no_seats"))
+            else:
+                assert last[sub] < pos
+                out.add((st, pos, rank, sub, last[sub], "outranked"))
+    return out
+
+
+def given_tables(spark, students, prefs, subjects):
+    return {
+        "students": spark.createDataFrame(
+            [(s, "n", g, "b", "c") for s, g in students],
+            "student_id string, student_name string, gpa double, branch string, section string",
+        ),
+        "student_prefs": spark.createDataFrame(
+            prefs, "student_id string, subject_id string, preference int"
+        ),
+        "subjects": spark.createDataFrame(
+            [(s, "x", r, r) for s, r in subjects],
+            "subject_id string, subject_name string, max_seats int, remaining_seats int",
+        ),
+    }
+
+
+def waitlist_rows(df):
+    return {
+        (r.student_id, r.priority, r.preference, r.subject_id, r.cutoff_priority, r.reason)
+        for r in df.collect()
+    }
+
+
 def run_job(spark, students, prefs, subjects):
     given = {
         "students": spark.createDataFrame(
@@ -87,6 +144,44 @@ def test_whole_table_matches_sequential(spark):
     report = {r.subject_id: r for r in electives.subject_fill_report(spark, where).collect()}
     for sub, seats in subjects:
         assert report[sub].allotted <= max(seats, 0)
+    waitlist = waitlist_rows(electives.subject_waitlist(spark, where))
+    assert waitlist == sequential_waitlist(students, prefs, subjects)
+
+
+def test_waitlist_example(spark):
+    # X has one seat, Y none; d ranks only an unknown subject; e lists nothing
+    students = [("a", 9.0), ("b", 8.0), ("c", 7.0), ("d", 6.0), ("e", None)]
+    prefs = [("a", "X", 1), ("b", "X", 1), ("b", "Y", 2), ("c", "Y", 1), ("d", "Z", 1)]
+    given = given_tables(spark, students, prefs, [("X", 1), ("Y", 0)])
+    got = waitlist_rows(electives.subject_waitlist(spark, given))
+    assert got == {
+        ("b", 2, 1, "X", 1, "outranked"),
+        ("b", 2, 2, "Y", None, "no_seats"),
+        ("c", 3, 1, "Y", None, "no_seats"),
+        ("d", 4, 1, "Z", None, "unknown_subject"),
+        ("e", 5, None, None, None, "no_preferences"),
+    }
+    gpas = {
+        (r.student_id, r.subject_id): r.cutoff_gpa
+        for r in electives.subject_waitlist(spark, given).collect()
+    }
+    assert gpas[("b", "X")] == 9.0 and gpas[("b", "Y")] is None
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_random_waitlist_matches_sequential(spark, seed):
+    rng = random.Random(100 + seed)
+    subjects = [(f"S{i}", rng.randint(0, 3)) for i in range(4)]
+    students = [
+        (f"st{i:03d}", None if rng.random() < 0.1 else rng.randint(0, 20) / 2) for i in range(30)
+    ]
+    prefs = []
+    for st, _ in students:
+        for rank in range(1, rng.randint(0, 7)):
+            prefs.append((st, rng.choice([s for s, _ in subjects] + ["UNKNOWN"]), rank))
+    given = given_tables(spark, students, prefs, subjects)
+    got = waitlist_rows(electives.subject_waitlist(spark, given))
+    assert got == sequential_waitlist(students, prefs, subjects)
 
 
 def sequential_history(requests):
