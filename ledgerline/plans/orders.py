@@ -608,26 +608,21 @@ def admit_order_batch_tables(spark: SparkSession, tables) -> dict[str, DataFrame
 RUN_KINDS = {"insert": INSERT, "update": UPDATE, "delete": DELETE}
 
 
-def process_line_requests(spark: SparkSession, tables) -> DataFrame:
-    """Apply every line request (insert, update, delete, get, cancel) in ``seq``
-    order as one maintenance run: each request sees the lines, stock and headers
-    left by all earlier requests.
+def _header_now(seq: str = "seq") -> F.Column:
+    """The order's header exists when request ``seq`` runs: it was in the headers
+    and no cancellation of the order (first one at ``__c1``) came before."""
+    return F.coalesce(F.col("__in_headers"), F.lit(False)) & (
+        F.col("__c1").isNull() | (F.col("__c1") > F.col(seq))
+    )
 
-    Each action follows its own job's rules: inserts as :func:`place_order_lines`,
-    updates as :func:`amend_order_lines`, deletes as :func:`remove_order_lines`;
-    a cancel deletes the order's current lines and header without restoring stock
-    (return code 1 when the header was already gone); a get finds the order's
-    current lines (return code 1 for an order without a header at that point).
-    One outcome row per request: ``seq, action, order_id, product_id,
-    return_code, status, lines_affected, stock_after``.
 
-    Inserts, updates and deletes touch one product, so they fold per product.
-    A cancellation's timing needs no fold (it always applies), so it is expanded
-    into the folds of the products with lines on the order, and the folds emit
-    when each line dies. Reads and cancellation counts are then joins against line
-    lifetimes ``[born, died)``.
+def _combined_fold(t: Tables) -> dict[str, DataFrame]:
+    """The per-product fold of a combined maintenance run (see
+    :func:`process_line_requests`) and the lookups built for it: ``outcomes``
+    (accepted, stock after, lines affected and line key per insert, update and
+    delete), ``deaths`` (line key and the seq that removed it), ``lines`` (the
+    opening lines), ``prod``, ``in_headers`` and ``first_cancel``.
     """
-    t = Tables(spark, tables)
     req = t.line_requests
     in_headers = t.order_headers.select("order_id", F.lit(True).alias("__in_headers")).distinct()
     first_cancel = (
@@ -637,11 +632,6 @@ def process_line_requests(spark: SparkSession, tables) -> DataFrame:
         "product_id", F.lit(True).alias("__known"), "stock_qty", "safety_stock_level"
     )
 
-    def header_now(seq: str = "seq"):
-        return F.coalesce(F.col("__in_headers"), F.lit(False)) & (
-            F.col("__c1").isNull() | (F.col("__c1") > F.col(seq))
-        )
-
     changes = (
         req.where(F.col("action").isin(list(RUN_KINDS)))
         .join(prod, "product_id", "left")
@@ -666,7 +656,7 @@ def process_line_requests(spark: SparkSession, tables) -> DataFrame:
         F.col("quantity").alias("qty"),
         F.col("stock_qty").alias("stock"),
         valid.alias("valid"),
-        header_now().alias("header_now"),
+        _header_now().alias("header_now"),
     )
     lines = t.order_lines.select("line_id", "order_id", "product_id", "order_qty").distinct()
     touched = (
@@ -714,6 +704,40 @@ def process_line_requests(spark: SparkSession, tables) -> DataFrame:
     folded = cut_lineage(maintenance_fold(ev_requests.unionByName(ev_lines).unionByName(ev_cancels)))
     outcomes = folded.where(F.col("rec") == "outcome")
     deaths = folded.where(F.col("rec") == "death").select("line_key", "died")
+    return {
+        "outcomes": outcomes,
+        "deaths": deaths,
+        "lines": lines,
+        "prod": prod,
+        "in_headers": in_headers,
+        "first_cancel": first_cancel,
+    }
+
+
+def process_line_requests(spark: SparkSession, tables) -> DataFrame:
+    """Apply every line request (insert, update, delete, get, cancel) in ``seq``
+    order as one maintenance run: each request sees the lines, stock and headers
+    left by all earlier requests.
+
+    Each action follows its own job's rules: inserts as :func:`place_order_lines`,
+    updates as :func:`amend_order_lines`, deletes as :func:`remove_order_lines`;
+    a cancel deletes the order's current lines and header without restoring stock
+    (return code 1 when the header was already gone); a get finds the order's
+    current lines (return code 1 for an order without a header at that point).
+    One outcome row per request: ``seq, action, order_id, product_id,
+    return_code, status, lines_affected, stock_after``.
+
+    Inserts, updates and deletes touch one product, so they fold per product.
+    A cancellation's timing needs no fold (it always applies), so it is expanded
+    into the folds of the products with lines on the order, and the folds emit
+    when each line dies. Reads and cancellation counts are then joins against line
+    lifetimes ``[born, died)``.
+    """
+    t = Tables(spark, tables)
+    req = t.line_requests
+    run = _combined_fold(t)
+    outcomes, deaths, lines = run["outcomes"], run["deaths"], run["lines"]
+    prod, in_headers, first_cancel = run["prod"], run["in_headers"], run["first_cancel"]
 
     # line lifetimes: every line that ever existed, with the seq it was born and died at
     inserted = outcomes.where(F.col("accepted") & F.col("line_key").isNotNull()).join(
@@ -748,7 +772,7 @@ def process_line_requests(spark: SparkSession, tables) -> DataFrame:
     )
     action = F.col("action")
     ok = F.coalesce(F.col("accepted"), F.lit(False))
-    readable = header_now()
+    readable = _header_now()
     code = (
         F.when(action.isin("insert", "update", "delete"), F.when(ok, 0).otherwise(-1))
         .when(action == "get", F.when(readable, 0).otherwise(1))
@@ -783,6 +807,116 @@ def process_line_requests(spark: SparkSession, tables) -> DataFrame:
     )
 
 
+VERSION_EVENTS = ("existing", "placed", "amended", "removed", "cancelled")
+
+
+def order_line_versions(spark: SparkSession, tables) -> DataFrame:
+    """The value history of every order line across the combined maintenance run
+    of :func:`process_line_requests`.
+
+    One row per line version: ``existing`` (an opening line, ``seq`` null) or
+    ``placed`` (a line an accepted insert created), then ``amended`` (an accepted
+    update: quantity, price and discount after it; null request fields keep the
+    old values) and ``removed`` or ``cancelled`` (the delete or cancellation that
+    took the line away; values null). A line is identified by ``line_id`` (opening
+    lines) or by ``placed_seq``, the seq of the insert that created it. A line is
+    amended at most once, so ``version`` follows from the event without a window
+    over all lines, and only changed lines are joined with their earlier values.
+    """
+    t = Tables(spark, tables)
+    req = t.line_requests.select(
+        "seq", "action", "order_id", "product_id", "quantity", "unit_price", "discount"
+    )
+    run = _combined_fold(t)
+    outcomes, deaths = run["outcomes"], run["deaths"]
+    columns = ["order_id", "product_id", "order_qty", "unit_price", "discount"]
+
+    existing = _distinct_lines(t).select(
+        F.col("line_id").alias("line_key"),
+        F.lit(None).cast("long").alias("seq"),
+        F.lit("existing").alias("event"),
+        "order_id",
+        "product_id",
+        "order_qty",
+        F.col("unit_price").cast(PRICE).alias("unit_price"),
+        F.col("discount").cast(DISCOUNT).alias("discount"),
+    )
+    accepted = outcomes.where(F.col("accepted") & F.col("line_key").isNotNull()).select(
+        "seq", "line_key"
+    )
+    placed = (
+        accepted.join(req.where(F.col("action") == "insert"), "seq")
+        .join(t.products.select("product_id", "list_price"), "product_id", "left")
+        .select(
+            "line_key",
+            "seq",
+            F.lit("placed").alias("event"),
+            "order_id",
+            "product_id",
+            F.col("quantity").cast("int").alias("order_qty"),
+            F.coalesce("unit_price", "list_price").cast(PRICE).alias("unit_price"),
+            F.coalesce("discount", F.lit(0)).cast(DISCOUNT).alias("discount"),
+        )
+    )
+    origin = existing.unionByName(placed)
+    amendments = accepted.join(
+        req.where(F.col("action") == "update").select(
+            "seq",
+            F.col("quantity").alias("__q"),
+            F.col("unit_price").alias("__p"),
+            F.col("discount").alias("__d"),
+        ),
+        "seq",
+    )
+    amended = amendments.join(origin.drop("seq", "event"), "line_key").select(
+        "line_key",
+        "seq",
+        F.lit("amended").alias("event"),
+        "order_id",
+        "product_id",
+        F.coalesce("__q", "order_qty").cast("int").alias("order_qty"),
+        F.coalesce("__p", "unit_price").cast(PRICE).alias("unit_price"),
+        F.coalesce("__d", "discount").cast(DISCOUNT).alias("discount"),
+    )
+    ended = (
+        deaths.join(req.select(F.col("seq").alias("died"), "action"), "died")
+        .join(origin.select("line_key", "order_id", "product_id"), "line_key")
+        .select(
+            "line_key",
+            F.col("died").alias("seq"),
+            F.when(F.col("action") == "delete", "removed").otherwise("cancelled").alias("event"),
+            "order_id",
+            "product_id",
+            F.lit(None).cast("int").alias("order_qty"),
+            F.lit(None).cast(PRICE).alias("unit_price"),
+            F.lit(None).cast(DISCOUNT).alias("discount"),
+        )
+        .join(amendments.select("line_key", F.lit(1).alias("__was_amended")), "line_key", "left")
+    )
+    versions = (
+        origin.select("line_key", "seq", "event", *columns, F.lit(1).alias("version"))
+        .unionByName(amended.select("line_key", "seq", "event", *columns, F.lit(2).alias("version")))
+        .unionByName(
+            ended.select(
+                "line_key",
+                "seq",
+                "event",
+                *columns,
+                (2 + F.coalesce("__was_amended", F.lit(0))).alias("version"),
+            )
+        )
+    )
+    born_in_run = F.col("line_key") < 0
+    return versions.select(
+        F.when(~born_in_run, F.col("line_key")).alias("line_id"),
+        F.when(born_in_run, -F.col("line_key")).alias("placed_seq"),
+        F.col("version").cast("int").alias("version"),
+        "seq",
+        "event",
+        *columns,
+    )
+
+
 def write_tables(outputs: dict[str, DataFrame], out_dir: str) -> None:
     """Write a run's output tables as Parquet folders under ``out_dir``."""
     for name, df in outputs.items():

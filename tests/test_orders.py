@@ -157,8 +157,24 @@ def test_remove_restores_stock(spark, where):
         assert after[pid] == (None if s is None else s + restored.get(pid, 0))
 
 
-def model_run(requests, lines, headers, products):
-    """The combined run, one request at a time with the whole state in memory."""
+def model_run(requests, lines, headers, products, versions=None):
+    """The combined run, one request at a time with the whole state in memory.
+
+    With a ``versions`` list, every line's versions are appended to it as
+    ``(line_id, placed_seq, version, seq, event, order_id, product_id, qty, price,
+    discount)``."""
+    record = versions.append if versions is not None else (lambda v: None)
+    values = {l["line_id"]: (l["unit_price"], l["discount"]) for l in lines}
+    count = {}
+
+    def note(key, seq, event, o, p, q, price, disc):
+        count[key] = count.get(key, 0) + 1
+        ident = (key, None) if key > 0 else (None, -key)
+        record((*ident, count[key], seq, event, o, p, q, price, disc))
+
+    for l in lines:
+        note(l["line_id"], None, "existing", l["order_id"], l["product_id"], l["order_qty"],
+             l["unit_price"], l["discount"])
     prod = {p["product_id"]: p for p in products}
     stock = {pid: p["stock_qty"] for pid, p in prod.items()}
     live = {l["line_id"]: (l["order_id"], l["product_id"], l["order_qty"]) for l in lines}
@@ -171,6 +187,10 @@ def model_run(requests, lines, headers, products):
             if p in prod and stock[p] is not None and q is not None and 1 <= q <= stock[p]:
                 stock[p] -= q
                 live[-s] = (o, p, q)
+                price = r["unit_price"] if r["unit_price"] is not None else prod[p]["list_price"]
+                disc = r["discount"] if r["discount"] is not None else Decimal(0)
+                values[-s] = (price, disc)
+                note(-s, s, "placed", o, p, q, price, disc)
                 st = "placed_low_stock" if stock[p] < prod[p]["safety_stock_level"] else "placed"
                 out[s] = (0, st, 1, stock[p])
             else:
@@ -190,11 +210,15 @@ def model_run(requests, lines, headers, products):
                         stock[p] = cur - inc
                     live[key] = (o, p, new)
                     amended.add(key)
+                    price = r["unit_price"] if r["unit_price"] is not None else values[key][0]
+                    disc = r["discount"] if r["discount"] is not None else values[key][1]
+                    note(key, s, "amended", o, p, new, price, disc)
             out[s] = (0, "updated", 1, stock.get(p)) if ok else (-1, "rejected", 0, None)
         elif a == "delete":
             if o in heads and pair:
                 back = sum(live[k][2] for k in pair if live[k][2] is not None)
                 for k in pair:
+                    note(k, s, "removed", o, p, None, None, None)
                     del live[k]
                 if stock.get(p) is not None:
                     stock[p] += back
@@ -207,6 +231,7 @@ def model_run(requests, lines, headers, products):
         elif a == "cancel":
             gone = [k for k, v in live.items() if v[0] == o]
             for k in gone:
+                note(k, s, "cancelled", o, live[k][1], None, None, None)
                 del live[k]
             had = o in heads
             heads.discard(o)
@@ -223,3 +248,56 @@ def test_process_line_requests_matches_whole_run(spark, where):
         for r in orders.process_line_requests(spark, where).collect()
     }
     assert got == want
+
+
+def test_order_line_versions_match_whole_run(spark, where):
+    lines = list({l["line_id"]: l for l in load(spark, where, "order_lines")}.values())
+    want = []
+    model_run(load(spark, where, "line_requests"), lines, load(spark, where, "order_headers"),
+              load(spark, where, "products"), versions=want)
+    got = [tuple(r) for r in orders.order_line_versions(spark, where).collect()]
+    assert len(got) == len(want)
+    assert set(got) == set(want)
+
+
+def test_order_line_versions_hand_case(spark):
+    # line 10 sits on order 1 (product 7, 2 units); the requests are made up for the test
+    lines = spark.createDataFrame(
+        [(10, 1, 7, 2, Decimal("5.0000"), Decimal("0.1000"), None, None)],
+        "line_id long, order_id long, product_id long, order_qty int, unit_price decimal(19,4), "
+        "discount decimal(5,4), carrier_tracking string, modified_at timestamp",
+    )
+    headers = spark.read.parquet(f"{tables_dir('odd')}/order_headers.parquet").limit(0)
+    headers = headers.unionByName(
+        headers.sparkSession.createDataFrame([(1,), (2,)], "order_id long"), allowMissingColumns=True
+    )
+    products = spark.read.parquet(f"{tables_dir('odd')}/products.parquet").limit(0).unionByName(
+        spark.createDataFrame([(7, 100, 1, Decimal("9.0000"))],
+                              "product_id long, stock_qty int, safety_stock_level int, list_price decimal(19,4)"),
+        allowMissingColumns=True,
+    )
+    requests = spark.createDataFrame(
+        [
+            (1, 1, "update", 1, 7, None, 3, None, None),  # line 10: 2 -> 3 units
+            (2, 1, "insert", 2, 7, None, 4, None, None),  # new line on order 2 at list price
+            (3, 1, "update", 1, 7, None, 5, None, None),  # line 10 already amended: rejected
+            (4, 1, "delete", 1, 7, None, None, None, None),
+            (5, 1, "cancel", 2, None, None, None, None, None),
+        ],
+        "seq long, batch_id long, action string, order_id long, product_id long, "
+        "unit_price decimal(19,4), quantity int, discount decimal(5,4), requested_at timestamp",
+    )
+    given = {"order_lines": lines, "order_headers": headers, "products": products,
+             "line_requests": requests}
+    got = sorted(
+        [tuple(r) for r in orders.order_line_versions(spark, given).collect()],
+        key=lambda v: (v[0] or 0, v[1] or 0, v[2]),
+    )
+    p5, d1 = Decimal("5.0000"), Decimal("0.1000")
+    assert got == [
+        (None, 2, 1, 2, "placed", 2, 7, 4, Decimal("9.0000"), Decimal("0.0000")),
+        (None, 2, 2, 5, "cancelled", 2, 7, None, None, None),
+        (10, None, 1, None, "existing", 1, 7, 2, p5, d1),
+        (10, None, 2, 1, "amended", 1, 7, 3, p5, d1),
+        (10, None, 3, 4, "removed", 1, 7, None, None, None),
+    ]
