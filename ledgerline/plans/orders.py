@@ -23,7 +23,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -819,9 +819,10 @@ def order_line_versions(spark: SparkSession, tables) -> DataFrame:
     update: quantity, price and discount after it; null request fields keep the
     old values) and ``removed`` or ``cancelled`` (the delete or cancellation that
     took the line away; values null). A line is identified by ``line_id`` (opening
-    lines) or by ``placed_seq``, the seq of the insert that created it. A line is
-    amended at most once, so ``version`` follows from the event without a window
-    over all lines, and only changed lines are joined with their earlier values.
+    lines) or by ``placed_seq``, the seq of the insert that created it. Unchanged
+    lines pass through as version 1 without a shuffle; only changed lines (at most
+    one amendment and one ending each) are joined with their earlier values and
+    numbered.
     """
     t = Tables(spark, tables)
     req = t.line_requests.select(
@@ -865,47 +866,45 @@ def order_line_versions(spark: SparkSession, tables) -> DataFrame:
             F.col("quantity").alias("__q"),
             F.col("unit_price").alias("__p"),
             F.col("discount").alias("__d"),
+            F.lit("amended").alias("event"),
         ),
         "seq",
     )
-    amended = amendments.join(origin.drop("seq", "event"), "line_key").select(
+    endings = deaths.join(req.select(F.col("seq").alias("died"), "action"), "died").select(
         "line_key",
-        "seq",
-        F.lit("amended").alias("event"),
-        "order_id",
-        "product_id",
-        F.coalesce("__q", "order_qty").cast("int").alias("order_qty"),
-        F.coalesce("__p", "unit_price").cast(PRICE).alias("unit_price"),
-        F.coalesce("__d", "discount").cast(DISCOUNT).alias("discount"),
-    )
-    ended = (
-        deaths.join(req.select(F.col("seq").alias("died"), "action"), "died")
-        .join(origin.select("line_key", "order_id", "product_id"), "line_key")
+        F.col("died").alias("seq"),
+        F.lit(None).cast("int").alias("__q"),
+        F.lit(None).cast(PRICE).alias("__p"),
+        F.lit(None).cast(DISCOUNT).alias("__d"),
+        F.when(F.col("action") == "delete", "removed").otherwise("cancelled").alias("event"),
+    )
+    # only changed lines meet their earlier values; the join's partitioning by
+    # line also serves the numbering of a line's (at most two) later versions
+    later = Window.partitionBy("line_key").orderBy("seq")
+    changed = (
+        amendments.unionByName(endings)
+        .join(origin.drop("seq", "event"), "line_key")
         .select(
             "line_key",
-            F.col("died").alias("seq"),
-            F.when(F.col("action") == "delete", "removed").otherwise("cancelled").alias("event"),
+            "seq",
+            "event",
             "order_id",
             "product_id",
-            F.lit(None).cast("int").alias("order_qty"),
-            F.lit(None).cast(PRICE).alias("unit_price"),
-            F.lit(None).cast(DISCOUNT).alias("discount"),
-        )
-        .join(amendments.select("line_key", F.lit(1).alias("__was_amended")), "line_key", "left")
-    )
-    versions = (
-        origin.select("line_key", "seq", "event", *columns, F.lit(1).alias("version"))
-        .unionByName(amended.select("line_key", "seq", "event", *columns, F.lit(2).alias("version")))
-        .unionByName(
-            ended.select(
-                "line_key",
-                "seq",
-                "event",
-                *columns,
-                (2 + F.coalesce("__was_amended", F.lit(0))).alias("version"),
-            )
+            F.when(F.col("event") == "amended", F.coalesce("__q", "order_qty"))
+            .cast("int")
+            .alias("order_qty"),
+            F.when(F.col("event") == "amended", F.coalesce("__p", "unit_price"))
+            .cast(PRICE)
+            .alias("unit_price"),
+            F.when(F.col("event") == "amended", F.coalesce("__d", "discount"))
+            .cast(DISCOUNT)
+            .alias("discount"),
+            (F.row_number().over(later) + 1).alias("version"),
         )
     )
+    versions = origin.select(
+        "line_key", "seq", "event", *columns, F.lit(1).alias("version")
+    ).unionByName(changed.select("line_key", "seq", "event", *columns, "version"))
     born_in_run = F.col("line_key") < 0
     return versions.select(
         F.when(~born_in_run, F.col("line_key")).alias("line_id"),
