@@ -17,7 +17,13 @@ from ledgerline.operators import scd
 from ledgerline.operators.history import change_history
 from ledgerline.plans import dimensions, ingest, orders
 from ledgerline.sources import Tables
-from ledgerline.streaming.replay import KeyedReplay, default_state_dir, file_stream, run_available
+from ledgerline.streaming.replay import (
+    KeyedReplay,
+    OrderedReplay,
+    default_state_dir,
+    file_stream,
+    run_available,
+)
 
 
 def _run(
@@ -89,16 +95,36 @@ def stream_subject_requests(
 def _place_replay(spark, tables_dir, source, state_dir, max_files_per_trigger) -> KeyedReplay:
     products = Tables(spark, tables_dir).products
 
-    def recompute(rows: DataFrame) -> DataFrame:
-        return orders.place_order_lines(
-            spark, {"line_requests": rows, "products": products}
-        )
-
-    return _run(
-        spark, "stream_place_order_lines", "line_requests", tables_dir, source, state_dir,
-        ["product_id"], recompute, max_files_per_trigger,
-        prepare=lambda s: s.where(F.col("action") == "insert"),
+    def resume(prior: DataFrame | None, rows: DataFrame) -> DataFrame:
+        # a product resumes with the stock left after its last accepted request
+        opening = products
+        if prior is not None:
+            opening = (
+                products.join(
+                    prior.select("product_id", F.col("stock_after").alias("__left")),
+                    "product_id",
+                    "left",
+                )
+                .withColumn("stock_qty", F.coalesce(F.col("__left").cast("int"), F.col("stock_qty")))
+                .drop("__left")
+            )
+        return orders.place_order_lines(spark, {"line_requests": rows, "products": opening})
+
+    job = "stream_place_order_lines"
+    handler = OrderedReplay(
+        state_dir or default_state_dir(spark, job, tables_dir, source),
+        ["product_id"],
+        "seq",
+        resume,
+        prior_filter=F.col("stock_after").isNotNull(),
+        prior_columns=["stock_after"],
+        # most micro-batches touch most products, so finer buckets would prune
+        # little and only multiply the files each micro-batch writes
+        buckets=16,
     )
+    stream = file_stream(spark, "line_requests", tables_dir, source, max_files_per_trigger)
+    run_available(stream.where(F.col("action") == "insert"), handler)
+    return handler
 
 
 def stream_place_order_lines(
@@ -108,10 +134,11 @@ def stream_place_order_lines(
     state_dir: str | None = None,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
-    """Place insert requests read as a stream. Stock per product is derived from
-    the product's logged requests, refolded from the start whenever a micro-batch
-    touches the product, so late or reordered requests land in ``seq`` order and
-    no request is placed twice."""
+    """Place insert requests read as a stream. A micro-batch refolds each product
+    it touches from the earliest request it brought for it, starting from the
+    stock left after the product's last accepted request before that; so requests
+    arriving in order are folded once, late or reordered requests land in ``seq``
+    order, and no request is placed twice."""
     h = _place_replay(spark, tables_dir, source, state_dir, max_files_per_trigger)
     return h.current(spark)
 

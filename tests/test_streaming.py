@@ -83,3 +83,29 @@ def test_daily_product_sales_counts_late_lines(spark):
         )
         want[key] = (n + 1, q + (r.order_qty or 0), rev + amount)
     assert {(r.product_id, r.day): (r.lines, r.quantity, r.revenue) for r in got} == want
+
+
+def test_place_in_seq_order_folds_each_request_once(spark):
+    where = tables_dir("odd")
+    data = pq.read_table(os.path.join(where, "line_requests.parquet")).sort_by("seq")
+    folder = tempfile.mkdtemp(prefix="stream-ordered-")
+    staged = tempfile.mkdtemp(prefix="staged-ordered-")
+    parts = 5
+    size = -(-data.num_rows // parts)
+    files, inserts = [], []
+    for k in range(parts):
+        chunk = data.slice(k * size, size)
+        path = os.path.join(staged, f"part-{k:03d}.parquet")
+        pq.write_table(chunk, path)
+        files.append(path)
+        inserts.append(sum(1 for a in chunk.column("action").to_pylist() if a == "insert"))
+    state = tempfile.mkdtemp(prefix="state-")
+    release(files[:3], folder)
+    jobs.stream_place_order_lines(spark, where, source=folder, state_dir=state).collect()
+    release(files[3:], folder)
+    got = jobs.stream_place_order_lines(spark, where, source=folder, state_dir=state).collect()
+    want = orders.place_order_lines(spark, where).collect()
+    assert normalise(got) == normalise(want)
+    # in-order arrival: every micro-batch folded only the requests it brought
+    written = spark.read.parquet(os.path.join(state, "results")).groupBy("micro_batch").count()
+    assert sorted(r["count"] for r in written.collect()) == sorted(n for n in inserts if n)
