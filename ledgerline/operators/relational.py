@@ -117,7 +117,8 @@ def global_row_number(
 def rank_within_groups(
     df: DataFrame, group: str, key: str, bucket_width: int, name: str = "rank"
 ) -> DataFrame:
-    """1-based rank of each row inside its ``group`` by a unique integer ``key``.
+    """1-based rank of each row inside its ``group`` (never null) by a unique
+    integer ``key``.
 
     A window over each group would put a group holding a third of all rows into
     one task. Instead keys are cut into buckets of ``bucket_width`` consecutive
@@ -139,3 +140,41 @@ def rank_within_groups(
         .withColumn(name, F.col("__off") + F.col("__r"))
         .drop("__b", "__r", "__off")
     )
+
+
+def running_sum_within_groups(
+    df: DataFrame, group: str, order: Sequence[str], value: str, name: str = "running"
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the row's ``group`` up to
+    and including the row, in ``order`` (ties are summed in an arbitrary order).
+
+    A window per group would put a group holding a third of all rows into one
+    task. Instead rows are range-partitioned on (group, order), so a large group
+    spans several partitions; each partition sums its own stretch of every group,
+    and a small (group, partition) table of stretch totals gives each stretch its
+    offset. The partitioned rows are checkpointed (when the session names a
+    checkpoint folder) so both uses see the same partitions.
+    """
+    cols = [group, *order]
+    tagged = cut_lineage(
+        df.repartitionByRange(*cols).withColumn("__part", F.spark_partition_id())
+    )
+    stretch = Window.partitionBy("__part", group).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    summed = tagged.withColumn("__local", F.sum(value).over(stretch))
+    totals = tagged.groupBy(group, "__part").agg(F.sum(value).alias("__t"))
+    before = Window.partitionBy(group).orderBy("__part").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = totals.select(
+        F.col(group).alias("__g"),
+        F.col("__part").alias("__p"),
+        F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off"),
+    )
+    joined = summed.join(
+        offsets, summed[group].eqNullSafe(offsets["__g"]) & (summed["__part"] == offsets["__p"])
+    )
+    return joined.withColumn(name, F.col("__off") + F.col("__local")).drop(
+        "__part", "__local", "__g", "__p", "__off"
+    )

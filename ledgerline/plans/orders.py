@@ -28,7 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerline.functions import exact_line_amount
-from ledgerline.operators.relational import distinct_by_key, global_row_number
+from ledgerline.operators.relational import (
+    distinct_by_key,
+    global_row_number,
+    running_sum_within_groups,
+)
 from ledgerline.operators.stock import (
     CANCEL,
     DELETE,
@@ -748,15 +752,33 @@ def process_line_requests(spark: SparkSession, tables) -> DataFrame:
     )
     lifetimes = inserted.unionByName(initial).join(deaths, "line_key", "left")
 
-    gets = req.where(F.col("action") == "get").select("seq", "order_id")
-    found = (
-        gets.join(lifetimes.join(gets.select("order_id").distinct(), "order_id", "left_semi"), "order_id")
-        .where(
-            (F.col("born").isNull() | (F.col("born") < F.col("seq")))
-            & (F.col("died").isNull() | (F.col("died") > F.col("seq")))
+    # lines a get finds: births minus deaths of its order before it, a running
+    # count over the order's events rather than a pairing of gets with lines
+    gets = req.where((F.col("action") == "get") & F.col("order_id").isNotNull()).select(
+        "seq", "order_id"
+    )
+    read = lifetimes.join(gets.select("order_id").distinct(), "order_id", "left_semi")
+    no_seq = F.lit(None).cast("long")
+    events = (
+        read.select(
+            "order_id",
+            F.coalesce("born", F.lit(-(1 << 62))).alias("__at"),
+            F.lit(1).alias("__d"),
+            no_seq.alias("__get"),
+        )
+        .unionByName(
+            read.where(F.col("died").isNotNull()).select(
+                "order_id", F.col("died").alias("__at"), F.lit(-1).alias("__d"), no_seq.alias("__get")
+            )
+        )
+        .unionByName(
+            gets.select("order_id", F.col("seq").alias("__at"), F.lit(0).alias("__d"), F.col("seq").alias("__get"))
         )
-        .groupBy("seq")
-        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    found = (
+        running_sum_within_groups(events, "order_id", ["__at", "__d"], "__d", "__n")
+        .where(F.col("__get").isNotNull())
+        .select(F.col("__get").alias("seq"), "__n")
     )
     removed_at = deaths.groupBy(F.col("died").alias("seq")).agg(F.count(F.lit(1)).alias("__n"))
 
