@@ -80,7 +80,8 @@ def allocate_by_priority(
             F.min(F.struct("rank", "subject", "capacity")).alias("c")
         ).select("student", "priority", "c.rank", "c.subject", "c.capacity")
         ranked = rank_within_groups(choice, "subject", "priority", bucket_width, "seat")
-        # only the cutoff table (one row per subject) is materialised per round
+        # only the cutoff table (one row per subject) is materialised per round,
+        # with a flag for each cutoff that moved
         new_cutoffs = cut_lineage(
             capacity.select("subject", "capacity")
             .join(
@@ -90,16 +91,11 @@ def allocate_by_priority(
                 "subject",
                 "left",
             )
-            .select("subject", "cutoff")
+            .join(cutoffs.select("subject", F.col("cutoff").alias("__old")), "subject", "left")
+            .select("subject", "cutoff", (~F.col("cutoff").eqNullSafe(F.col("__old"))).alias("moved"))
         )
-        moved = (
-            new_cutoffs.alias("n")
-            .join(cutoffs.alias("o"), "subject")
-            .where(~F.col("n.cutoff").eqNullSafe(F.col("o.cutoff")))
-            .limit(1)
-            .count()
-        )
-        cutoffs = new_cutoffs
+        moved = new_cutoffs.where("moved").limit(1).count()
+        cutoffs = new_cutoffs.select("subject", "cutoff")
         held = ranked.where(F.col("seat") <= F.col("capacity"))
         if moved == 0:
             break
