@@ -466,50 +466,65 @@ BATCH_SCHEMA = "batch_id long, admitted boolean"
 
 
 def _admit_batches(frames):
-    """Ordered pass over (batch, product) demand rows sorted by batch order.
+    """Ordered pass over the contested (batch, product) demand rows, sorted by
+    batch order.
 
     Keeps the stock left per product seen so far (bounded by the catalogue) and
-    the rows of the batch being decided, which may span Arrow chunks.
+    the rows of the batch being decided, which may span Arrow chunks. Rows of
+    batches already known to be admitted only lower the stock; every other batch
+    gets a verdict.
     """
     stock: dict[int, int] = {}
     current, rows = None, []
 
-    def decide(batch, demand_rows):
-        ok = all(r[3] for r in demand_rows)
-        if ok:
-            for _, pid, qty, _, opening in demand_rows:
-                left = stock.get(pid, opening)
-                if qty > left:
-                    ok = False
-                    break
+    def decide(demand_rows):
+        certain = demand_rows[0][3]
+        ok = certain or all(
+            qty <= stock.get(pid, opening) for _, pid, qty, _, opening in demand_rows
+        )
         if ok:
             for _, pid, qty, _, opening in demand_rows:
                 stock[pid] = stock.get(pid, opening) - qty
-        return batch, ok
+        return None if certain else ok
 
     out_b, out_ok = [], []
     for pdf in frames:
         for row in zip(
-            pdf["batch_id"], pdf["product_id"], pdf["qty"], pdf["static_ok"], pdf["opening"]
+            pdf["batch_id"], pdf["product_id"], pdf["qty"], pdf["certain"], pdf["opening"]
         ):
             if current is not None and row[0] != current:
-                b, ok = decide(current, rows)
-                out_b.append(b)
-                out_ok.append(ok)
+                ok = decide(rows)
+                if ok is not None:
+                    out_b.append(current)
+                    out_ok.append(ok)
                 rows = []
             current = row[0]
             rows.append(row)
         if len(out_b) >= 10000:
-            yield pd.DataFrame({"batch_id": out_b, "admitted": out_ok})
+            yield pd.DataFrame({"batch_id": pd.array(out_b, dtype="Int64"), "admitted": out_ok})
             out_b, out_ok = [], []
     if current is not None:
-        b, ok = decide(current, rows)
-        out_b.append(b)
-        out_ok.append(ok)
+        ok = decide(rows)
+        if ok is not None:
+            out_b.append(current)
+            out_ok.append(ok)
     yield pd.DataFrame({"batch_id": pd.array(out_b, dtype="Int64"), "admitted": out_ok})
 
 
 def _batch_verdicts(t: Tables) -> DataFrame:
+    """``batch_id, admitted`` for every batch of insert requests.
+
+    Batches are taken in order of their first ``seq``. A batch with a bad row is
+    rejected and never touches stock. For the others, each product's demand is
+    first accumulated as if every batch were admitted (a skew-free running sum per
+    product): a batch whose every product stays within its opening stock under
+    that assumption is admitted whatever happens around it, since rejections only
+    leave more stock. Only the contested rest needs the ordered pass: for each
+    product, its rows from its first batch that is not settled this way on, with
+    the opening stock lowered by the settled demand before it. When stock is
+    ample that rest is empty; when it is short, the pass is the one step that sees
+    batches in order, over one small row per (batch, product).
+    """
     req = _requests(t, "insert").select("seq", "batch_id", "product_id", "quantity")
     stock = t.products.select("product_id", F.lit(True).alias("__known"), "stock_qty")
     r = req.join(stock, "product_id", "left")
@@ -519,7 +534,7 @@ def _batch_verdicts(t: Tables) -> DataFrame:
         & F.col("__known").isNotNull()
         & F.col("stock_qty").isNotNull()
     )
-    # one row per (batch, product): demand is summed before the ordered pass
+    # one row per (batch, product): demand is summed before anything is ordered
     demand = r.groupBy("batch_id", "product_id").agg(
         F.min("seq").alias("__seq"),
         F.sum("quantity").alias("qty"),
@@ -529,20 +544,50 @@ def _batch_verdicts(t: Tables) -> DataFrame:
     batches = demand.groupBy("batch_id").agg(
         F.min("__seq").alias("first_seq"), F.bool_and("row_ok").alias("static_ok")
     )
-    ordered = (
-        demand.join(batches, "batch_id")
+    valid = demand.join(batches.where("static_ok"), "batch_id").select(
+        "first_seq",
+        "batch_id",
+        "product_id",
+        F.col("qty").cast("long").alias("qty"),
+        F.col("opening").cast("long").alias("opening"),
+    )
+    spec = running_sum_within_groups(valid, "product_id", ["first_seq"], "qty", "__spec")
+    settled = spec.groupBy("batch_id").agg(
+        F.bool_and(F.col("__spec") <= F.col("opening")).alias("certain")
+    )
+    rows = cut_lineage(spec.join(settled, "batch_id"))
+    contested_from = (
+        rows.where(~F.col("certain"))
+        .groupBy("product_id")
+        .agg(F.min("first_seq").alias("__from"))
+    )
+    # demand settled before a product's first contested batch: all admitted
+    settled_before = (
+        rows.join(contested_from, "product_id")
+        .where(F.col("first_seq") < F.col("__from"))
+        .groupBy("product_id")
+        .agg(F.sum("qty").alias("__settled"))
+    )
+    contested = (
+        rows.join(contested_from, "product_id")
+        .where(F.col("first_seq") >= F.col("__from"))
+        .join(settled_before, "product_id", "left")
         .select(
             "first_seq",
             "batch_id",
             "product_id",
-            F.coalesce("qty", F.lit(0)).cast("long").alias("qty"),
-            "static_ok",
-            F.coalesce("opening", F.lit(0)).cast("long").alias("opening"),
+            "qty",
+            "certain",
+            (F.col("opening") - F.coalesce("__settled", F.lit(0))).alias("opening"),
         )
         .repartition(1)
         .sortWithinPartitions("first_seq", "batch_id", "product_id")
     )
-    return ordered.mapInPandas(_admit_batches, BATCH_SCHEMA)
+    passed = contested.mapInPandas(_admit_batches, BATCH_SCHEMA)
+    decided = settled.where("certain").select("batch_id", F.lit(True).alias("admitted")).unionByName(passed)
+    return batches.join(decided, "batch_id", "left").select(
+        "batch_id", F.coalesce(F.col("admitted"), F.lit(False)).alias("admitted")
+    )
 
 
 def admit_order_batch(spark: SparkSession, tables) -> DataFrame:

@@ -135,6 +135,46 @@ def test_admit_order_batch(spark, where):
     assert got == want
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_admit_order_batch_with_short_stock(spark, seed):
+    # random batches over a few products with tight stock, so many batches are
+    # contested and some products run out; the rows are made up for the test
+    import random
+
+    rng = random.Random(seed)
+    products = [
+        {"product_id": p, "stock_qty": rng.choice([None, 0, 5, 12, 30])} for p in range(1, 6)
+    ]
+    requests, seq = [], 0
+    for batch in range(60):
+        for _ in range(rng.randint(1, 4)):
+            seq += rng.randint(1, 3)
+            requests.append({
+                "seq": seq, "batch_id": 1000 - batch if seed % 2 else batch, "action": "insert",
+                "order_id": rng.randint(1, 9), "product_id": rng.choice([1, 2, 3, 4, 5, 99]),
+                "quantity": rng.choice([None, 0, 1, 2, 3, 4, 6]),
+            })
+    rng.shuffle(requests)
+    prod_df = spark.read.parquet(f"{tables_dir('odd')}/products.parquet").limit(0).unionByName(
+        spark.createDataFrame([(p["product_id"], p["stock_qty"]) for p in products],
+                              "product_id long, stock_qty int"),
+        allowMissingColumns=True,
+    )
+    req_df = spark.read.parquet(f"{tables_dir('odd')}/line_requests.parquet").limit(0).unionByName(
+        spark.createDataFrame(
+            [(r["seq"], r["batch_id"], r["action"], r["order_id"], r["product_id"], r["quantity"])
+             for r in requests],
+            "seq long, batch_id long, action string, order_id long, product_id long, quantity int",
+        ),
+        allowMissingColumns=True,
+    )
+    given = {"products": prod_df, "line_requests": req_df}
+    want = model_batches(requests, products)
+    got = {r.batch_id: tuple(r)[1:] for r in orders.admit_order_batch(spark, given).collect()}
+    assert got == want
+    assert any(ok for _, ok, _ in want.values()) and not all(ok for _, ok, _ in want.values())
+
+
 def test_reorder_after_requests(spark, where):
     _, stock = model_place(load(spark, where, "line_requests"), load(spark, where, "products"))
     prods = load(spark, where, "products")
