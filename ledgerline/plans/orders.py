@@ -14,8 +14,10 @@ Work is shaped so that only genuinely ordered decisions are folds:
   first delete of an (order, product) pair that finds lines removes them all, so
   no fold is needed;
 * admitting whole batches depends on every earlier admitted batch through shared
-  products, so it is one ordered pass over per-(batch, product) demand rows, with
-  state bounded by the number of products.
+  products. A batch whose products stay within stock even if every earlier batch
+  were admitted is settled in parallel; only the contested rest takes one ordered
+  pass over per-(batch, product) demand rows, with state bounded by the number of
+  products.
 """
 
 from __future__ import annotations
