@@ -10,9 +10,12 @@ import pyarrow.compute as pc
 
 
 def small_slices(
-    batches: Iterator[pa.RecordBatch], text: str = "text", max_bytes: int = 1 << 20
+    batches: Iterator[pa.RecordBatch],
+    text: str = "text",
+    max_bytes: int = 1 << 20,
+    max_rows: int = 10_000,
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each slice holds about ``max_bytes`` of text.
+    """Cut batches so that each slice holds about ``max_bytes`` of text in ``max_rows``.
 
     Working arrays are several times as large as the text they describe; this keeps a
     Python worker's memory bounded whatever the batch size. A text longer than the
@@ -25,6 +28,7 @@ def small_slices(
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
+            stop = min(stop, start + max_rows)
             yield batch.slice(start, stop - start)
             start = stop
 
