@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerline.session import require_checkpoint_dir
 
 
 def small_slices(
@@ -44,6 +48,38 @@ def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[starts[0] : starts[-1]], starts - starts[0]
 
 
-def table_of(spark, tables_dir: str, name: str):
+def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
+    """A well-spread 64-bit hash of 64-bit numbers (the finaliser of splitmix64)."""
+    x = x.astype(np.uint64) + np.uint64((0x9E3779B97F4A7C15 * (salt + 1)) % (1 << 64))
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """1, base, base**2 ... modulo 2**64, by doubling."""
+    out = np.ones(max(n, 1), np.uint64)
+    done = 1
+    while done < n:
+        more = min(done, n - done)
+        out[done : done + more] = out[:more] * np.uint64(pow(base, done, 1 << 64))
+        done += more
+    return out
+
+
+def written(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, stored as Parquet in the session's checkpoint folder.
+
+    Like a checkpoint it cuts the lineage and survives lost executors. A table also drops
+    the constraints that the optimiser carries from plan to plan, which pile up when a job
+    works in rounds, and later reads take only the columns they need.
+    """
+    spark = df.sparkSession
+    path = f"{require_checkpoint_dir(spark)}/rows-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def table_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table of the folder as it is stored, on any file system Spark can read."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

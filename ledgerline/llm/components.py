@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import require_checkpoint_dir
+from ledgerline.llm.batches import written
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -15,20 +15,21 @@ def components(links: DataFrame) -> DataFrame:
     Each round gives a node the smallest label among its neighbours and then the label of
     the node that label names, which halves the way to go. It ends when no label changes.
     """
-    require_checkpoint_dir(links.sparkSession)
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
+    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = written(links.select(F.inline(ends)).distinct())
     labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
-    labels = labels.withColumnRenamed("a", "node").checkpoint()
+    labels = written(labels.withColumnRenamed("a", "node"))
     while True:
         seen = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("label").alias("near"))
         lower = labels.join(seen, labels["node"] == seen["a"]).select(
             "node", "label", F.least("label", "near").alias("next")
         )
         ahead = labels.select(F.col("node").alias("named"), F.col("label").alias("further"))
-        moved = lower.join(ahead, lower["next"] == ahead["named"]).select(
-            "node", "label", F.least("next", "further").alias("next")
+        moved = written(
+            lower.join(ahead, lower["next"] == ahead["named"]).select(
+                "node", "label", F.least("next", "further").alias("next")
+            )
         )
-        moved = moved.checkpoint()
         labels = moved.select("node", F.col("next").alias("label"))
         if moved.where("next < label").isEmpty():
             return labels.withColumnRenamed("label", "component")

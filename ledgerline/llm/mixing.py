@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import table_of
-from ledgerline.session import require_checkpoint_dir
+from ledgerline.llm.batches import table_of, written
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Relative weights, dealt to the sources in order of their names, again and again.
@@ -101,14 +100,15 @@ def curriculum(docs: DataFrame, **targets) -> DataFrame:
     is taken in part. Texts without words, null ones included, take part with size 0 and
     are never used.
     """
-    require_checkpoint_dir(docs.sparkSession)
     size = F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(WORD_PATTERN))
-    sized = docs.select(
-        "doc_id",
-        "source",
-        size.cast("long").alias("size"),
-        F.shiftrightunsigned(F.xxhash64("doc_id"), 1).alias("order"),
-    ).checkpoint()
+    sized = written(
+        docs.select(
+            "doc_id",
+            "source",
+            size.cast("long").alias("size"),
+            F.shiftrightunsigned(F.xxhash64("doc_id"), 1).alias("order"),
+        )
+    )
     sources = source_targets(sized, **targets)
     buckets = F.ceil(F.col("source_rows") / BUCKET_ROWS)
     placed = sized.join(

@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import table_of
-from ledgerline.session import require_checkpoint_dir
+from ledgerline.llm.batches import table_of, written
 
 BLOCK_ROWS = 4096
 
@@ -88,7 +87,6 @@ def nearest(
     take no part. Repeated rows are separate candidates, but none of a query's own id.
     """
     spark = vectors.sparkSession
-    require_checkpoint_dir(spark)
     rows = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
     lengths = rows.groupBy(F.size("embedding").alias("length")).count()
     common = lengths.orderBy(F.desc("count"), "length").first()
@@ -124,9 +122,9 @@ def nearest(
             )
 
     kind = rows.schema["embedding"].dataType.simpleString()
-    entries = rows.mapInArrow(
-        assign, f"vec_id long, embedding {kind}, asks boolean, first int, second int"
-    ).checkpoint()
+    entries = written(
+        rows.mapInArrow(assign, f"vec_id long, embedding {kind}, asks boolean, first int, second int")
+    )
     sizes = np.zeros((centroids, centroids), np.int64)  # at most this many rows come back
     for r in entries.groupBy("first", "second").count().collect():
         sizes[r["first"], r["second"]] = r["count"]
@@ -162,11 +160,10 @@ def nearest(
                 names=["query_id", "query", "first", "visited"],
             )
 
-    asked = (
+    asked = written(
         entries.where("asks")
         .select("vec_id", "embedding")
         .mapInArrow(visit, f"query_id long, query {kind}, first int, visited array<int>")
-        .checkpoint()
     )
 
     # Both sides of a centroid are cut into blocks, and every pair of blocks meets once.

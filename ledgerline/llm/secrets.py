@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import table_of
-from ledgerline.session import require_checkpoint_dir
+from ledgerline.llm.batches import table_of, written
 
 # kind, pattern, group whose length counts, least length.
 KNOWN = (
@@ -175,7 +174,6 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
     "random" for tokens found by the test battery that no known format covers. Null text
     counts as empty.
     """
-    require_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
     known = F.concat(*[known_spans(text, *known) for known in enumerate(KNOWN)])
     tokens = F.transform(
@@ -188,14 +186,12 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
         ),
     )
     scanned = docs.select("doc_id", known.alias("known"), tokens.alias("tokens"))
-    scanned = scanned.withColumn(
+    apart = F.filter(
         "tokens",
-        F.filter(
-            "tokens",
-            lambda t: t["p"].isNotNull()
-            & ~F.exists("known", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])),
-        ),
-    ).checkpoint()
+        lambda t: t["p"].isNotNull()
+        & ~F.exists("known", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])),
+    )
+    scanned = written(scanned.withColumn("tokens", apart))
     limits = random_limits(scanned.select(F.inline("tokens")), false_share)
 
     def is_random(t: Column) -> Column:

@@ -13,8 +13,9 @@ is the global order in which all sets are stored. Two steps find the linked text
    pairs of blocks, so a task's memory does not depend on their size.
 
 Large sets have many more ranges than needed to meet once. Only the first ``RANGES`` of them
-are compared: a pair at the very threshold is missed with a probability below 1e-9, no
-more than hashes may collide.
+are compared, and only those with ``LEAST`` n-grams or more, since fewer may all come from a
+passage that unrelated texts share. As the order is random, a pair at the very threshold is
+missed with a probability of about 1e-8 and closer pairs with far less.
 """
 
 from __future__ import annotations
@@ -27,11 +28,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import small_slices, table_of, utf8_bytes
+from ledgerline.llm.batches import mix, powers, small_slices, table_of, utf8_bytes, written
 from ledgerline.llm.components import components
-from ledgerline.session import require_checkpoint_dir
 
 RANGES = 48
+LEAST = 3
 BLOCK_SETS, BLOCK_GRAMS = 256, 1 << 17
 FEATURES = "doc_id long, n_shingles long, key_a long, key_b long, ranges array<long>"
 
@@ -40,30 +41,11 @@ LOWER = np.where((BYTES >= 65) & (BYTES <= 90), BYTES + 32, BYTES).astype(np.uin
 BLANK = (BYTES == 32) | ((BYTES >= 9) & (BYTES <= 13))
 
 
-def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
-    """A well-spread 64-bit hash of 64-bit numbers (the finaliser of splitmix64)."""
-    x = x.astype(np.uint64) + np.uint64((0x9E3779B97F4A7C15 * (salt + 1)) % (1 << 64))
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 BYTE_CODES = mix(BYTES)
 STEP = 0x5851F42D4C957F2D
 BACK = pow(STEP, -1, 1 << 64)
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    """1, base, base**2 ... modulo 2**64, by doubling."""
-    out = np.ones(max(n, 1), np.uint64)
-    done = 1
-    while done < n:
-        more = min(done, n - done)
-        out[done : done + more] = out[:more] * np.uint64(pow(base, done, 1 << 64))
-        done += more
-    return out
-
-
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram sets of all texts, one after the other, each in ascending order; and for
     every n-gram the row it belongs to.
@@ -112,25 +94,27 @@ def range_codes(
     """Hashes of each set's n-grams by range, and the row of each.
 
     A set takes part in its own size class and the next, where larger partners are. With
-    few ranges the only one a pair agrees on may be empty, so small sets are cut anew in
-    several independent orders.
+    few ranges the only one a pair agrees on may hold too few n-grams, so small sets are cut
+    anew in several independent orders.
     """
     top, ranges = size_classes(percent)
-    codes, rows = [], []
+    codes, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for up in (0, 1):
         kind = np.searchsorted(top, size) + up
-        for turn in range(4):
-            turns = np.where(top[kind] <= 32, 4, np.where(top[kind] <= 100, 2, 1))
+        turns = np.select([top[kind] <= 32, top[kind] <= 100, top[kind] <= 200], [8, 4, 2], 1)
+        for turn in range(8):
             take = ((turns > turn) & (ranges[kind] > 1))[row]
             values, at = grams[take], row[take]
             spread = values if turn == 0 else mix(values, turn)
             part = ((spread >> np.uint64(32)) * ranges[kind][at].astype(np.uint64)) >> np.uint64(32)
             near = part < RANGES
             cell = at[near] * RANGES + part[near].astype(np.int64)
+            if not len(cell):
+                continue
             sums = np.zeros(len(size) * RANGES, np.uint64)
             np.add.at(sums, cell, mix(values[near], 7))
-            filled = np.unique(cell)
-            code = mix(sums[filled] + mix(kind[filled // RANGES] * 4 + turn, 8)) + mix(filled % RANGES, 9)
+            filled = np.flatnonzero(np.bincount(cell) >= LEAST)
+            code = mix(sums[filled] + mix(kind[filled // RANGES] * 8 + turn, 8)) + mix(filled % RANGES, 9)
             codes.append(mix(code))
             rows.append(filled // RANGES)
     code, row = np.concatenate(codes), np.concatenate(rows)
@@ -235,12 +219,11 @@ def linked_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     Null and empty texts have no n-grams and are linked with nothing; a row without doc_id
     has no component. Rows that repeat a doc_id are taken as copies of one text.
     """
-    require_checkpoint_dir(docs.sparkSession)
-    sets = features(docs, width, percent).checkpoint()
+    sets = written(features(docs, width, percent))
     key = ["n_shingles", "key_a", "key_b"]
     # Equal sets are one: only the smallest doc_id of each goes on.
-    distinct = (
-        sets.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first_id")).checkpoint()
+    distinct = written(
+        sets.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first_id"))
     )
     single = distinct.where(F.col("first_id").isNotNull()).select("first_id", "n_shingles")
 
@@ -251,11 +234,13 @@ def linked_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         .where("hub < last")
         .drop("last")
     )
-    candidates = (
-        each.join(hubs, "code").where("doc_id > hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
-    )
+    # Of the texts that a text shares ranges with, the first stands for all others: links
+    # between these few replace one from each of them to the text.
+    met = each.join(hubs, "code").groupBy("doc_id").agg(F.min("hub").alias("a"), F.collect_set("hub").alias("hubs"))
+    others = F.array_append("hubs", F.col("doc_id"))
+    candidates = met.select("a", F.explode(others).alias("b")).where("a < b").distinct()
     families = (
-        components(candidates.distinct())
+        components(candidates)
         .join(single, F.col("node") == F.col("first_id"))
         .select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "n_shingles")
     )
