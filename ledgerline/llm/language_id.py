@@ -128,7 +128,7 @@ def identify(docs: DataFrame, model: Model, *keep: str) -> DataFrame:
     farther from every centroid than the model allows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
-    narrow = docs.select(*keep, "text")
+    narrow = docs.select(*dict.fromkeys((*keep, "text")))
     kept = narrow.select(*keep).schema
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
