@@ -47,7 +47,6 @@ def allocate_by_priority(
     students: DataFrame,
     preferences: DataFrame,
     capacity: DataFrame,
-    max_rounds: int = 1000,
     bucket_width: int | None = None,
 ) -> Allocation:
     """Allocate seats.
@@ -59,7 +58,7 @@ def allocate_by_priority(
     ``bucket_width`` is the priority range ranked inside one task (default: the
     student count over 1024, at least 4096).
 
-    Raises ``RuntimeError`` if no fixed point is reached in ``max_rounds`` rounds.
+    Rounds go on until no cutoff moves. That always ends, since a cutoff only tightens.
     """
     prefs = (
         preferences.join(students.select("student", "priority"), "student")
@@ -72,7 +71,7 @@ def allocate_by_priority(
         bucket_width = max(4096, students_n // 1024 + 1)
     cutoffs = cut_lineage(capacity.select("subject", F.lit(None).cast("long").alias("cutoff")))
     held = None
-    for _ in range(max_rounds):
+    while True:
         eligible = prefs.join(cutoffs, "subject", "left").where(
             F.col("cutoff").isNull() | (F.col("priority") <= F.col("cutoff"))
         )
@@ -99,8 +98,6 @@ def allocate_by_priority(
         held = ranked.where(F.col("seat") <= F.col("capacity"))
         if moved == 0:
             break
-    else:
-        raise RuntimeError(f"seat allocation did not settle within {max_rounds} rounds")
 
     choices = students.select("student", "priority").join(
         held.select("student", "subject", F.col("rank").alias("preference")), "student", "left"

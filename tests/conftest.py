@@ -1,35 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from ledgerline.session import local_session
 
-TABLES = [
-    "customers",
-    "order_headers",
-    "order_lines",
-    "products",
-    "staff",
-    "line_requests",
-    "customer_feed",
-    "invoice_staging",
-    "students",
-    "student_prefs",
-    "subjects",
-    "subject_requests",
-]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables_dir(name: str) -> str:
-    """A tables folder under the test data root: ``sf0.001``, ``sf0.01``, ``odd`` ..."""
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -42,13 +17,3 @@ def spark():
 @pytest.fixture(scope="session")
 def scratch_dir():
     return tempfile.mkdtemp(prefix="ledgerline-out-")
-
-
-def duck(folder: str):
-    """A DuckDB connection with every table of ``folder`` as a view."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

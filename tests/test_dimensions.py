@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from table_folders import tables_dir
 from ledgerline.operators import scd
 from ledgerline.plans import dimensions
 

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from table_folders import tables_dir
 from ledgerline.plans import electives
 
 

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import tables_dir
+from table_folders import tables_dir
 from ledgerline.plans import orders
 
 

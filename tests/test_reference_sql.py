@@ -10,7 +10,7 @@ import importlib
 import pytest
 
 from compare import assert_same_rows
-from conftest import duck, tables_dir
+from table_folders import duck, tables_dir
 
 MODULES = [
     "ledgerline.plans.reports",

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import normalise
-from conftest import tables_dir
+from table_folders import tables_dir
 from ledgerline.plans import dimensions, electives, ingest, orders
 from ledgerline.streaming import jobs
 
