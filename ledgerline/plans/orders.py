@@ -286,7 +286,7 @@ def get_order_lines(spark: SparkSession, tables) -> DataFrame:
             F.col("order_qty").alias("quantity"),
             "unit_price",
             "discount",
-        ),
+        ).join(req.select("order_id").distinct(), "order_id", "left_semi"),
         "order_id",
     )
     names = t.products.select("product_id", F.col("name").alias("product_name"))

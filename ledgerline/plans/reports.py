@@ -704,7 +704,8 @@ def products_never_ordered(spark: SparkSession, tables, since: str | None = None
     lines = t.order_lines
     if since is not None:
         lines = lines.where(F.col("modified_at") >= F.lit(since).cast("timestamp_ntz"))
-    return t.products.join(lines.select("product_id"), "product_id", "left_anti").select(
+    sold = lines.select("product_id").distinct()
+    return t.products.join(sold, "product_id", "left_anti").select(
         "product_id", F.col("name").alias("product_name")
     )
 
@@ -998,9 +999,13 @@ def customer_orders_yesterday(spark: SparkSession, tables, as_of: str | None = N
     start = F.date_sub(day, 1).cast("timestamp_ntz")
     end = day.cast("timestamp_ntz")
     headers = t.order_headers.where((F.col("order_date") >= start) & (F.col("order_date") < end))
-    lines = _lines(
-        t, "line_id", "order_id", "product_id", "order_qty", "unit_price", "discount",
-        cluster_by="order_id",
+    # Lines of other days are dropped before the remaining ones are shuffled.
+    lines = (
+        t.order_lines.select(
+            "line_id", "order_id", "product_id", "order_qty", "unit_price", "discount"
+        )
+        .join(headers.select("order_id"), "order_id", "left_semi")
+        .distinct()
     )
     return _order_view(t, lines, headers)
 

@@ -9,12 +9,13 @@ fact keeps every staging row at (invoice, stock item) grain.
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.quality import duplicate_keys, null_keys
+from ledgerline.session import require_checkpoint_dir
 from ledgerline.sources import Tables
 
 # table name -> (key columns, declared DDL of the target table)
@@ -193,11 +194,27 @@ UNION ALL SELECT 'fact_sales', 'null_key',
 """
 
 
+def _publish(built: dict[str, DataFrame], out_dir: str) -> None:
+    """Write all tables to a folder of their own and give it its name at the end, so that
+    ``out_dir`` holds all of them or does not exist. A failed load can simply be run again."""
+    spark = next(iter(built.values())).sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    target = path(out_dir)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target):
+        raise FileExistsError(out_dir)
+    loading = f"{out_dir.rstrip('/')}.loading-{uuid.uuid4().hex}"
+    for name, df in built.items():
+        df.write.parquet(f"{loading}/{name}")
+    if not files.rename(path(loading), target):
+        raise OSError(f"cannot rename {loading} to {out_dir}")
+
+
 def load_star_schema(spark: SparkSession, tables, out_dir: str | None = None) -> DataFrame:
-    """Build and check the five tables; write all of them under ``out_dir`` only
-    when no table has a violation. One summary row per table: ``rows``,
-    ``violations`` and ``written`` (whether the whole load is clean; with
-    ``out_dir`` the tables have then been written).
+    """Build and check the five tables; write all of them to the new folder ``out_dir`` when
+    no table has a violation, and none otherwise. One summary row per table: ``rows``,
+    ``violations`` and ``written``. Without ``out_dir`` they go to a new folder beside the
+    session's checkpoints.
 
     The write decision needs one number, the total violation count, computed as a
     distributed aggregate; nothing else reaches the driver.
@@ -206,9 +223,8 @@ def load_star_schema(spark: SparkSession, tables, out_dir: str | None = None) ->
     bad = violations_of(built).groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
     total = bad.agg(F.coalesce(F.sum("violations"), F.lit(0))).first()[0]
     clean = total == 0
-    if clean and out_dir is not None:
-        for name, df in built.items():
-            df.write.mode("errorifexists").parquet(os.path.join(out_dir, name))
+    if clean:
+        _publish(built, out_dir or f"{require_checkpoint_dir(spark)}/star-{uuid.uuid4().hex}")
     counts = None
     for name, df in built.items():
         part = df.agg(F.count(F.lit(1)).alias("rows")).select(

@@ -67,15 +67,10 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df):
-    """Materialise an intermediate result of an iterative job and cut its lineage.
+    """Materialise an intermediate result of an iterative job in the checkpoint folder.
 
-    With a checkpoint folder (the normal case on a cluster) the rows are written
-    there with ``DataFrame.checkpoint``, so losing an executor later does not replay
-    the earlier rounds. Without one (small local runs) the rows are persisted to
-    memory and local disk instead.
+    Losing an executor later then neither replays the earlier rounds nor changes how rows
+    were dealt to partitions. Fails when the session names no folder.
     """
-    from pyspark import StorageLevel
-
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    require_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

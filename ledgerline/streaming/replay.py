@@ -60,10 +60,12 @@ def file_stream(
 
 
 def default_state_dir(spark: SparkSession, job: str, *inputs: str | None) -> str:
-    """A state folder for ``job`` under the session's shared checkpoint folder,
-    distinct for distinct inputs, so reruns over the same inputs resume."""
+    """A state folder for ``job`` in the shared folder named for checkpoints, distinct for
+    distinct inputs. Spark gives every session a folder of its own in there; the state lies
+    beside these, so a later session resumes."""
     digest = hashlib.sha1("|".join(str(i) for i in inputs).encode()).hexdigest()[:12]
-    return os.path.join(require_checkpoint_dir(spark), "ledgerline-streams", f"{job}-{digest}")
+    shared = os.path.dirname(require_checkpoint_dir(spark).rstrip("/"))
+    return os.path.join(shared, "ledgerline-streams", f"{job}-{digest}")
 
 
 class KeyedReplay:

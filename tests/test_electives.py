@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_folders import tables_dir
+from ledgerline.operators.allocation import allocate_by_priority
 from ledgerline.plans import electives
 
 
@@ -229,3 +230,16 @@ def test_allocate_then_changes_starts_from_allotments(spark):
     reqs += [(r.seq, r.student_id, r.subject_id) for r in raw.collect()]
     got = {tuple(r) for r in electives.allocate_then_apply_changes(spark, where).collect()}
     assert got == sequential_history(reqs)
+
+
+def test_long_chain_of_displacements_settles(spark):
+    """Each student pushes the next one out of a subject with one seat."""
+    n = 16
+    students = [(i, i) for i in range(1, n + 1)]
+    wishes = [(i, f"S{i - 1}", 1) for i in range(2, n + 1)] + [(i, f"S{i}", 2) for i in range(1, n + 1)]
+    result = allocate_by_priority(
+        spark.createDataFrame(students, "student long, priority long"),
+        spark.createDataFrame(wishes, "student long, subject string, rank int"),
+        spark.createDataFrame([(f"S{i}", 1) for i in range(1, n + 1)], "subject string, capacity int"),
+    )
+    assert {r["student"]: r["subject"] for r in result.choices.collect()} == {i: f"S{i}" for i in range(1, n + 1)}
