@@ -13,8 +13,9 @@ Every type is then a function of each key's sequence of batch rows:
   pass for any number of batches. A key's window holds one row per batch, so its
   size is bounded by the number of loads, never by the number of staged rows.
 
-:func:`merge_type2` applies new batches to an existing versioned dimension, for
-loads that arrive one at a time (for example from a stream).
+The ``merge_*`` functions apply new batches to a stored dimension: its current row of each
+key that the batches touch comes before them in the key's sequence, so earlier batches
+are not needed again.
 """
 
 from __future__ import annotations
@@ -109,20 +110,23 @@ def type3(
 
     The first row sets every attribute. A later row whose ``tracked`` value differs
     null-safely moves the old value to ``previous_<tracked>`` and sets ``tracked``
-    and ``stamp`` from the row; other attributes keep their first values.
+    and ``stamp`` from the row; other attributes keep their first values. A first row may
+    bring a ``previous_<tracked>`` of its own, which stays until the value moves.
     """
+    prev = "previous_" + tracked
+    earlier = F.col(prev) if prev in daily.columns else F.lit(None)
     marked = _with_previous(daily, key, batch, [tracked])
-    firsts = marked.where("__first").select(key, *attrs)
+    firsts = marked.where("__first").select(key, *attrs, earlier.alias("__earlier"))
     moves = marked.where(~F.col("__first") & _differs([tracked])).groupBy(key).agg(
         F.max(F.struct(batch, tracked, "__prev_" + tracked, stamp)).alias("__m")
     )
-    prev = "previous_" + tracked
     out = firsts.join(moves, key, "left")
     cols = []
     for c in attrs:
         if c == tracked:
             cols.append(F.when(F.col("__m").isNull(), F.col(c)).otherwise(F.col(f"__m.{c}")).alias(c))
-            cols.append(F.col(f"__m.__prev_{c}").alias(prev))
+            before = F.when(F.col("__m").isNull(), F.col("__earlier"))
+            cols.append(before.otherwise(F.col(f"__m.__prev_{c}")).alias(prev))
         elif c == stamp:
             cols.append(F.when(F.col("__m").isNull(), F.col(c)).otherwise(F.col(f"__m.{c}")).alias(c))
         else:
@@ -143,10 +147,61 @@ def type4(
     return current, history
 
 
+def _stored_first(stored: DataFrame, daily: DataFrame, key: str, batch: str) -> DataFrame:
+    """The new rows, preceded by the stored rows of their keys, which carry no batch."""
+    touched = stored.join(daily.select(key).distinct(), key, "left_semi")
+    no_batch = F.lit(None).cast(daily.schema[batch].dataType)
+    return touched.withColumn(batch, no_batch).unionByName(daily, allowMissingColumns=True)
+
+
+def _replaced(stored: DataFrame, merged: DataFrame, key: str) -> DataFrame:
+    """``stored`` with the rows of all keys in ``merged`` exchanged."""
+    return stored.join(merged.select(key), key, "left_anti").unionByName(merged.select(stored.columns))
+
+
+def merge_type0(dim: DataFrame, daily: DataFrame, key: str, batch: str, attrs: Sequence[str]) -> DataFrame:
+    """Add the keys that the dimension lacks."""
+    unknown = daily.join(dim.select(key), key, "left_anti")
+    return dim.unionByName(type0(unknown, key, batch, attrs))
+
+
+def merge_type1(dim: DataFrame, daily: DataFrame, key: str, batch: str, attrs: Sequence[str]) -> DataFrame:
+    """Overwrite or add every key of the new batches."""
+    return _replaced(dim, type1(daily, key, batch, attrs), key)
+
+
+def merge_type3(
+    dim: DataFrame, daily: DataFrame, key: str, batch: str, attrs: Sequence[str], tracked: str, stamp: str
+) -> DataFrame:
+    """Move the tracked attribute's value where the new batches change it; add new keys."""
+    rows = _stored_first(dim, daily, key, batch)
+    return _replaced(dim, type3(rows, key, batch, attrs, tracked, stamp), key)
+
+
+def merge_type4(
+    current: DataFrame,
+    history: DataFrame,
+    daily: DataFrame,
+    key: str,
+    batch: str,
+    attrs: Sequence[str],
+    tracked: Sequence[str],
+) -> tuple[DataFrame, DataFrame]:
+    """The new current table, and the history with the rows that the new batches replaced."""
+    _, replaced = type4(_stored_first(current, daily, key, batch), key, batch, attrs, tracked)
+    return merge_type1(current, daily, key, batch, attrs), history.unionByName(replaced)
+
+
 def merge_type2(
-    dim: DataFrame, daily: DataFrame, key: str, batch: str, tracked: Sequence[str]
+    dim: DataFrame,
+    daily: DataFrame,
+    key: str,
+    batch: str,
+    tracked: Sequence[str],
+    previous_of: str | None = None,
 ) -> DataFrame:
-    """Apply batch rows newer than the dimension to an existing type 2 dimension.
+    """Apply batch rows newer than the dimension to an existing type 2 dimension (type 6
+    with ``previous_of``).
 
     Keys the new rows do not touch pass through unchanged. For touched keys the
     current version seeds the replay: it is re-derived together with the new rows,
@@ -156,27 +211,42 @@ def merge_type2(
     """
     tracked = list(tracked)
     touched = daily.select(key).distinct()
-    current = dim.where(F.col("current_flag") == 1)
-    seeds = current.join(touched, key, "left_semi").select(
-        key, *tracked, F.col("start_date").alias(batch), F.col("version").alias("__base")
+    seeds = dim.where(F.col("current_flag") == 1).join(touched, key, "left_semi")
+    begun = seeds.select(
+        key,
+        F.col("start_date").alias("__loaded"),
+        (F.col("version") - 1).alias("__offset"),
+        *([F.col("previous_" + previous_of).alias("__earlier")] if previous_of else []),
     )
-    last_loaded = seeds.select(key, F.col(batch).alias("__loaded"))
-    fresh = (
-        daily.join(last_loaded, key, "left")
-        .where(F.col("__loaded").isNull() | (F.col(batch) > F.col("__loaded")))
-        .select(key, *tracked, batch, F.lit(None).cast("int").alias("__base"))
+    fresh = daily.join(begun.select(key, "__loaded"), key, "left").where(
+        F.col("__loaded").isNull() | (F.col(batch) > F.col("__loaded"))
     )
-    replayed = type2(seeds.unionByName(fresh), key, batch, tracked)
-    base = seeds.select(key, (F.col("__base") - 1).alias("__offset"))
-    replayed = replayed.join(base, key, "left").select(
-        key,
-        (F.col("version") + F.coalesce("__offset", F.lit(0))).cast("int").alias("version"),
-        *tracked,
-        "start_date",
-        "end_date",
-        "current_flag",
+    rows = seeds.select(key, *tracked, F.col("start_date").alias(batch)).unionByName(
+        fresh.select(key, *tracked, batch)
     )
+    replayed = type2(rows, key, batch, tracked, previous_of).join(begun, key, "left")
+    if previous_of:
+        name = "previous_" + previous_of
+        seeded = F.col("start_date") == F.col("__loaded")
+        replayed = replayed.withColumn(name, F.when(seeded, F.col("__earlier")).otherwise(F.col(name)))
+    version = F.col("version") + F.coalesce("__offset", F.lit(0))
+    replayed = replayed.withColumn("version", version.cast("int"))
     kept = dim.join(touched, key, "left_anti").unionByName(
         dim.join(touched, key, "left_semi").where(F.col("current_flag") == 0)
     )
     return kept.unionByName(replayed.select(dim.columns))
+
+
+def merge_counts(
+    current: DataFrame, daily: DataFrame, key: str, batch: str, tracked: Sequence[str], moved: str
+) -> DataFrame:
+    """What each new batch does to the stored type 1 rows ``current``: keys staged, keys
+    inserted, keys changed in any tracked attribute, and keys changed in ``moved``."""
+    rows = _stored_first(current, daily, key, batch)
+    marked = _with_previous(rows, key, batch, list(tracked)).where(F.col(batch).isNotNull())
+    return marked.groupBy(batch).agg(
+        F.count(F.lit(1)).alias("staged"),
+        F.count_if("__first").alias("inserted"),
+        F.count_if(~F.col("__first") & _differs(tracked)).alias("changed"),
+        F.count_if(~F.col("__first") & _differs([moved])).alias("moved"),
+    )

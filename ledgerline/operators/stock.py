@@ -306,7 +306,7 @@ def _run_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if ok:
                     stock -= qty
                     order[-int(e.seq)] = qty
-                emit("outcome", e.seq, ok, stock if ok else None, 1 if ok else 0, -int(e.seq) if ok else None)
+                emit("outcome", e.seq, ok, stock if known else None, 1 if ok else 0, -int(e.seq) if ok else None)
             elif e.kind == UPDATE:
                 ok = len(order) == 1 and (qty is None or qty >= 1)
                 key = next(iter(order)) if len(order) == 1 else None
@@ -356,7 +356,8 @@ def maintenance_fold(events: DataFrame) -> DataFrame:
     header_now``; ``kind`` is one of the constants above; initial lines (kind 0)
     carry no ``seq`` and come first. Lines are tracked per order; an inserted line
     is keyed ``-seq``. Output rows are ``rec = 'outcome'`` (one per insert, update
-    and delete: accepted, stock after, lines affected, line key) and ``rec =
+    and delete: accepted, stock after - for a rejected insert the stock it saw -, lines
+    affected, line key) and ``rec =
     'death'`` (a line key removed at ``died`` by a delete or a cancellation).
     """
     ordered = (

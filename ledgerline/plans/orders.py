@@ -876,6 +876,26 @@ def process_line_requests(spark: SparkSession, tables) -> DataFrame:
     )
 
 
+def stock_shortfall_by_product(spark: SparkSession, tables) -> DataFrame:
+    """Per product, the inserts that the run of :func:`process_line_requests` rejected for
+    lack of stock: how many, their quantity, and the stock the first of them saw (null
+    for a product without a stock record)."""
+    t = Tables(spark, tables)
+    asked = t.line_requests.where((F.col("action") == "insert") & (F.col("quantity") >= 1)).join(
+        t.products.select("product_id"), "product_id", "left_semi"
+    )
+    rejected = _combined_fold(t)["outcomes"].where(~F.col("accepted")).select("seq", "stock_after")
+    return (
+        asked.join(rejected, "seq")
+        .groupBy("product_id")
+        .agg(
+            F.count(F.lit(1)).alias("rejected_requests"),
+            F.sum("quantity").alias("rejected_quantity"),
+            F.min_by("stock_after", "seq").cast("int").alias("stock_at_first_rejection"),
+        )
+    )
+
+
 VERSION_EVENTS = ("existing", "placed", "amended", "removed", "cancelled")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import path_ancestor, path_depth
 from ledgerline.operators.graph import follow_links
 from ledgerline.operators.islands import consecutive_day_islands
-from ledgerline.operators.relational import top_n
+from ledgerline.operators.relational import running_sum_within_groups, top_n
 from ledgerline.sources import Tables
 
 
@@ -118,9 +118,9 @@ def staff_names_by_title_pivot(
     Rows run from 1 to the largest head count of any title, listed or not, so a
     longer unlisted title adds rows of nulls.
     """
-    s = Tables(spark, tables).staff.select("job_title", "first_name")
-    w = Window.partitionBy("job_title").orderBy("first_name")
-    numbered = s.withColumn("row_num", F.row_number().over(w).cast("int"))
+    s = Tables(spark, tables).staff.select("job_title", "first_name", F.lit(1).alias("one"))
+    counted = running_sum_within_groups(s, "job_title", ["first_name"], "one", "row_num")
+    numbered = counted.withColumn("row_num", F.col("row_num").cast("int"))
     pivoted = numbered.groupBy("row_num").pivot("job_title", list(titles)).agg(F.max("first_name"))
     return pivoted.select("row_num", *[F.col(f"`{t}`").alias(_snake(t)) for t in titles])
 

@@ -4,19 +4,22 @@ and a sales fact, check their keys, and write all five tables or none.
 Dimensions are the distinct attribute combinations of their columns. When one id
 carries two attribute sets the dimension keeps both rows: that is a key violation,
 reported by :func:`star_key_violations` and never resolved by picking a row. The
-fact keeps every staging row at (invoice, stock item) grain.
+fact keeps every staging row at (invoice, stock item) grain. :func:`load_repaired_star_schema`
+settles such conflicts instead and loads what can be loaded.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.quality import duplicate_keys, null_keys
-from ledgerline.session import require_checkpoint_dir
+from ledgerline.session import cut_lineage, require_checkpoint_dir
 from ledgerline.sources import Tables
+from ledgerline.sources.snapshots import publish
 
 # table name -> (key columns, declared DDL of the target table)
 STAR_TABLES = {
@@ -194,22 +197,6 @@ UNION ALL SELECT 'fact_sales', 'null_key',
 """
 
 
-def _publish(built: dict[str, DataFrame], out_dir: str) -> None:
-    """Write all tables to a folder of their own and give it its name at the end, so that
-    ``out_dir`` holds all of them or does not exist. A failed load can simply be run again."""
-    spark = next(iter(built.values())).sparkSession
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    target = path(out_dir)
-    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(target):
-        raise FileExistsError(out_dir)
-    loading = f"{out_dir.rstrip('/')}.loading-{uuid.uuid4().hex}"
-    for name, df in built.items():
-        df.write.parquet(f"{loading}/{name}")
-    if not files.rename(path(loading), target):
-        raise OSError(f"cannot rename {loading} to {out_dir}")
-
-
 def load_star_schema(spark: SparkSession, tables, out_dir: str | None = None) -> DataFrame:
     """Build and check the five tables; write all of them to the new folder ``out_dir`` when
     no table has a violation, and none otherwise. One summary row per table: ``rows``,
@@ -224,7 +211,7 @@ def load_star_schema(spark: SparkSession, tables, out_dir: str | None = None) ->
     total = bad.agg(F.coalesce(F.sum("violations"), F.lit(0))).first()[0]
     clean = total == 0
     if clean:
-        _publish(built, out_dir or f"{require_checkpoint_dir(spark)}/star-{uuid.uuid4().hex}")
+        publish(built, out_dir or f"{require_checkpoint_dir(spark)}/star-{uuid.uuid4().hex}")
     counts = None
     for name, df in built.items():
         part = df.agg(F.count(F.lit(1)).alias("rows")).select(
@@ -256,3 +243,101 @@ SELECT customer_category, sales_territory, count(*) AS lines,
        CAST(sum(total_including_tax) AS DECIMAL(20,2)) AS total_including_tax_sum
 FROM invoice_staging GROUP BY customer_category, sales_territory
 """
+
+
+def resolved(staging: DataFrame, name: str) -> DataFrame:
+    """One row per id of a dimension, and ``combinations``, how many attribute combinations
+    the id has: the one on most rows of ``staging``, ties going to the greatest.
+
+    Rows are counted per combination before an id's combinations meet.
+    """
+    (key,), ddl = STAR_TABLES[name]
+    typed = _typed(staging, ddl).where(F.col(key).isNotNull())
+    attributes = [c for c in typed.columns if c != key]
+    most = F.max(F.struct("staged", *attributes)).alias("most")
+    counted = typed.groupBy(typed.columns).agg(F.count(F.lit(1)).alias("staged"))
+    best = counted.groupBy(key).agg(most, F.count(F.lit(1)).alias("combinations"))
+
+    def kept(column: str) -> F.Column:
+        value, longest = F.col(f"most.{column}"), MAX_LENGTHS.get((name, column))
+        return (F.substring(value, 1, longest) if longest else value).alias(column)
+
+    return best.select(key, *map(kept, attributes), "combinations")
+
+
+def repair_staging(staging: DataFrame) -> dict[str, DataFrame]:
+    """The star tables without key violations, ``quarantine`` and ``conflicts``.
+
+    Exact repeats of a staging row count once. Conflicting attributes of an id are settled by
+    :func:`resolved` and listed in ``conflicts``. Rows that share an invoice and item, or lack
+    an id, cannot be settled: they go to ``quarantine``, though they count for the dimensions.
+    """
+    rows = cut_lineage(staging.distinct())
+    dimensions = {n: cut_lineage(resolved(rows, n)) for n in STAR_TABLES if n != "fact_sales"}
+    keys, _ = STAR_TABLES["fact_sales"]
+    ids = [*keys, *(STAR_TABLES[n][0][0] for n in dimensions if n != "dim_product")]
+    complete = F.forall(F.array(*ids), lambda i: i.isNotNull())
+    sole = F.count(F.lit(1)).over(Window.partitionBy(*keys)) == 1
+    marked = cut_lineage(rows.withColumn("loadable", complete & sole))
+    conflicts = [
+        d.where("combinations > 1").select(
+            F.lit(n).alias("table_name"), F.col(STAR_TABLES[n][0][0]).alias("id"), "combinations"
+        )
+        for n, d in dimensions.items()
+    ]
+    return {
+        **{n: d.drop("combinations") for n, d in dimensions.items()},
+        "fact_sales": build_table(marked.where("loadable"), "fact_sales"),
+        "quarantine": marked.where("not loadable").drop("loadable"),
+        "conflicts": reduce(DataFrame.unionByName, conflicts),
+    }
+
+
+def load_repaired_star_schema(spark: SparkSession, tables, out_dir: str | None = None) -> DataFrame:
+    """Repair the staging extract and write the star schema, the quarantined rows and the
+    ids whose attributes conflicted, all together, to the new folder ``out_dir`` (without it,
+    to one beside the session's checkpoints).
+
+    Returns the loaded facts with the item's color, price and description and the
+    customer's contact number as the dimensions hold them.
+    """
+    out_dir = out_dir or f"{require_checkpoint_dir(spark)}/star-{uuid.uuid4().hex}"
+    publish(repair_staging(Tables(spark, tables).invoice_staging), out_dir)
+    fact, item, customer = (
+        spark.read.parquet(f"{out_dir}/{n}") for n in ("fact_sales", "dim_product", "dim_customer")
+    )
+    item = item.select("stock_item_id", "stock_item_color", "stock_item_price", "description")
+    return (
+        fact.join(item, "stock_item_id")
+        .join(customer.select("customer_id", "customer_contact_number"), "customer_id")
+        .select(*fact.columns, *item.columns[1:], "customer_contact_number")
+    )
+
+
+LOAD_REPAIRED_STAR_SCHEMA_SQL = """
+WITH s AS (SELECT DISTINCT * FROM invoice_staging),
+item AS (
+  SELECT stock_item_id, stock_item_color, stock_item_price, description,
+         row_number() OVER (PARTITION BY stock_item_id ORDER BY count(*) DESC,
+           stock_item_name DESC NULLS LAST, stock_item_color DESC NULLS LAST,
+           stock_item_size DESC NULLS LAST, item_size DESC NULLS LAST,
+           stock_item_price DESC NULLS LAST, description DESC NULLS LAST) AS place
+  FROM s GROUP BY stock_item_id, stock_item_name, stock_item_color, stock_item_size, item_size,
+                  stock_item_price, description),
+customer AS (
+  SELECT customer_id, customer_contact_number,
+         row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC,
+           customer_name DESC NULLS LAST, customer_category DESC NULLS LAST,
+           customer_contact_name DESC NULLS LAST, customer_postal_code DESC NULLS LAST,
+           customer_contact_number DESC NULLS LAST) AS place
+  FROM s GROUP BY customer_id, customer_name, customer_category, customer_contact_name,
+                  customer_postal_code, customer_contact_number)
+SELECT s.invoice_id, s.stock_item_id, s.customer_id, s.employee_id, s.city_id, s.quantity,
+       s.unit_price, s.tax_rate, s.tax_amount, s.profit, s.total_excluding_tax,
+       s.total_including_tax, item.stock_item_color, item.stock_item_price,
+       left(item.description, 500) AS description, customer.customer_contact_number
+FROM s JOIN item ON item.stock_item_id = s.stock_item_id AND item.place = 1
+       JOIN customer ON customer.customer_id = s.customer_id AND customer.place = 1
+WHERE s.employee_id IS NOT NULL AND s.city_id IS NOT NULL
+QUALIFY count(*) OVER (PARTITION BY s.invoice_id, s.stock_item_id) = 1
+"""

@@ -197,12 +197,13 @@ def test_remove_restores_stock(spark, where):
         assert after[pid] == (None if s is None else s + restored.get(pid, 0))
 
 
-def model_run(requests, lines, headers, products, versions=None):
+def model_run(requests, lines, headers, products, versions=None, refused=None):
     """The combined run, one request at a time with the whole state in memory.
 
     With a ``versions`` list, every line's versions are appended to it as
     ``(line_id, placed_seq, version, seq, event, order_id, product_id, qty, price,
-    discount)``."""
+    discount)``. With a ``refused`` dict, it gets the stock that each rejected insert saw."""
+    refused = {} if refused is None else refused
     record = versions.append if versions is not None else (lambda v: None)
     values = {l["line_id"]: (l["unit_price"], l["discount"]) for l in lines}
     count = {}
@@ -235,6 +236,7 @@ def model_run(requests, lines, headers, products, versions=None):
                 out[s] = (0, st, 1, stock[p])
             else:
                 out[s] = (-1, "rejected", 0, None)
+                refused[s] = stock.get(p)
         elif a == "update":
             ok = len(pair) == 1 and (q is None or q >= 1) and (pair and pair[0] not in amended)
             if ok:
@@ -290,6 +292,20 @@ def test_process_line_requests_matches_whole_run(spark, where):
     assert got == want
 
 
+def test_stock_shortfall_matches_whole_run(spark, where):
+    lines = list({l["line_id"]: l for l in load(spark, where, "order_lines")}.values())
+    requests, products = load(spark, where, "line_requests"), load(spark, where, "products")
+    refused, want = {}, {}
+    model_run(requests, lines, load(spark, where, "order_headers"), products, refused=refused)
+    known = {p["product_id"] for p in products}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        if r["seq"] in refused and r["product_id"] in known and (r["quantity"] or 0) >= 1:
+            n, total, first = want.get(r["product_id"], (0, 0, refused[r["seq"]]))
+            want[r["product_id"]] = (n + 1, total + r["quantity"], first)
+    got = {r[0]: tuple(r)[1:] for r in orders.stock_shortfall_by_product(spark, where).collect()}
+    assert got == want and want
+
+
 def test_order_line_versions_match_whole_run(spark, where):
     lines = list({l["line_id"]: l for l in load(spark, where, "order_lines")}.values())
     want = []

@@ -17,6 +17,7 @@ MODULES = [
     "ledgerline.plans.patterns",
     "ledgerline.plans.star",
     "ledgerline.plans.dimensions",
+    "ledgerline.plans.customers",
     "ledgerline.plans.orders",
     "ledgerline.plans.electives",
     "ledgerline.plans.analytics",

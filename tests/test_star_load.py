@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from table_folders import tables_dir
 
-from ledgerline.plans.star import load_star_schema
+from ledgerline.plans.star import load_repaired_star_schema, load_star_schema, violations_of
 
 TABLES = {"dim_product", "dim_customer", "dim_employee", "dim_geography", "fact_sales"}
 
@@ -34,3 +34,14 @@ def test_violations_leave_nothing_behind(spark, scratch_dir):
     rows = load_star_schema(spark, {"invoice_staging": twice}, out).collect()
     assert not any(r["written"] for r in rows) and sum(r["violations"] for r in rows) > 0
     assert not os.path.exists(out)
+
+
+def test_repaired_load_is_complete_and_clean(spark, scratch_dir):
+    out = os.path.join(scratch_dir, f"star-{uuid.uuid4().hex}")
+    loaded = load_repaired_star_schema(spark, tables_dir("odd"), out)
+    tables = {n: spark.read.parquet(os.path.join(out, n)) for n in (*sorted(TABLES), "quarantine", "conflicts")}
+    assert violations_of({n: tables[n] for n in TABLES}).count() == 0
+    staging = spark.read.parquet(os.path.join(tables_dir("odd"), "invoice_staging.parquet"))
+    assert loaded.count() == tables["fact_sales"].count() > 0
+    assert loaded.count() + tables["quarantine"].count() == staging.distinct().count()
+    assert tables["conflicts"].where("combinations < 2").count() == 0 < tables["conflicts"].count()
