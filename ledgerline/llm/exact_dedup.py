@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import table_of
+from ledgerline.llm.batches import table_of, written
 
 # At least 1,024 characters up to a full stop or line break; without one within 8,192
 # characters, or near the end of the text, as much as there is.
@@ -64,14 +64,41 @@ def exact_groups(docs: DataFrame, *more: Column) -> DataFrame:
     )
 
 
+def digest(text: Column) -> Column:
+    """SHA-256 of a text in UTF-8, as lowercase hex digits. Null counts as empty."""
+    return F.sha2(F.coalesce(text, F.lit("")), 256)
+
+
 def without_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    dropped = exact_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each distinct text, with all its columns: one with the largest
+    doc_id, or one without any where no equal text has one.
+
+    A doc_id usually says which row is meant. Rows that share theirs, repeated ones and
+    those without any included, are told apart by the digest of their text.
+    """
+    verdicts = written(exact_groups(docs, digest(F.col("text")).alias("digest")))
+    shared = written(
+        verdicts.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id")
+    )
+    elsewhere = written(verdicts.where("not kept").select("doc_id").union(shared))
+    sole = docs.where(F.col("doc_id").isNotNull()).join(elsewhere, "doc_id", "left_anti")
+
+    staying = verdicts.where("kept").select(F.col("doc_id").alias("keep_id"), "digest").distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    apart = (
+        rows.join(shared, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left_semi")
+        .select("row", F.col("row.doc_id").alias("doc_id"), digest(F.col("row.text")).alias("text_digest"))
+        .join(
+            staying,
+            F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("text_digest") == F.col("digest")),
+            "left_semi",
+        )
+        .dropDuplicates(["doc_id", "text_digest"])
+    )
+    return sole.select(docs.columns).union(apart.select("row.*"))
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy that stays, the size of its group and its text's digest."""
     docs = table_of(spark, tables_dir, "documents")
-    digest = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)
-    return exact_groups(docs, digest.alias("text_sha256"))
+    return exact_groups(docs, digest(F.col("text")).alias("text_sha256"))

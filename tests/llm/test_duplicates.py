@@ -23,6 +23,15 @@ def test_exact_groups_match_equal_texts(spark):
     assert kept.count() == len(set(plain.values()))
 
 
+def test_one_row_stays_of_each_text_whatever_the_ids(spark):
+    rows = [(1, "a"), (1, "b"), (2, "a"), (3, "c"), (3, "c"), (None, "a"), (None, "d"), (None, "d"), (4, None), (5, "")]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, digest int")
+    kept = without_exact_copies(docs)
+    assert kept.columns == docs.columns
+    found = sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect())
+    assert found == [(0, "d"), (1, "b"), (2, "a"), (3, "c"), (5, "")]
+
+
 def test_chunks_join_to_the_text_and_are_stored_once(spark):
     docs = documents(spark)
     for row in docs.select("text", chunks(docs["text"]).alias("chunks")).collect():
