@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -142,39 +142,56 @@ def rank_within_groups(
     )
 
 
-def running_sum_within_groups(
-    df: DataFrame, group: str, order: Sequence[str], value: str, name: str = "running"
+def dealt_in_order(df: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Range-partition rows on (group, order), so a large group spans several partitions,
+    and add each row's partition as ``__part``. The rows are checkpointed, so every later
+    use sees the same partitions even if an executor is lost."""
+    return cut_lineage(
+        df.repartitionByRange(group, *order).withColumn("__part", F.spark_partition_id())
+    )
+
+
+def running_sums(
+    dealt: DataFrame, group: str, order: Sequence[str], sums: Mapping[str, Column]
 ) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the rows of the row's ``group`` up to
-    and including the row, in ``order`` (ties are summed in an arbitrary order).
-
-    A window per group would put a group holding a third of all rows into one
-    task. Instead rows are range-partitioned on (group, order), so a large group
-    spans several partitions; each partition sums its own stretch of every group,
-    and a small (group, partition) table of stretch totals gives each stretch its
-    offset. The partitioned rows are checkpointed (when the session names a
-    checkpoint folder) so both uses see the same partitions.
+    """Add, for every ``name: value`` of ``sums``, the sum of ``value`` over the rows of
+    the row's ``group`` up to and including the row, in ``order``.
+
+    ``dealt`` comes from :func:`dealt_in_order`, or is any part of its rows. A window per
+    group would put a group holding a third of all rows into one task. Instead each
+    partition sums its own stretch of every group, and a small (group, partition) table
+    of stretch totals gives each stretch its offset.
     """
-    cols = [group, *order]
-    tagged = cut_lineage(
-        df.repartitionByRange(*cols).withColumn("__part", F.spark_partition_id())
-    )
     stretch = Window.partitionBy("__part", group).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    summed = tagged.withColumn("__local", F.sum(value).over(stretch))
-    totals = tagged.groupBy(group, "__part").agg(F.sum(value).alias("__t"))
-    before = Window.partitionBy(group).orderBy("__part").rowsBetween(
-        Window.unboundedPreceding, -1
+    summed = dealt.withColumns({f"__local_{n}": F.sum(v).over(stretch) for n, v in sums.items()})
+    totals = dealt.groupBy(F.col(group).alias("__g"), F.col("__part").alias("__p")).agg(
+        *[F.sum(v).alias(f"__total_{n}") for n, v in sums.items()]
     )
+    before = Window.partitionBy("__g").orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        F.col(group).alias("__g"),
-        F.col("__part").alias("__p"),
-        F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off"),
+        "__g",
+        "__p",
+        *[
+            F.coalesce(F.sum(f"__total_{n}").over(before), F.lit(0)).alias(f"__before_{n}")
+            for n in sums
+        ],
     )
     joined = summed.join(
-        offsets, summed[group].eqNullSafe(offsets["__g"]) & (summed["__part"] == offsets["__p"])
+        offsets, F.col(group).eqNullSafe(F.col("__g")) & (F.col("__part") == F.col("__p"))
     )
-    return joined.withColumn(name, F.col("__off") + F.col("__local")).drop(
-        "__part", "__local", "__g", "__p", "__off"
+    return joined.select(
+        *[F.col(c) for c in dealt.columns],
+        *[(F.col(f"__before_{n}") + F.col(f"__local_{n}")).alias(n) for n in sums],
     )
+
+
+def running_sum_within_groups(
+    df: DataFrame, group: str, order: Sequence[str], value: str, name: str = "running"
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the row's ``group`` up to
+    and including the row, in ``order`` (ties are summed in an arbitrary order), with no
+    group's rows in one task (see :func:`running_sums`)."""
+    dealt = dealt_in_order(df, group, order)
+    return running_sums(dealt, group, order, {name: F.col(value)}).drop("__part")

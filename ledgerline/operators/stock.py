@@ -4,212 +4,86 @@ A request takes stock only if enough is left after the earlier accepted requests
 the same product; a rejected request takes nothing. With 10 in stock, requests of
 8, 5 and 2 give accept, reject, accept, so this is a fold, not a running sum.
 
-:func:`admit_in_sequence` splits every product's sequence over many tasks (see its
-docstring), so a product holding a third of all requests is no bottleneck.
-:func:`amend_in_sequence` (stock can rise as well as fall, and a line may be
-amended only once) streams each product's sorted requests through one fold:
-requests are hash-partitioned by product and sorted by (product, seq), and
-``mapInPandas`` folds each partition as a stream of Arrow batches, so memory is
-bounded by a batch rather than by the busiest product. Only the integer columns a
-fold needs cross into Python; prices, names and outcome texts are attached
-afterwards with joins. Requests that fail a static check never enter a fold, since
-they cannot change stock.
+:func:`admit_in_sequence` needs only running sums and minima, so a product holding a
+third of all requests is no bottleneck. :func:`amend_in_sequence` (stock can rise as well
+as fall, and a line may be amended only once) and :func:`maintenance_fold` stream each
+product's sorted requests through one fold: requests are hash-partitioned by product and
+sorted by (product, seq), and ``mapInPandas`` folds each partition as a stream of Arrow
+batches. Only the integer columns a fold needs cross into Python; prices, names and
+outcome texts are attached afterwards with joins. Requests that fail a static check never
+enter a fold, since they cannot change stock.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.relational import dealt_in_order, running_sums
 from ledgerline.session import cut_lineage
 
-ADMIT_SCHEMA = "seq long, accepted boolean, stock_after long"
-RUN_SCHEMA = "product_id long, seq long, qty long, stock long, part int, run_qty long, run_n long"
-TABLE_SCHEMA = "product_id long, chunk long, table array<long>"
-ENTRY_SCHEMA = "product_id long, chunk long, incoming long"
-
-# requests per chunk when the part of a product's sequence after its first
-# rejection is split over several tasks
-TAIL_CHUNK = 50_000
-
-
 def _by_product(requests: DataFrame) -> DataFrame:
     return requests.repartition("product_id").sortWithinPartitions("product_id", "seq")
 
 
-def _runs_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Running demand and count of each product inside one sorted partition."""
-    product, total, count = None, 0, 0
-    for pdf in frames:
-        pids = pdf["product_id"].to_numpy()
-        qty = pdf["qty"].to_numpy(dtype=np.int64)
-        run_qty = np.empty(len(pdf), dtype=np.int64)
-        run_n = np.empty(len(pdf), dtype=np.int64)
-        for i in range(len(pdf)):
-            if pids[i] != product:
-                product, total, count = pids[i], 0, 0
-            total += int(qty[i])
-            count += 1
-            run_qty[i] = total
-            run_n[i] = count
-        yield pdf.assign(run_qty=run_qty, run_n=run_n)
-
-
-def _fold_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold rows sorted by (product_id, chunk, seq); ``stock`` is each group's
-    incoming stock."""
-    key, stock = None, 0
-    for pdf in frames:
-        pids = pdf["product_id"].to_numpy()
-        chunks = pdf["chunk"].to_numpy()
-        qty = pdf["qty"].to_numpy(dtype=np.int64)
-        opening = pdf["stock"].to_numpy(dtype=np.int64)
-        accepted = np.zeros(len(pdf), dtype=bool)
-        after = np.zeros(len(pdf), dtype=np.int64)
-        for i in range(len(pdf)):
-            if (pids[i], chunks[i]) != key:
-                key, stock = (pids[i], chunks[i]), int(opening[i])
-            if qty[i] <= stock:
-                stock -= int(qty[i])
-                accepted[i] = True
-            after[i] = stock
-        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "accepted": accepted, "stock_after": after})
-
-
-def _chunk_table(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Stock left after a chunk for every incoming stock 0..bound (vectorised)."""
-    pdf = pdf.sort_values("seq", kind="stable")
-    bound = int(pdf["bound"].iloc[0])
-    left = np.arange(bound + 1, dtype=np.int64)
-    for q in pdf["qty"].to_numpy(dtype=np.int64):
-        left[left >= q] -= q
-    return pd.DataFrame(
-        {"product_id": [pdf["product_id"].iloc[0]], "chunk": [pdf["chunk"].iloc[0]], "table": [left]}
-    )
-
-
-def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Incoming stock of every chunk of one product from the chunks' tables."""
-    pdf = pdf.sort_values("chunk")
-    stock = int(pdf["s0"].iloc[0])
-    incoming = []
-    for table in pdf["table"]:
-        incoming.append(stock)
-        stock = int(table[stock])
-    return pd.DataFrame(
-        {"product_id": pdf["product_id"].to_numpy(), "chunk": pdf["chunk"].to_numpy(), "incoming": incoming}
-    )
-
-
-def admit_in_sequence(requests: DataFrame, tail_chunk: int = TAIL_CHUNK) -> DataFrame:
+def admit_in_sequence(requests: DataFrame) -> DataFrame:
     """Fold ``product_id, seq, qty, stock`` (``stock`` = the product's opening stock,
     the same on all its rows; every ``qty`` >= 1) into ``seq, accepted,
     stock_after``; ``stock_after`` is the stock left after the request.
 
-    No product's requests need to sit in one task:
-
-    * up to a product's first rejection every request is accepted, so the stock
-      after a request is the opening stock minus the running demand. Running
-      demand comes from a range-partitioned sort: each partition sums its own
-      runs, and a tiny (partition, product) table supplies the offsets;
-    * from the first rejection on, the stock left is below that request's
-      quantity and only falls, so the rest of the fold has a small state space
-      ``0..s0``. That tail is cut into chunks of ``tail_chunk`` requests; each
-      chunk's transfer table over ``0..s0`` is built in parallel, the tables are
-      composed per product (one small row per chunk), and every chunk is then
-      folded from its known incoming stock.
-    """
-    from pyspark.sql import Window
+    The fold runs in phases. Each is one running sum and one minimum per product, so no
+    product's requests need to sit in one task:
 
-    base = requests.select(
-        F.col("product_id").cast("long").alias("product_id"),
-        F.col("seq").cast("long").alias("seq"),
-        F.col("qty").cast("long").alias("qty"),
-        F.col("stock").cast("long").alias("stock"),
-    )
-    ranged = (
-        base.repartitionByRange("product_id", "seq")
-        .sortWithinPartitions("product_id", "seq")
-        .withColumn("part", F.spark_partition_id())
-    )
-    runs = cut_lineage(ranged.mapInPandas(_runs_partition, RUN_SCHEMA))
+    * the first phase lasts up to a product's first rejection: until then every request
+      is accepted, and the stock left is the opening stock minus the running demand;
+    * a later phase starts with stock s and takes k, the largest power of two not above s.
+      While k or more are left, every request below k is accepted, and a request of k or
+      more that fits leaves less than k. So the stock left is s minus the running demand of
+      the requests below k, until the first request that leaves less than k ends the phase.
 
-    # offsets of each (partition, product) run: bounded by partitions + products
-    per_part = runs.groupBy("product_id", "part").agg(
-        F.max("run_qty").alias("__q"), F.max("run_n").alias("__n")
-    )
-    before = Window.partitionBy("product_id").orderBy("part").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = per_part.select(
+    Each phase at least halves the stock, so there are at most as many as the stock left at
+    the first rejection has bits, and each reads only the requests after the last one's end.
+    """
+    rows = dealt_in_order(
+        requests.select(
+            "product_id", "seq", F.col("qty").cast("long"), F.col("stock").cast("long")
+        ),
         "product_id",
-        "part",
-        F.coalesce(F.sum("__q").over(before), F.lit(0)).alias("__oq"),
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__on"),
-    )
-    demand = F.col("__oq") + F.col("run_qty")
-    first_reject = (
-        runs.join(offsets, ["product_id", "part"])
-        .where(demand > F.col("stock"))
-        .groupBy("product_id")
-        .agg(
-            F.min(F.col("__on") + F.col("run_n")).alias("r_idx"),
-            F.min_by(F.col("stock") - demand + F.col("qty"), F.col("__on") + F.col("run_n")).alias(
-                "s0"
-            ),
+        ["seq"],
+    )
+    power = F.expr("CASE WHEN stock > 0 THEN shiftleft(1L, length(bin(stock)) - 1) ELSE 0 END")
+    left = F.col("stock") - F.col("demand") + F.col("counted")
+    counted, ends = F.col("qty"), ~F.col("accepted")
+    settled = None
+    while True:
+        rows = rows.withColumn("power", power).withColumn("counted", counted)
+        run = (
+            running_sums(rows, "product_id", ["seq"], {"demand": F.col("counted")})
+            .withColumn("accepted", F.col("qty") <= left)
+            .withColumn("stock_after", left - F.when(F.col("accepted"), F.col("qty")).otherwise(0))
         )
-    )
-    # the product-level facts ride on the small offsets table, so the join with
-    # the requests is keyed by (product, partition) and never skewed by a product
-    marks = offsets.join(first_reject, "product_id", "left")
-    marked = runs.join(marks, ["product_id", "part"]).select(
-        "product_id",
-        "seq",
-        "qty",
-        "stock",
-        demand.alias("demand"),
-        (F.col("__on") + F.col("run_n")).alias("idx"),
-        "r_idx",
-        "s0",
-    )
-    head = marked.where(F.col("r_idx").isNull() | (F.col("idx") < F.col("r_idx"))).select(
-        "seq", F.lit(True).alias("accepted"), (F.col("stock") - F.col("demand")).alias("stock_after")
-    )
-    tail = marked.where(F.col("idx") >= F.col("r_idx")).select(
-        "product_id",
-        "seq",
-        "qty",
-        "s0",
-        F.floor((F.col("idx") - F.col("r_idx")) / tail_chunk).cast("long").alias("chunk"),
-    )
-    tail = cut_lineage(tail)
-    chunks = tail.groupBy("product_id").agg(F.max("chunk").alias("__last"))
-    split = tail.join(chunks.where(F.col("__last") > 0), "product_id", "left_semi")
-    tables = (
-        split.select("product_id", "chunk", "seq", "qty", F.col("s0").alias("bound"))
-        .groupBy("product_id", "chunk")
-        .applyInPandas(_chunk_table, TABLE_SCHEMA)
-    )
-    entries = (
-        tables.join(tail.select("product_id", "s0").distinct(), "product_id")
-        .groupBy("product_id")
-        .applyInPandas(_compose, ENTRY_SCHEMA)
-    )
-    folded_tail = (
-        tail.join(entries, ["product_id", "chunk"], "left")
-        .select(
-            "product_id", "chunk", "seq", "qty",
-            F.coalesce("incoming", "s0").alias("stock"),
+        last = run.where(ends).groupBy("product_id").agg(
+            F.min("seq").alias("last"), F.min_by("stock_after", "seq").alias("next_stock")
         )
-        .repartition("product_id", "chunk")
-        .sortWithinPartitions("product_id", "chunk", "seq")
-        .mapInPandas(_fold_partition, ADMIT_SCHEMA)
-    )
-    return head.unionByName(folded_tail)
+        # The ends are joined by (product, partition), which spreads a hot product's rows.
+        marks = rows.select("product_id", "__part").distinct().join(last, "product_id")
+        run = cut_lineage(
+            run.join(marks, ["product_id", "__part"], "left").select(
+                "product_id", "seq", "qty", "__part", "accepted", "stock_after", "last", "next_stock"
+            )
+        )
+        done = run.where("last IS NULL OR seq <= last").select("seq", "accepted", "stock_after")
+        settled = done if settled is None else settled.unionByName(done)
+        rows = run.where("seq > last").select(
+            "product_id", "seq", "qty", F.col("next_stock").alias("stock"), "__part"
+        )
+        if rows.isEmpty():
+            return settled
+        counted = F.when(F.col("qty") < F.col("power"), F.col("qty")).otherwise(0)
+        ends = F.col("stock_after") < F.col("power")
 
 
 AMEND_SCHEMA = "seq long, accepted boolean, stock_after long, new_qty long"

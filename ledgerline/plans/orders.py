@@ -9,31 +9,30 @@ never modify the inputs, so a failed run is simply rerun. Rejections are
 
 Work is shaped so that only genuinely ordered decisions are folds:
 
-* placing and amending lines fold per product (stock is per product);
+* placing and amending lines follow each product's stock;
 * removing lines, cancelling orders and reading orders are set operations: the
   first delete of an (order, product) pair that finds lines removes them all, so
   no fold is needed;
 * admitting whole batches depends on every earlier admitted batch through shared
-  products. A batch whose products stay within stock even if every earlier batch
-  were admitted is settled in parallel; only the contested rest takes one ordered
-  pass over per-(batch, product) demand rows, with state bounded by the number of
-  products.
+  products. Bounds on the stock left, from running sums, decide most batches at once
+  and the rest in a few more passes.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerline.functions import exact_line_amount
 from ledgerline.operators.relational import (
+    dealt_in_order,
     distinct_by_key,
     global_row_number,
     running_sum_within_groups,
+    running_sums,
 )
 from ledgerline.operators.stock import (
     CANCEL,
@@ -464,68 +463,49 @@ def cascade_delete_orders_tables(spark: SparkSession, tables) -> dict[str, DataF
 
 # ====================================================================== whole batches
 
-BATCH_SCHEMA = "batch_id long, admitted boolean"
+def _admitted_batches(demand: DataFrame) -> DataFrame:
+    """The admitted ones of the batches in ``demand`` (``first_seq, batch_id, product_id, qty,
+    opening``: one row per batch and product, batches in order of ``first_seq``).
 
-
-def _admit_batches(frames):
-    """Ordered pass over the contested (batch, product) demand rows, sorted by
-    batch order.
-
-    Keeps the stock left per product seen so far (bounded by the catalogue) and
-    the rows of the batch being decided, which may span Arrow chunks. Rows of
-    batches already known to be admitted only lower the stock; every other batch
-    gets a verdict.
+    Two running sums per product bound the demand before a batch: the least, of the batches
+    known to be admitted, and the most, as if all undecided ones were too. A batch that fits
+    after the most is admitted, one with a product that does not fit after the least is
+    rejected, and the others wait for the next pass. For the first undecided batch the two are
+    equal, so every pass decides some; usually a few passes decide all. Rejected batches, and
+    products without undecided batches, drop out of the later passes.
     """
-    stock: dict[int, int] = {}
-    current, rows = None, []
-
-    def decide(demand_rows):
-        certain = demand_rows[0][3]
-        ok = certain or all(
-            qty <= stock.get(pid, opening) for _, pid, qty, _, opening in demand_rows
+    order = ["first_seq", "batch_id"]
+    rows = dealt_in_order(demand.withColumn("known", F.lit(False)), "product_id", order)
+    admitted = rows.where("known").select("batch_id")
+    while not rows.isEmpty():
+        bounds = running_sums(
+            rows,
+            "product_id",
+            order,
+            {"most": F.col("qty"), "least": F.when(F.col("known"), F.col("qty")).otherwise(0)},
         )
-        if ok:
-            for _, pid, qty, _, opening in demand_rows:
-                stock[pid] = stock.get(pid, opening) - qty
-        return None if certain else ok
-
-    out_b, out_ok = [], []
-    for pdf in frames:
-        for row in zip(
-            pdf["batch_id"], pdf["product_id"], pdf["qty"], pdf["certain"], pdf["opening"]
-        ):
-            if current is not None and row[0] != current:
-                ok = decide(rows)
-                if ok is not None:
-                    out_b.append(current)
-                    out_ok.append(ok)
-                rows = []
-            current = row[0]
-            rows.append(row)
-        if len(out_b) >= 10000:
-            yield pd.DataFrame({"batch_id": pd.array(out_b, dtype="Int64"), "admitted": out_ok})
-            out_b, out_ok = [], []
-    if current is not None:
-        ok = decide(rows)
-        if ok is not None:
-            out_b.append(current)
-            out_ok.append(ok)
-    yield pd.DataFrame({"batch_id": pd.array(out_b, dtype="Int64"), "admitted": out_ok})
+        verdicts = bounds.where("NOT known").groupBy("batch_id").agg(
+            F.bool_and(F.col("most") <= F.col("opening")).alias("fits"),
+            F.bool_or(F.col("least") + F.col("qty") > F.col("opening")).alias("fails"),
+        )
+        verdicts = cut_lineage(verdicts)
+        admitted = admitted.unionByName(verdicts.where("fits").select("batch_id"))
+        rest = (
+            rows.join(verdicts, "batch_id", "left")
+            .where("known OR NOT fails")
+            .withColumn("known", F.col("known") | F.col("fits"))
+            .select(rows.columns)
+        )
+        undecided = rest.where("NOT known").select("product_id").distinct()
+        rows = cut_lineage(rest.join(undecided, "product_id", "left_semi"))
+    return admitted
 
 
 def _batch_verdicts(t: Tables) -> DataFrame:
     """``batch_id, admitted`` for every batch of insert requests.
 
     Batches are taken in order of their first ``seq``. A batch with a bad row is
-    rejected and never touches stock. For the others, each product's demand is
-    first accumulated as if every batch were admitted (a skew-free running sum per
-    product): a batch whose every product stays within its opening stock under
-    that assumption is admitted whatever happens around it, since rejections only
-    leave more stock. Only the contested rest needs the ordered pass: for each
-    product, its rows from its first batch that is not settled this way on, with
-    the opening stock lowered by the settled demand before it. When stock is
-    ample that rest is empty; when it is short, the pass is the one step that sees
-    batches in order, over one small row per (batch, product).
+    rejected and never touches stock; the others are admitted while stock lasts.
     """
     req = _requests(t, "insert").select("seq", "batch_id", "product_id", "quantity")
     stock = t.products.select("product_id", F.lit(True).alias("__known"), "stock_qty")
@@ -553,40 +533,7 @@ def _batch_verdicts(t: Tables) -> DataFrame:
         F.col("qty").cast("long").alias("qty"),
         F.col("opening").cast("long").alias("opening"),
     )
-    spec = running_sum_within_groups(valid, "product_id", ["first_seq"], "qty", "__spec")
-    settled = spec.groupBy("batch_id").agg(
-        F.bool_and(F.col("__spec") <= F.col("opening")).alias("certain")
-    )
-    rows = cut_lineage(spec.join(settled, "batch_id"))
-    contested_from = (
-        rows.where(~F.col("certain"))
-        .groupBy("product_id")
-        .agg(F.min("first_seq").alias("__from"))
-    )
-    # demand settled before a product's first contested batch: all admitted
-    settled_before = (
-        rows.join(contested_from, "product_id")
-        .where(F.col("first_seq") < F.col("__from"))
-        .groupBy("product_id")
-        .agg(F.sum("qty").alias("__settled"))
-    )
-    contested = (
-        rows.join(contested_from, "product_id")
-        .where(F.col("first_seq") >= F.col("__from"))
-        .join(settled_before, "product_id", "left")
-        .select(
-            "first_seq",
-            "batch_id",
-            "product_id",
-            "qty",
-            "certain",
-            (F.col("opening") - F.coalesce("__settled", F.lit(0))).alias("opening"),
-        )
-        .repartition(1)
-        .sortWithinPartitions("first_seq", "batch_id", "product_id")
-    )
-    passed = contested.mapInPandas(_admit_batches, BATCH_SCHEMA)
-    decided = settled.where("certain").select("batch_id", F.lit(True).alias("admitted")).unionByName(passed)
+    decided = _admitted_batches(valid).withColumn("admitted", F.lit(True))
     return batches.join(decided, "batch_id", "left").select(
         "batch_id", F.coalesce(F.col("admitted"), F.lit(False)).alias("admitted")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import scd
 from ledgerline.operators.history import change_history
 from ledgerline.plans import dimensions, ingest, orders
-from ledgerline.sources import Tables
+from ledgerline.sources import TABLE_DDL, Tables
 from ledgerline.streaming.replay import (
     KeyedReplay,
     OrderedReplay,
@@ -118,6 +118,7 @@ def _place_replay(spark, tables_dir, source, state_dir, max_files_per_trigger) -
         resume,
         prior_filter=F.col("stock_after").isNotNull(),
         prior_columns=["stock_after"],
+        rows_schema=TABLE_DDL["line_requests"],
         # most micro-batches touch most products, so finer buckets would prune
         # little and only multiply the files each micro-batch writes
         buckets=16,

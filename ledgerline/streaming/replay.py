@@ -166,7 +166,8 @@ class OrderedReplay(KeyedReplay):
     per touched key, the ``prior_columns`` of its current result row just before
     ``start`` among those where ``prior_filter`` holds, at most one row per key; and
     ``rows``: the logged rows of the touched keys from ``start`` on. It returns
-    their result rows, which carry the key columns and the order column.
+    their result rows, which carry the key columns and the order column. ``rows_schema``
+    declares the stream's columns.
 
     The current result of a (key, order value) is the one written by the latest
     micro-batch whose ``start`` for that key was not after it.
@@ -180,6 +181,7 @@ class OrderedReplay(KeyedReplay):
         resume: Callable[[DataFrame | None, DataFrame], DataFrame],
         prior_filter: F.Column,
         prior_columns: Sequence[str],
+        rows_schema: str,
         buckets: int = 64,
     ):
         super().__init__(state_dir, keys, recompute=None, buckets=buckets)
@@ -187,6 +189,7 @@ class OrderedReplay(KeyedReplay):
         self.resume = resume
         self.prior_filter = prior_filter
         self.prior_columns = list(prior_columns)
+        self.rows_schema = rows_schema
 
     def _current(self, touched: DataFrame, results: DataFrame) -> DataFrame:
         # per (key, micro-batch): the earliest start of any later micro-batch of
@@ -269,8 +272,10 @@ class OrderedReplay(KeyedReplay):
         touched.unpersist()
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The current result rows of every key."""
-        touched = spark.read.parquet(self.path("touched"))
+        """The current result rows of every key; none while the stream has brought no rows."""
+        touched = _read_parquet_or_none(spark, self.path("touched"))
+        if touched is None:
+            return self.resume(None, spark.createDataFrame([], self.rows_schema))
         results = spark.read.parquet(self.path("results"))
         return self._current(touched, results).drop(BATCH, BUCKET)
 

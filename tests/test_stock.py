@@ -1,5 +1,4 @@
-"""Ordered stock admission against a one-request-at-a-time model, including the
-path that splits a product's sequence after its first rejection into chunks."""
+"""Ordered stock admission against a one-request-at-a-time model."""
 
 import random
 
@@ -21,8 +20,8 @@ def model(rows):
     return out
 
 
-@pytest.mark.parametrize("seed,chunk", [(0, 3), (1, 2), (2, 50_000), (3, 1)])
-def test_admission_matches_model(spark, seed, chunk):
+@pytest.mark.parametrize("seed", range(4))
+def test_admission_matches_model(spark, seed):
     rng = random.Random(seed)
     rows, seq = [], 0
     for pid in range(6):
@@ -33,7 +32,7 @@ def test_admission_matches_model(spark, seed, chunk):
             rows.append((pid, seq, rng.randint(1, 9), opening))
     rng.shuffle(rows)
     df = spark.createDataFrame(rows, "product_id long, seq long, qty int, stock int")
-    got = {r.seq: (r.accepted, r.stock_after) for r in admit_in_sequence(df, chunk).collect()}
+    got = {r.seq: (r.accepted, r.stock_after) for r in admit_in_sequence(df).collect()}
     assert got == model(rows)
 
 
@@ -41,5 +40,20 @@ def test_example_accept_reject_accept(spark):
     df = spark.createDataFrame(
         [(1, 1, 8, 10), (1, 2, 5, 10), (1, 3, 2, 10)], "product_id long, seq long, qty int, stock int"
     )
-    got = sorted((r.seq, r.accepted, r.stock_after) for r in admit_in_sequence(df, 1).collect())
+    got = sorted((r.seq, r.accepted, r.stock_after) for r in admit_in_sequence(df).collect())
     assert got == [(1, True, 2), (2, False, 2), (3, True, 0)]
+
+
+def test_product_with_large_stock_and_most_requests(spark):
+    rng = random.Random(7)
+    rows = [(1, seq, int(2 ** rng.uniform(0, 21)), 3_000_000) for seq in range(4000)]
+    rows += [(2, seq, rng.randint(1, 9), 40) for seq in range(4000, 4100)]
+    rows += [(3, 5000, 1, 0), (4, 5001, 1, -2)]
+    df = spark.createDataFrame(rows, "product_id long, seq long, qty int, stock int")
+    got = {r.seq: (r.accepted, r.stock_after) for r in admit_in_sequence(df).collect()}
+    assert got == model(rows)
+
+
+def test_no_requests(spark):
+    df = spark.createDataFrame([], "product_id long, seq long, qty int, stock int")
+    assert admit_in_sequence(df).collect() == []

@@ -9,6 +9,7 @@ import random
 import tempfile
 import time
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -109,3 +110,16 @@ def test_place_in_seq_order_folds_each_request_once(spark):
     # in-order arrival: every micro-batch folded only the requests it brought
     written = spark.read.parquet(os.path.join(state, "results")).groupBy("micro_batch").count()
     assert sorted(r["count"] for r in written.collect()) == sorted(n for n in inserts if n)
+
+
+def test_stream_without_insert_requests(spark):
+    where = tables_dir("odd")
+    data = pq.read_table(os.path.join(where, "line_requests.parquet"))
+    folder = tempfile.mkdtemp(prefix="stream-no-inserts-")
+    pq.write_table(
+        data.filter(pc.not_equal(data["action"], "insert")), os.path.join(folder, "part.parquet")
+    )
+    state = tempfile.mkdtemp(prefix="state-")
+    got = jobs.stream_place_order_lines(spark, where, source=folder, state_dir=state)
+    assert got.collect() == []
+    assert got.columns == orders.place_order_lines(spark, where).columns
