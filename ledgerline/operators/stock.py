@@ -39,10 +39,10 @@ def admit_in_sequence(requests: DataFrame) -> DataFrame:
 
     * the first phase lasts up to a product's first rejection: until then every request
       is accepted, and the stock left is the opening stock minus the running demand;
-    * a later phase starts with stock s and takes k, the largest power of two not above s.
-      While k or more are left, every request below k is accepted, and a request of k or
-      more that fits leaves less than k. So the stock left is s minus the running demand of
-      the requests below k, until the first request that leaves less than k ends the phase.
+    * a later phase starts with stock s and takes k, the least integer above s / 2. While k
+      or more are left, every request below k is accepted, and a request of k or more that
+      fits leaves less than k. So the stock left is s minus the running demand of the
+      requests below k, until the first request that leaves less than k ends the phase.
 
     Each phase at least halves the stock, so there are at most as many as the stock left at
     the first rejection has bits, and each reads only the requests after the last one's end.
@@ -54,12 +54,12 @@ def admit_in_sequence(requests: DataFrame) -> DataFrame:
         "product_id",
         ["seq"],
     )
-    power = F.expr("CASE WHEN stock > 0 THEN shiftleft(1L, length(bin(stock)) - 1) ELSE 0 END")
+    above_half = F.expr("CASE WHEN stock > 0 THEN stock DIV 2 + 1 ELSE 0 END")
     left = F.col("stock") - F.col("demand") + F.col("counted")
     counted, ends = F.col("qty"), ~F.col("accepted")
     settled = None
     while True:
-        rows = rows.withColumn("power", power).withColumn("counted", counted)
+        rows = rows.withColumn("above_half", above_half).withColumn("counted", counted)
         run = (
             running_sums(rows, "product_id", ["seq"], {"demand": F.col("counted")})
             .withColumn("accepted", F.col("qty") <= left)
@@ -82,8 +82,8 @@ def admit_in_sequence(requests: DataFrame) -> DataFrame:
         )
         if rows.isEmpty():
             return settled
-        counted = F.when(F.col("qty") < F.col("power"), F.col("qty")).otherwise(0)
-        ends = F.col("stock_after") < F.col("power")
+        counted = F.when(F.col("qty") < F.col("above_half"), F.col("qty")).otherwise(0)
+        ends = F.col("stock_after") < F.col("above_half")
 
 
 AMEND_SCHEMA = "seq long, accepted boolean, stock_after long, new_qty long"

@@ -18,6 +18,7 @@ from ledgerline.operators.allocation import Allocation, allocate_by_priority
 from ledgerline.operators.history import change_history
 from ledgerline.operators.relational import global_row_number
 from ledgerline.sources import Tables
+from ledgerline.sources.snapshots import publish
 
 MAX_RANK = 5
 
@@ -211,6 +212,12 @@ def allocate_then_apply_changes(spark: SparkSession, tables) -> DataFrame:
     )
 
 
+def write_assignment_history(history: DataFrame, out_dir: str) -> None:
+    """Store an assignment history as ``assignment_history`` in the new folder ``out_dir``,
+    which appears only once the table is complete."""
+    publish({"assignment_history": history}, out_dir)
+
+
 def student_prefs_validation(spark: SparkSession, tables, max_rank: int = MAX_RANK) -> DataFrame:
     """Distinct preference rows with each rule they break: repeated, unknown
     student, unknown subject, rank out of 1..max_rank, or a rank given to two

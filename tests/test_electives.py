@@ -1,5 +1,6 @@
 """Seat allocation and change requests against small sequential models."""
 
+import os
 import random
 
 import pytest
@@ -243,3 +244,13 @@ def test_long_chain_of_displacements_settles(spark):
         spark.createDataFrame([(f"S{i}", 1) for i in range(1, n + 1)], "subject string, capacity int"),
     )
     assert {r["student"]: r["subject"] for r in result.choices.collect()} == {i: f"S{i}" for i in range(1, n + 1)}
+
+
+def test_assignment_history_is_stored_whole(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "history")
+    history = electives.apply_change_requests(spark, tables_dir("odd"))
+    electives.write_assignment_history(history, out)
+    stored = spark.read.parquet(os.path.join(out, "assignment_history"))
+    assert sorted(stored.collect()) == sorted(history.collect())
+    with pytest.raises(FileExistsError):
+        electives.write_assignment_history(history, out)
