@@ -14,8 +14,12 @@ is the global order in which all sets are stored. Two steps find the linked text
 
 Large sets have many more ranges than needed to meet once. Only the first ``RANGES`` of them
 are compared, and only those with ``LEAST`` n-grams or more, since fewer may all come from a
-passage that unrelated texts share. As the order is random, a pair at the very threshold is
-missed with a probability of about 1e-8 and closer pairs with far less.
+passage that unrelated texts share. As the order is random, a pair at a threshold of 80% or
+more is missed with a probability below 1e-8, and closer pairs with far less.
+
+The few ranges of small sets would often all be too small. A set of which a linked one can
+lack at most ``LEFT_OUT`` n-grams is therefore also compared with that many or fewer left
+out: what two linked sets have in common is such a rest of both, so no pair of them is missed.
 """
 
 from __future__ import annotations
@@ -31,8 +35,9 @@ from pyspark.sql import functions as F
 from ledgerline.llm.batches import mix, powers, small_slices, table_of, utf8_bytes, written
 from ledgerline.llm.components import components
 
-RANGES = 48
+RANGES = 60
 LEAST = 3
+LEFT_OUT = 2
 BLOCK_SETS, BLOCK_GRAMS = 256, 1 << 17
 FEATURES = "doc_id long, n_shingles long, key_a long, key_b long, ranges array<long>"
 
@@ -88,22 +93,46 @@ def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
     return top, 2 * top * (100 - percent) // (100 + percent) + 1
 
 
+def lacking(size: np.ndarray, percent: int) -> np.ndarray:
+    """How many n-grams of a set of this size a linked one can lack."""
+    return size * (100 - percent) // 100
+
+
+def rest_codes(grams: np.ndarray, size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of what small sets are without the n-grams that a linked one can lack, in every
+    way to choose them, and the row of each."""
+    codes, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    values, starts = mix(grams, 7), np.cumsum(size) - size
+    for n in np.unique(size[(size > 0) & (lacking(size, percent) <= LEFT_OUT)]):
+        at = np.flatnonzero(size == n)
+        each = values[starts[at][:, None] + np.arange(n)]
+        total = each.sum(axis=1, dtype=np.uint64)[:, None]
+        one, two = np.triu_indices(n, 1)
+        rests = [total, total - each, total - each[:, one] - each[:, two]]
+        code = np.concatenate(rests[: lacking(n, percent) + 1], axis=1)
+        codes.append(mix(code.ravel(), 10))
+        rows.append(np.repeat(at, code.shape[1]))
+    return np.concatenate(codes), np.concatenate(rows)
+
+
 def range_codes(
     grams: np.ndarray, row: np.ndarray, size: np.ndarray, percent: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each set's n-grams by range, and the row of each.
+    """Hashes of each set's n-grams by range, and the row of each; small sets also have
+    those of ``rest_codes``, or only them if no linked set is too large for it.
 
     A set takes part in its own size class and the next, where larger partners are. With
     few ranges the only one a pair agrees on may hold too few n-grams, so small sets are cut
     anew in several independent orders.
     """
     top, ranges = size_classes(percent)
-    codes, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    codes, rows = ([part] for part in rest_codes(grams, size, percent))
+    large = lacking(size * 100 // percent, percent) > LEFT_OUT
     for up in (0, 1):
         kind = np.searchsorted(top, size) + up
-        turns = np.select([top[kind] <= 32, top[kind] <= 100, top[kind] <= 200], [8, 4, 2], 1)
-        for turn in range(8):
-            take = ((turns > turn) & (ranges[kind] > 1))[row]
+        turns = np.select([top[kind] <= most for most in (32, 50, 100, 200)], [16, 8, 4, 2], 1)
+        for turn in range(16):
+            take = ((turns > turn) & large)[row]
             values, at = grams[take], row[take]
             spread = values if turn == 0 else mix(values, turn)
             part = ((spread >> np.uint64(32)) * ranges[kind][at].astype(np.uint64)) >> np.uint64(32)
@@ -114,7 +143,7 @@ def range_codes(
             sums = np.zeros(len(size) * RANGES, np.uint64)
             np.add.at(sums, cell, mix(values[near], 7))
             filled = np.flatnonzero(np.bincount(cell) >= LEAST)
-            code = mix(sums[filled] + mix(kind[filled // RANGES] * 8 + turn, 8)) + mix(filled % RANGES, 9)
+            code = mix(sums[filled] + mix(kind[filled // RANGES] * 16 + turn, 8)) + mix(filled % RANGES, 9)
             codes.append(mix(code))
             rows.append(filled // RANGES)
     code, row = np.concatenate(codes), np.concatenate(rows)

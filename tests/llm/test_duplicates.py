@@ -97,6 +97,18 @@ def test_linked_groups_match_all_pairs(spark):
     assert 20 in {r["doc_id"] for r in kept.collect()}
 
 
+def test_short_texts_and_the_same_less_some_words(spark):
+    """Pairs at the threshold, whose sets have so few n-grams that each one counts."""
+    for width, percent, sizes in ((5, 80, ((5, 4), (6, 5), (10, 8), (14, 12))), (4, 85, ((7, 6), (14, 12)))):
+        rows = []
+        for i in range(1200):
+            long, short = (n + width - 1 for n in sizes[i % len(sizes)])
+            words = [f"w{i}x{k}" for k in range(long)]
+            rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:short]))]
+        found = linked_groups(spark.createDataFrame(rows, "doc_id long, text string"), width, percent).collect()
+        assert [r["doc_id"] for r in found if r["component_id"] != r["doc_id"] // 2 * 2] == []
+
+
 def test_many_variants_of_one_text(spark):
     """A family of several blocks, whose members are linked only in part."""
     base = prose(9, 120).split(" ")
