@@ -8,7 +8,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.session import require_checkpoint_dir
 
@@ -83,3 +84,26 @@ def written(df: DataFrame) -> DataFrame:
 def table_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table of the folder as it is stored, on any file system Spark can read."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+ROW_KEY = ["row_a", "row_b"]
+
+
+def row_key(*columns: str) -> list[Column]:
+    """A 128-bit hash of these columns as two numbers, ``ROW_KEY``. Rows that share it are
+    equal in all of them; unlike an identifier it also tells rows apart that share theirs or have none."""
+    missing = F.array(*[F.isnull(F.col(c)) for c in columns])
+    return [F.xxhash64(F.lit(salt), missing, *columns).alias(name) for salt, name in enumerate(ROW_KEY)]
+
+
+def keyed_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """Each row of ``docs`` as one column ``row``, with the ``row_key`` of these columns."""
+    return docs.select(F.struct(*docs.columns).alias("row"), *row_key(*columns))
+
+
+def once(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``rows``, with only one for each key of ``repeated``. Both have the columns ``ROW_KEY``."""
+    if repeated.isEmpty():
+        return rows
+    single = rows.join(repeated, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY)
+    return rows.join(repeated, ROW_KEY, "left_anti").unionByName(single)

@@ -32,14 +32,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import mix, powers, small_slices, table_of, utf8_bytes, written
+from ledgerline.llm.batches import (
+    ROW_KEY,
+    keyed_rows,
+    mix,
+    once,
+    powers,
+    row_key,
+    small_slices,
+    table_of,
+    utf8_bytes,
+    written,
+)
 from ledgerline.llm.components import components
 
 RANGES = 60
 LEAST = 3
 LEFT_OUT = 2
 BLOCK_SETS, BLOCK_GRAMS = 256, 1 << 17
-FEATURES = "doc_id long, n_shingles long, key_a long, key_b long, ranges array<long>"
+FEATURES = "doc_id long, row_a long, row_b long, n_shingles long, key_a long, key_b long, ranges array<long>"
 
 BYTES = np.arange(256, dtype=np.uint8)
 LOWER = np.where((BYTES >= 65) & (BYTES <= 90), BYTES + 32, BYTES).astype(np.uint8)
@@ -152,7 +163,7 @@ def range_codes(
 
 
 def features(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """For each row of ``docs`` (doc_id, text): set size, a 128-bit key of the set, range hashes."""
+    """For each row of ``docs`` (doc_id, text): its key, set size, a 128-bit key of the set, range hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_slices(batches):
@@ -166,15 +177,16 @@ def features(docs: DataFrame, width: int, percent: int) -> DataFrame:
             ends = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=n))])
             yield pa.RecordBatch.from_arrays(
                 [
-                    part.column("doc_id"),
+                    *[part.column(c) for c in ("doc_id", *ROW_KEY)],
                     pa.array(size, pa.int64()),
                     *[pa.array(k.view(np.int64)) for k in keys],
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(code.view(np.int64))),
                 ],
-                names=["doc_id", "n_shingles", "key_a", "key_b", "ranges"],
+                names=["doc_id", *ROW_KEY, "n_shingles", "key_a", "key_b", "ranges"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, FEATURES)
+    keyed = docs.select(F.col("doc_id").cast("long"), "text", *row_key("doc_id", "text"))
+    return keyed.mapInArrow(run, FEATURES)
 
 
 def tree_join(stored: list[np.ndarray], asking: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -240,38 +252,44 @@ def forest(pairs: Iterator[tuple[int, int]], n: int) -> list[tuple[int, int]]:
     return kept
 
 
-def linked_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """For each row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
+def linked_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """For each row of ``docs`` (doc_id, text): doc_id, row key, n_shingles, component_id, first.
 
-    Two texts are linked when the Jaccard similarity of their sets of ``width``-word n-grams
-    is at least ``percent`` / 100. ``component_id`` is the smallest doc_id reachable by links.
-    Null and empty texts have no n-grams and are linked with nothing; a row without doc_id
-    has no component. Rows that repeat a doc_id are taken as copies of one text.
+    ``component_id`` is the smallest doc_id of the rows that links connect, and ``first`` is
+    true for one row that has it, or for any one of them if none has a doc_id.
     """
-    sets = written(features(docs, width, percent))
+    # Rows are told apart by numbers of their own, since a doc_id can be shared or missing.
+    sets = written(features(docs, width, percent).withColumn("number", F.monotonically_increasing_id()))
     key = ["n_shingles", "key_a", "key_b"]
-    # Equal sets are one: only the smallest doc_id of each goes on.
+    # Equal sets are one: only the row with the smallest number of each goes on.
     distinct = written(
-        sets.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first_id"))
+        sets.where("n_shingles > 0")
+        .groupBy(*key)
+        .agg(
+            F.min("number").alias("node"),
+            *[F.min_by(c, "number").alias(c) for c in ROW_KEY],
+            F.min("doc_id").alias("first_id"),
+            F.coalesce(F.min_by("number", "doc_id"), F.min("number")).alias("first_number"),
+        )
     )
-    single = distinct.where(F.col("first_id").isNotNull()).select("first_id", "n_shingles")
+    single = distinct.select("node", "n_shingles", *ROW_KEY)
 
-    each = sets.where(F.col("doc_id").isNotNull()).select("doc_id", F.explode("ranges").alias("code"))
+    each = sets.select("number", F.explode("ranges").alias("code"))
     hubs = (
         each.groupBy("code")
-        .agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
+        .agg(F.min("number").alias("hub"), F.max("number").alias("last"))
         .where("hub < last")
         .drop("last")
     )
     # Of the texts that a text shares ranges with, the first stands for all others: links
     # between these few replace one from each of them to the text.
-    met = each.join(hubs, "code").groupBy("doc_id").agg(F.min("hub").alias("a"), F.collect_set("hub").alias("hubs"))
-    others = F.array_append("hubs", F.col("doc_id"))
+    met = each.join(hubs, "code").groupBy("number").agg(F.min("hub").alias("a"), F.collect_set("hub").alias("hubs"))
+    others = F.array_append("hubs", F.col("number"))
     candidates = met.select("a", F.explode(others).alias("b")).where("a < b").distinct()
     families = (
         components(candidates)
-        .join(single, F.col("node") == F.col("first_id"))
-        .select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "n_shingles")
+        .join(single, "node")
+        .select("node", F.col("component").alias("family"), "n_shingles", *ROW_KEY)
     )
     blocks = (
         families.groupBy("family")
@@ -284,18 +302,23 @@ def linked_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
             .alias("blocks"),
         )
     )
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     members = (
         families.join(blocks, "family")
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
-            "doc_id", "family", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+            "node",
+            *ROW_KEY,
+            "family",
+            "block",
+            F.least("block", "other").alias("low"),
+            F.greatest("block", "other").alias("high"),
         )
     )
 
     def join(group: pa.Table) -> pa.Table:
-        ids, own = group.column("doc_id").to_numpy(), group.column("block").to_numpy()
+        ids, own = group.column("node").to_numpy(), group.column("block").to_numpy()
         grams, row = shingle_sets(group.column("text").combine_chunks(), width)
         found = np.split(grams, np.cumsum(np.bincount(row, minlength=len(ids)))[:-1])
         low = np.flatnonzero(own == own.min())
@@ -305,21 +328,51 @@ def linked_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         a, b = (np.array([ids[p[k]] for p in links], np.int64) for k in (0, 1))
         return pa.table({"a": a, "b": b})
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
+    texts = docs.select("text", *row_key("doc_id", "text")).join(members, ROW_KEY).drop(*ROW_KEY)
     links = texts.groupBy("family", "low", "high").applyInArrow(join, "a long, b long")
-    linked = components(links)
+    linked = written(components(links).join(distinct.select("node", "first_id", "first_number"), "node"))
+    named = linked.groupBy("component").agg(
+        F.min("first_id").alias("component_id"),
+        F.coalesce(F.min_by("first_number", "first_id"), F.min("first_number")).alias("component_first"),
+    )
+    groups = linked.join(named, "component").select("node", "component_id", "component_first")
     return (
         sets.drop("ranges")
-        .join(distinct, key, "left")
-        .join(linked, F.col("first_id") == F.col("node"), "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))
+        .join(distinct.drop(*ROW_KEY), key, "left")
+        .join(groups, "node", "left")
+        .select(
+            "doc_id",
+            *ROW_KEY,
+            "n_shingles",
+            F.coalesce("component_id", "first_id", "doc_id").alias("component_id"),
+            (F.col("number") == F.coalesce("component_first", "first_number", "number")).alias("first"),
+        )
     )
 
 
+def linked_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """For each row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
+
+    Two texts are linked when the Jaccard similarity of their sets of ``width``-word n-grams
+    is at least ``percent`` / 100. ``component_id`` is the smallest doc_id reachable by links,
+    or null if no row there has one. Null and empty texts have no n-grams and are linked with
+    nothing. Rows that share a doc_id are each judged by their own text.
+    """
+    return linked_rows(docs, width, percent).select("doc_id", "n_shingles", "component_id")
+
+
 def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` but for those linked, directly or not, to one with a smaller doc_id."""
-    dropped = linked_groups(docs, width, percent).where("doc_id > component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each group of rows that links connect, directly or not: one with
+    the smallest doc_id. Rows linked with nothing stay, those without n-grams included."""
+    verdicts = linked_rows(docs, width, percent).where("n_shingles > 0")
+    less = written(
+        verdicts.groupBy(*ROW_KEY)
+        .agg(F.count(F.lit(1)).alias("there"), F.count_if("first").alias("staying"))
+        .where("staying < there")
+    )
+    gone = less.where("staying = 0").select(*ROW_KEY)
+    rows = keyed_rows(docs, "doc_id", "text").join(gone, ROW_KEY, "left_anti")
+    return once(rows, less.where("staying > 0").select(*ROW_KEY)).select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,6 +97,21 @@ def test_linked_groups_match_all_pairs(spark):
     assert 20 in {r["doc_id"] for r in kept.collect()}
 
 
+def test_only_linked_texts_go_where_ids_are_shared_or_missing(spark):
+    base, other = prose(11, 200), prose(12, 200)
+    near, third = base + " more", prose(13, 200)
+    rows = [(1, base), (5, near), (5, other), (None, base + " again"), (None, third), (None, third + " more")]
+    rows += [(7, prose(14, 9)), (7, prose(14, 9)), (None, None), (None, "")]
+    docs = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, row string")
+    kept = one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    found = [(r["doc_id"], r["text"]) for r in kept.collect()]
+    assert len([t for i, t in found if i is None and t and t.startswith(third)]) == 1
+    assert sorted((i or 0, t or "") for i, t in found if not (t or "").startswith(third)) == sorted(
+        [(1, base), (5, other), (7, prose(14, 9)), (0, ""), (0, "")]
+    )
+
+
 def test_short_texts_and_the_same_less_some_words(spark):
     """Pairs at the threshold, whose sets have so few n-grams that each one counts."""
     for width, percent, sizes in ((5, 80, ((5, 4), (6, 5), (10, 8), (14, 12))), (4, 85, ((7, 6), (14, 12)))):
