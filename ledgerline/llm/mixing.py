@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import table_of, written
+from ledgerline.llm.batches import ROW_KEY, keyed_rows, once, row_key, table_of, written
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Relative weights, dealt to the sources in order of their names, again and again.
@@ -90,23 +90,26 @@ def position(reached: Column, target: Column, drift: Column) -> Column:
     )
 
 
-def curriculum(docs: DataFrame, **targets) -> DataFrame:
+def curriculum(docs: DataFrame, *more: Column, **targets) -> DataFrame:
     """The mix of ``docs`` (doc_id, source, text), one row per input row.
 
     Returns doc_id, size, source_size, target, taken, and passes: for each time the
-    document is used, the words taken and their training position. Within a source,
-    documents come in the order of a hash of their doc_id, so reruns agree; after the last
+    document is used, the words taken and their training position; and ``more``, named
+    expressions over the columns of ``docs``. Within a source, documents come in the order of
+    a hash of their doc_id, or of their text without one, so reruns agree; after the last
     one the source starts again, until its target is reached. The document at that border
     is taken in part. Texts without words, null ones included, take part with size 0 and
     are never used.
     """
     size = F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(WORD_PATTERN))
+    place = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
     sized = written(
         docs.select(
             "doc_id",
             "source",
             size.cast("long").alias("size"),
-            F.shiftrightunsigned(F.xxhash64("doc_id"), 1).alias("order"),
+            F.shiftrightunsigned(place, 1).alias("order"),
+            F.struct(F.xxhash64("text").alias("text_hash"), *more).alias("more"),
         )
     )
     sources = source_targets(sized, **targets)
@@ -123,7 +126,7 @@ def curriculum(docs: DataFrame, **targets) -> DataFrame:
     )
     within = (
         Window.partitionBy("place", "bucket")
-        .orderBy("order", "doc_id")
+        .orderBy("order", "doc_id", "more")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     before = F.col("earlier") + F.sum("size").over(within) - F.col("size")
@@ -148,6 +151,7 @@ def curriculum(docs: DataFrame, **targets) -> DataFrame:
             "target",
             F.aggregate("passes", F.lit(0).cast("long"), lambda n, p: n + p.getField("words")).alias("taken"),
             "passes",
+            *[F.col("more").getField(c).alias(c) for c in sized.schema["more"].dataType.names[1:]],
         )
     )
 
@@ -156,21 +160,24 @@ def mixed_documents(docs: DataFrame, **targets) -> DataFrame:
     """The documents of the mix in training order, with the columns of ``docs``.
 
     A document used twice appears twice. One taken in part keeps its first words, joined
-    by blanks. ``docs`` must have one row per doc_id.
+    by blanks. Rows may share a doc_id or have none, and may be repeated.
     """
-    plan = curriculum(docs, **targets).select(
-        F.col("doc_id").alias("mixed_id"), "size", F.explode("passes").alias("pass")
+    plan = written(
+        curriculum(docs, *row_key(*docs.columns), **targets).select(*ROW_KEY, "size", "passes")
     )
+    # Each repeated row has its own part in the plan, which one of them can stand for.
+    repeated = plan.groupBy(*ROW_KEY).count().where("count > 1").select(*ROW_KEY)
+    rows = once(keyed_rows(docs, *docs.columns), repeated)
     words = F.col("pass.words")
     cut = F.array_join(
-        F.slice(F.regexp_extract_all("text", F.lit(WORD_PATTERN), F.lit(0)), F.lit(1), words.cast("int")),
+        F.slice(F.regexp_extract_all("row.text", F.lit(WORD_PATTERN), F.lit(0)), F.lit(1), words.cast("int")),
         " ",
     )
-    text = F.when(words == F.col("size"), F.col("text")).otherwise(cut)
+    text = F.when(words == F.col("size"), F.col("row.text")).otherwise(cut)
     return (
-        docs.join(plan, F.col("doc_id") == F.col("mixed_id"))
-        .orderBy("pass.position", "doc_id")
-        .select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+        rows.join(plan.select(*ROW_KEY, "size", F.explode("passes").alias("pass")), ROW_KEY)
+        .orderBy("pass.position", "row.doc_id", *ROW_KEY)
+        .select(*[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
     )
 
 

@@ -1,5 +1,6 @@
 import os
 import uuid
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -96,6 +97,15 @@ def test_mixed_documents_hold_the_words_taken(spark):
     assert words == curriculum(docs).groupBy().sum("taken").first()[0]
 
 
+def test_rows_that_share_or_lack_an_id_keep_their_part_in_the_mix(spark):
+    rows = [(None, f"no id {i} " * (i + 3), "a") for i in range(6)] + [(7, f"shared {i} " * (i + 2), "a") for i in range(4)]
+    rows += [(8, "one row three times", "a")] * 3 + [(9, None, "a"), (None, "no source", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    # Each source gives all it has exactly twice.
+    found = Counter(map(tuple, mixed_documents(docs, share=2.0).collect()))
+    assert found == Counter(2 * [r for r in rows if r[1]])
+
+
 def test_empty_tables(spark, scratch_dir):
     none = empty(spark)
     cache = os.path.join(scratch_dir, f"counts-{uuid.uuid4().hex}")
