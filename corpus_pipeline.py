@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import table_of, written
+from ledgerline.llm.batches import in_stored_order, table_of, written
 from ledgerline.llm.exact_dedup import without_exact_copies
 from ledgerline.llm.language_id import fit, identify
 from ledgerline.llm.mixing import mixed_documents
@@ -43,8 +43,9 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents with their token ids and places in the training sequences."""
-    return pack(docs, default_tokenizer())
+    """Pieces of documents with their token ids and places in the training sequences, which
+    are numbered in training order, block by block."""
+    return pack(in_stored_order(docs, "doc_id", "text"), default_tokenizer())
 
 
 STAGES = [

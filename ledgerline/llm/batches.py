@@ -86,6 +86,20 @@ def table_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def in_stored_order(table: DataFrame, *columns: str) -> DataFrame:
+    """These columns of a Parquet table in the order in which its rows were written.
+
+    Spark reads the largest files first, so a table that was sorted when written is not
+    sorted when read. ``table`` must be read from Parquet files as they are.
+    """
+    name = F.col("_metadata.file_name")
+    # Spark numbers the files by partition, with five digits or more.
+    number = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long")
+    place = {"file_number": number, "file_name": name, "file_row": F.col("_metadata.row_index")}
+    rows = table.select(F.struct(*columns).alias("row"), *[c.alias(n) for n, c in place.items()])
+    return rows.repartitionByRange(*place).sortWithinPartitions(*place).select("row.*")
+
+
 ROW_KEY = ["row_a", "row_b"]
 
 

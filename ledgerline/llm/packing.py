@@ -79,7 +79,7 @@ def pack(
     every row has at least one token. Returns one row per piece with its ids as
     little-endian unsigned 32-bit integers. Each task packs the documents it reads in
     blocks of about ``block_tokens``, so nothing is shuffled and memory stays bounded;
-    sequences never span blocks. Repeated rows are packed as often as they occur.
+    sequences never span blocks. Blocks are numbered in the order of ``docs``. Repeated rows are packed as often as they occur.
     """
     file = read_tokenizer(tokenizer_path)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(file))

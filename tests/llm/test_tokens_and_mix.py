@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 from training_samples import documents, empty, texts
 
+from corpus_pipeline import packed
 from ledgerline.llm.mixing import curriculum, mixed_documents
 from ledgerline.llm.packing import pack
 from ledgerline.llm.token_counts import count_tokens, stored_counts
@@ -59,6 +60,24 @@ def test_packing_places_every_token_once_without_padding(spark, library):
     assert all(n <= 1024 and n & (n - 1) == 0 for n in sequences.values())
 
 
+def test_sequences_follow_the_order_of_the_stored_mix(spark, scratch_dir):
+    path = os.path.join(scratch_dir, f"mix-{uuid.uuid4().hex}")
+    # Later files are larger, and Spark reads the largest first.
+    rows = [(i, " ".join(f"{i}x{k}" for k in range(20 + 40 * i))) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id").write.parquet(path)
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        pieces = packed(spark, spark.read.parquet(path), "").collect()
+    finally:
+        spark.conf.set(name, before)
+    blocks = [b for _, b in sorted({(r["doc_id"], r["sequence_id"] >> 40) for r in pieces})]
+    assert len(blocks) == len(rows) and len(set(blocks)) > 1
+    assert blocks == sorted(blocks)
+
+
 def expected_targets(sizes: dict, share: float = 1.5) -> dict:
     """Targets by handing out the excess again and again."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
