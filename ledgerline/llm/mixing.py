@@ -98,7 +98,7 @@ def curriculum(docs: DataFrame, *more: Column, **targets) -> DataFrame:
     expressions over the columns of ``docs``. Within a source, documents come in the order of
     a hash of their doc_id, or of their text without one, so reruns agree; after the last
     one the source starts again, until its target is reached. The document at that border
-    is taken in part. Texts without words, null ones included, take part with size 0 and
+    is taken whole or not at all, whichever comes nearer to the target. Texts without words, null ones included, take part with size 0 and
     are never used.
     """
     size = F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(WORD_PATTERN))
@@ -132,8 +132,7 @@ def curriculum(docs: DataFrame, *more: Column, **targets) -> DataFrame:
     before = F.col("earlier") + F.sum("size").over(within) - F.col("size")
 
     def used(begin: Column) -> Column:
-        left = F.floor(F.col("target")) - begin
-        words = F.greatest(F.least(left, F.col("size")), F.lit(0)).cast("long")
+        words = F.when(2 * (F.col("target") - begin) >= F.col("size"), F.col("size")).otherwise(0)
         return F.struct(
             words.alias("words"),
             position(begin + words / 2, F.col("target"), F.col("drift")).alias("position"),
@@ -159,25 +158,17 @@ def curriculum(docs: DataFrame, *more: Column, **targets) -> DataFrame:
 def mixed_documents(docs: DataFrame, **targets) -> DataFrame:
     """The documents of the mix in training order, with the columns of ``docs``.
 
-    A document used twice appears twice. One taken in part keeps its first words, joined
-    by blanks. Rows may share a doc_id or have none, and may be repeated.
+    A document used twice appears twice. Rows may share a doc_id or have none, and may be
+    repeated.
     """
-    plan = written(
-        curriculum(docs, *row_key(*docs.columns), **targets).select(*ROW_KEY, "size", "passes")
-    )
+    plan = written(curriculum(docs, *row_key(*docs.columns), **targets).select(*ROW_KEY, "passes"))
     # Each repeated row has its own part in the plan, which one of them can stand for.
     repeated = plan.groupBy(*ROW_KEY).count().where("count > 1").select(*ROW_KEY)
     rows = once(keyed_rows(docs, *docs.columns), repeated)
-    words = F.col("pass.words")
-    cut = F.array_join(
-        F.slice(F.regexp_extract_all("row.text", F.lit(WORD_PATTERN), F.lit(0)), F.lit(1), words.cast("int")),
-        " ",
-    )
-    text = F.when(words == F.col("size"), F.col("row.text")).otherwise(cut)
     return (
-        rows.join(plan.select(*ROW_KEY, "size", F.explode("passes").alias("pass")), ROW_KEY)
+        rows.join(plan.select(*ROW_KEY, F.explode("passes").alias("pass")), ROW_KEY)
         .orderBy("pass.position", "row.doc_id", *ROW_KEY)
-        .select(*[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
+        .select("row.*")
     )
 
 

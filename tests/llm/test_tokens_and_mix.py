@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from training_samples import documents, empty, texts
 
@@ -97,6 +98,7 @@ def test_mix_reaches_its_targets(spark):
     docs = documents(spark)
     rows = curriculum(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
     assert len(rows) == docs.count()
+    place = dict(docs.select("doc_id", F.shiftrightunsigned(F.xxhash64("doc_id"), 1)).collect())
     sizes, taken = {}, {}
     for r in rows:
         assert r["taken"] <= 2 * r["size"]
@@ -104,7 +106,11 @@ def test_mix_reaches_its_targets(spark):
         sizes[r["source"]] = sizes.get(r["source"], 0) + r["size"]
         taken[r["source"]] = taken.get(r["source"], 0) + r["taken"]
     for source, target in expected_targets(sizes).items():
-        assert taken[source] == int(target + 1e-6)
+        # Whole documents in order, up to the total that is nearest to the target.
+        own = sorted((r for r in rows if r["source"] == source), key=lambda r: place[r["doc_id"]])
+        totals = np.cumsum([0, *[r["size"] for r in own], *[r["size"] for r in own]])
+        assert abs(taken[source] - target) <= np.abs(totals - target).min() + 1e-6
+        assert taken[source] in totals
     assert rows == curriculum(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
 
 
@@ -112,7 +118,9 @@ def test_mixed_documents_hold_the_words_taken(spark):
     docs = documents(spark)
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
-    words = sum(len(r["text"].split()) for r in mixed.collect())
+    found = mixed.collect()
+    assert {r["text"] for r in found} <= set(texts().values())
+    words = sum(len(r["text"].split()) for r in found)
     assert words == curriculum(docs).groupBy().sum("taken").first()[0]
 
 
