@@ -95,15 +95,29 @@ def encoder(file: TokenizerFile):
         ranks = _byte_level_ranks(spec)
         special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
     if ranks is None:
-        from tokenizers import Tokenizer
-
-        whole = Tokenizer.from_str(file.content.decode())
-        whole.no_truncation()
-        whole.no_padding()
-        return lambda text: np.array(
-            whole.encode(text, add_special_tokens=False).ids, dtype=np.uint32
-        )
+        return _whole_encoder(file)
     fast = tiktoken.Encoding(
         file.digest, pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special
     )
-    return lambda text: fast.encode_to_numpy(text, allowed_special="all")
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # About a million blanks or line breaks in a row exhaust the pattern's stack.
+            if not file.name.endswith(".json"):
+                raise
+            return _whole_encoder(file)(text)
+
+    return encode
+
+
+@lru_cache(maxsize=2)
+def _whole_encoder(file: TokenizerFile):
+    """The encoder of a .json file as its own library runs it."""
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_str(file.content.decode())
+    whole.no_truncation()
+    whole.no_padding()
+    return lambda text: np.array(whole.encode(text, add_special_tokens=False).ids, dtype=np.uint32)

@@ -29,6 +29,12 @@ def test_encoder_agrees_with_the_library(library):
         assert encode(text or "").tolist() == ids
 
 
+def test_long_white_space_gives_the_ids_of_the_library(library):
+    encode = encoder(read_tokenizer(default_tokenizer()))
+    for text in ["\n" * 2_000_000, "a" + " " * 1_500_000 + "b"]:
+        assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_counts_come_from_the_cache_once_stored(spark, scratch_dir, library):
     cache = os.path.join(scratch_dir, f"counts-{uuid.uuid4().hex}")
     docs = documents(spark, [(60, SPECIAL, "s", 0.0, 0), (60, SPECIAL, "s", 0.0, 0)])
