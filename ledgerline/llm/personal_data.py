@@ -11,7 +11,10 @@ the text itself, labelled by the known formats.
 from __future__ import annotations
 
 import re
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,7 @@ SPANS = "array<struct<kind:string,start:int,end:int,known:boolean>>"
 TRIGGER = re.compile(r"[0-9@]+")
 ATOM = re.compile(r"[^\W\d_]+|[0-9]+|\s+|.", re.S)
 MOST_ATOMS = 12
+BLOCK_ATOMS = 2000
 REACH = 24
 
 
@@ -108,54 +112,74 @@ def features(span: str) -> list[float]:
     ]
 
 
-def candidates(text: str) -> tuple[int, list[tuple[int, int, int, int]], np.ndarray]:
-    """The number of atoms of a stretch, and its candidate spans: first and last atom, start
-    and end, with their features. Ordered by last atom."""
-    atoms = [m.span() for m in ATOM.finditer(text)]
+def atom_edges(text: str) -> array:
+    """Where the atoms of a stretch begin; one more entry closes the last. They cover all of it."""
+    return array("q", chain([0], (m.end() for m in ATOM.finditer(text))))
+
+
+def candidates(
+    text: str, edges: array, first: int, last: int
+) -> tuple[list[tuple[int, int, int, int]], np.ndarray]:
+    """The spans that end with one of the atoms from ``first`` up to ``last``: their own first
+    atom and the one after them, start and end, with their features. Ordered by last atom."""
     spans, rows = [], []
-    for j, (_, end) in enumerate(atoms):
+    for j in range(first, last):
+        end = edges[j + 1]
+        if not text[end - 1].isalnum():
+            continue
         for i in range(max(0, j - MOST_ATOMS + 1), j + 1):
-            start = atoms[i][0]
-            if not (text[start].isalnum() or text[start] in "+(") or not text[end - 1].isalnum():
+            start = edges[i]
+            if not (text[start].isalnum() or text[start] in "+("):
                 continue
             span = text[start:end]
             inner = text[start - 1 : start] + text[end : end + 1]
             if TRIGGER.search(span) and not any(c.isalnum() or c in "@." for c in inner.strip(" \n")):
                 spans.append((i, j + 1, start, end))
                 rows.append(features(span))
-    return len(atoms), spans, np.array(rows, dtype=float)
+    return spans, np.array(rows, dtype=float)
 
 
 def best_spans(text: str, weights: np.ndarray) -> list[tuple[int, int, int]]:
-    """The jointly best spans of a stretch: (kind, start, end). Text outside spans scores 0."""
-    n, spans, rows = candidates(text)
-    if not spans:
-        return []
-    scores = rows @ weights.T
-    best, came = np.zeros(n + 1), [None] * (n + 1)
-    at = 0
-    for j in range(1, n + 1):
-        best[j] = best[j - 1]
-        while at < len(spans) and spans[at][1] == j:
-            kind = int(scores[at].argmax())
-            if best[spans[at][0]] + scores[at, kind] > best[j]:
-                best[j], came[j] = best[spans[at][0]] + scores[at, kind], (at, kind)
-            at += 1
+    """The jointly best spans of a stretch: (kind, start, end). Text outside spans scores 0.
+
+    Candidates are made and scored for ``BLOCK_ATOMS`` atoms at a time; for earlier ones only the
+    best score and the span that gave it are kept, so that a stretch may be a whole long text.
+    """
+    edges = atom_edges(text)
+    n = len(edges) - 1
+    best, origin, kinds = array("d", [0.0]), array("q", [-1]), array("b", [0])
+    for first in range(0, n, BLOCK_ATOMS):
+        last = min(first + BLOCK_ATOMS, n)
+        spans, rows = candidates(text, edges, first, last)
+        scores = rows @ weights.T if spans else np.zeros((0, len(KINDS)))
+        choice, value = (scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()) if spans else ([], [])
+        at = 0
+        for j in range(first + 1, last + 1):
+            score, came, kind = best[j - 1], -1, 0
+            while at < len(spans) and spans[at][1] == j:
+                i = spans[at][0]
+                if best[i] + value[at] > score:
+                    score, came, kind = best[i] + value[at], i, choice[at]
+                at += 1
+            best.append(score)
+            origin.append(came)
+            kinds.append(kind)
     out, j = [], n
     while j:
-        if came[j] is None:
+        if origin[j] < 0:
             j -= 1
         else:
-            at, kind = came[j]
-            out.append((kind, *spans[at][2:]))
-            j = spans[at][0]
+            out.append((kinds[j], edges[origin[j]], edges[j]))
+            j = origin[j]
     return out[::-1]
 
 
 def gradient(text: str, gold: dict[tuple[int, int], int], weights: np.ndarray) -> np.ndarray:
     """Of a stretch's log-likelihood, given its true spans and their kinds: the features of
     these less the expected ones, by the forward-backward algorithm over spans."""
-    n, spans, rows = candidates(text)
+    edges = atom_edges(text)
+    n = len(edges) - 1
+    spans, rows = candidates(text, edges, 0, n)
     out = np.zeros_like(weights)
     if not spans:
         return out
@@ -224,11 +248,12 @@ def all_spans(text: str, weights: np.ndarray) -> list[dict]:
     known = known_spans(text)
     found = [(kind, start, end, True) for kind, start, end in known]
     taken = sorted((start, end) for _, start, end in known)
+    starts, reach = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
     for begin, stop in stretches(text):
-        near = [(a, b) for a, b in taken if a < stop and begin < b] if taken else []
         for kind, start, end in best_spans(text[begin:stop], weights):
             start, end = start + begin, end + begin
-            if not any(a < end and start < b for a, b in near):
+            before = bisect_left(starts, end)
+            if not before or reach[before - 1] <= start:
                 found.append((kind, start, end, False))
     return [{"kind": KINDS[k], "start": a, "end": b, "known": c} for k, a, b, c in sorted(found)]
 
