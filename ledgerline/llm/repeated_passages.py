@@ -171,8 +171,8 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     Texts are judged as UTF-8 bytes, all on the input and not on what is left; strings may
     overlap and may repeat within one document. Null text counts as empty. Texts without
-    repeats give no row. Rows that repeat a doc_id are copies of each other; rows without
-    one take no part.
+    repeats give no row. Rows that repeat a doc_id must be copies of each other, and rows without
+    one take no part; ``repeats_by_row`` takes any rows.
     """
     if length < 2 * WIDTHS[0]:
         raise ValueError(f"repeats must be at least {2 * WIDTHS[0]} bytes long")
@@ -207,20 +207,30 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     return cut_out(texts.dropDuplicates(["doc_id"]).join(ranges, "doc_id"), length)
 
 
-def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of every document repeats elsewhere in strings of 400 bytes, and the digest of the rest."""
-    docs = table_of(spark, tables_dir, "documents")
-    text = F.coalesce(F.col("text"), F.lit(""))
-    left = without_repeats(docs).select(
-        F.col("doc_id").alias("cut_id"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept")
+def repeats_by_row(docs: DataFrame, length: int = 400) -> DataFrame:
+    """For every row of ``docs`` (doc_id, text): doc_id, n_bytes, n_removed, n_spans and
+    kept_sha256, the SHA-256 of the bytes that are left (lowercase hex).
+
+    Rows are judged one by one, also where they share a doc_id or have none; a repeated row
+    holds repeats of the other. Null text counts as empty. Other columns are ignored.
+    """
+    rows = written(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")))
+    left = without_repeats(rows.select(F.col("row").alias("doc_id"), "text"), length).select(
+        F.col("doc_id").alias("row"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept")
     )
-    whole = docs.select(
-        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    whole = rows.select(
+        "row", "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole")
     )
-    return whole.join(left, F.col("doc_id") == F.col("cut_id"), "left").select(
+    return whole.join(left, "row", "left").select(
         "doc_id",
         "n_bytes",
         F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
         F.coalesce("kept", "whole").alias("kept_sha256"),
     )
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere in strings of 400 bytes, and the digest of the rest."""
+    return repeats_by_row(table_of(spark, tables_dir, "documents"))

@@ -1,3 +1,4 @@
+import hashlib
 import re
 from collections import Counter
 
@@ -6,7 +7,7 @@ from training_samples import documents, empty, prose, texts
 
 from ledgerline.llm.components import components
 from ledgerline.llm.exact_dedup import chunk_store, chunks, exact_groups, without_exact_copies
-from ledgerline.llm.repeated_passages import without_repeats
+from ledgerline.llm.repeated_passages import repeats_by_row, without_repeats
 from ledgerline.llm.shingle_join import linked_groups, one_of_each_group
 
 
@@ -62,6 +63,20 @@ def test_repeated_strings_are_cut_out(spark):
     assert found == expected_repeats(plain, 400)
 
 
+def test_repeats_go_by_row_where_ids_are_shared_or_missing(spark):
+    part = prose(7, 200)[:500]
+    rows = [(2, part * 2), (2, "short"), (None, "a" + part), (None, None), (None, "b"), (3, prose(8, 300)), (3, prose(8, 300))]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, row int")
+    found = sorted(tuple(r)[1:] for r in repeats_by_row(docs).collect())
+    cut = expected_repeats({i: t or "" for i, (_, t) in enumerate(rows)}, 400)
+    expected = []
+    for i, (_, text) in enumerate(rows):
+        data = (text or "").encode()
+        removed, spans, kept = cut.get(i, (0, 0, data))
+        expected.append((len(data), removed, spans, hashlib.sha256(kept).hexdigest()))
+    assert found == sorted(expected) and len(cut) == 4
+
+
 def test_repeats_at_the_exact_length_and_within_one_text(spark):
     part = prose(7, 200)[:400]
     rows = [(1, "a" + part + "b"), (2, "c" + part + "d"), (3, "e" + part[:399] + "f"), (4, part[:300] * 3)]
