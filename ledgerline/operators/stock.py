@@ -4,29 +4,21 @@ A request takes stock only if enough is left after the earlier accepted requests
 the same product; a rejected request takes nothing. With 10 in stock, requests of
 8, 5 and 2 give accept, reject, accept, so this is a fold, not a running sum.
 
-:func:`admit_in_sequence` needs only running sums and minima, so a product holding a
-third of all requests is no bottleneck. :func:`amend_in_sequence` (stock can rise as well
-as fall, and a line may be amended only once) and :func:`maintenance_fold` stream each
-product's sorted requests through one fold: requests are hash-partitioned by product and
-sorted by (product, seq), and ``mapInPandas`` folds each partition as a stream of Arrow
-batches. Only the integer columns a fold needs cross into Python; prices, names and
-outcome texts are attached afterwards with joins. Requests that fail a static check never
-enter a fold, since they cannot change stock.
+:func:`admit_in_sequence` needs only running sums and minima. :func:`settle_in_sequence` also
+handles stock that rises again and lines that are amended or removed; it folds short
+stretches of a product's events side by side. A product holding a third of all requests is no
+bottleneck in either.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.relational import dealt_in_order, running_sums
-from ledgerline.session import cut_lineage
-
-def _by_product(requests: DataFrame) -> DataFrame:
-    return requests.repartition("product_id").sortWithinPartitions("product_id", "seq")
+from ledgerline.session import cut_lineage, stored
 
 
 def admit_in_sequence(requests: DataFrame) -> DataFrame:
@@ -86,47 +78,177 @@ def admit_in_sequence(requests: DataFrame) -> DataFrame:
         ends = F.col("stock_after") < F.col("above_half")
 
 
-AMEND_SCHEMA = "seq long, accepted boolean, stock_after long, new_qty long"
-
-
-def _amend_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    product, stock, stock_known, amended = object(), 0, False, set()
-    for pdf in frames:
-        out_acc, out_after, out_new = [], [], []
-        for row in pdf.itertuples(index=False):
-            if row.product_id != product:
-                product = row.product_id
-                stock_known = not pd.isna(row.stock)
-                stock = int(row.stock) if stock_known else 0
-                amended = set()
-            ok = int(row.line_id) not in amended
-            new_qty = None
-            if ok:
-                old = 0 if pd.isna(row.old_qty) else int(row.old_qty)
-                new = row.old_qty if pd.isna(row.req_qty) else row.req_qty
-                increase = (0 if pd.isna(new) else int(new)) - old
-                if stock_known and increase > stock:
-                    ok = False
-                else:
-                    if stock_known:
-                        stock -= increase
-                    amended.add(int(row.line_id))
-                    new_qty = None if pd.isna(new) else int(new)
-            out_acc.append(ok)
-            out_after.append(stock if (ok and stock_known) else None)
-            out_new.append(new_qty)
-        yield pd.DataFrame(
-            {
-                "seq": pdf["seq"].to_numpy(),
-                "accepted": out_acc,
-                "stock_after": pd.array(out_after, dtype="Int64"),
-                "new_qty": pd.array(out_new, dtype="Int64"),
-            }
+# Kinds of event in a maintenance run.
+INSERT, UPDATE, DELETE, CANCEL = 1, 2, 3, 4
+
+# Events of a product that are folded together, and how many of them share one array of results:
+# adding to an array copies it, so these are kept short.
+STRETCH, SHEET = 20_000, 150
+
+# The current lines of a pair of order and product: their number, quantity and (if there is one)
+# key, whether it was amended, and how often a deletion or cancellation has ended all of them.
+PAIR = "struct<lines: long, held: long, line_key: long, amended: boolean, life: long>"
+# The stock and the pair that an event found, what it did, and the pair after it.
+RESULT = f"struct<seen: long, found: {PAIR}, accepted: boolean, change: long, after: {PAIR}>"
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _number(value: int) -> Column:
+    return F.lit(value).cast("long")
+
+
+def _decision(stock: Column, event: Column, pair: Column) -> Column:
+    """The result of an event that finds this stock and this pair."""
+    insert, update, delete, cancel = (event["kind"] == k for k in (INSERT, UPDATE, DELETE, CANCEL))
+    change = (
+        F.when(insert, event["qty"])
+        .when(update, F.coalesce(event["qty"], pair["held"]) - pair["held"])
+        .when(delete, -pair["held"])
+        .otherwise(0)
+    )
+    one_fresh_line = (pair["lines"] == 1) & ~pair["amended"] & (event["qty"].isNull() | (event["qty"] >= 1))
+
+    def accepted(change: Column) -> Column:
+        # Without a stock record every update passes, and no insert.
+        enough = F.when(event["stock"].isNull(), ~insert).otherwise(stock >= change)
+        return (
+            F.when(insert, event["valid"] & enough)
+            .when(update, one_fresh_line & enough)
+            .when(delete, event["header_now"] & (pair["lines"] > 0))
+            .otherwise(cancel)
+        )
+
+    def result(step: Column) -> Column:
+        change, placed = step["change"], step["accepted"] & insert
+        going_on = F.struct(
+            pair["lines"] + F.when(placed, 1).otherwise(0),
+            pair["held"] + F.when(step["accepted"], change).otherwise(0),
+            pair["line_key"] - F.when(placed, event["seq"]).otherwise(0),
+            pair["amended"] | (step["accepted"] & update),
+            pair["life"],
+        )
+        ended = F.struct(_number(0), _number(0), _number(0), F.lit(False), pair["life"] + 1)
+        after = F.when(step["accepted"] & (delete | cancel), ended.cast(PAIR)).otherwise(going_on.cast(PAIR))
+        return F.struct(stock, pair, step["accepted"], change, after).cast(RESULT)
+
+    decided = _once(
+        F.coalesce(change, F.lit(0)).cast("long"),
+        lambda c: F.struct(F.coalesce(accepted(c), F.lit(False)).alias("accepted"), c.alias("change")),
+    )
+    return _once(decided, result)
+
+
+def _folded(stretches: DataFrame) -> DataFrame:
+    """Decide the ``events`` of every stretch in order, from the stock ``entering`` it."""
+
+    def fold_sheet(done: Column, sheet: Column) -> Column:
+        def step(state: Column, event: Column) -> Column:
+            before, start = event["before"], event["place"] - F.size(state["results"])
+            last = F.when(before >= start, F.get(state["results"], before - start)).otherwise(
+                F.get(F.get(done["sheets"], F.floor(before / SHEET).cast("int")), before % SHEET)
+            )
+            pair = F.when(before.isNull(), event["pair"]).otherwise(last["after"])
+            return _once(
+                _once(pair, lambda pair: _decision(state["stock"], event, pair)),
+                lambda r: F.struct(
+                    (state["stock"] - F.when(r["accepted"], r["change"]).otherwise(0)).alias("stock"),
+                    F.concat(state["results"], F.array(r)).alias("results"),
+                ),
+            )
+
+        empty = F.struct(done["stock"].alias("stock"), F.array().cast(f"array<{RESULT}>").alias("results"))
+        return _once(
+            F.aggregate(sheet, empty, step),
+            lambda f: F.struct(
+                f["stock"].alias("stock"), F.concat(done["sheets"], F.array(f["results"])).alias("sheets")
+            ),
         )
 
+    starts = F.sequence(F.lit(1), F.size("events"), F.lit(SHEET))
+    sheets = F.transform(starts, lambda first: F.slice("events", first, SHEET))
+    begin = F.struct(F.col("entering").alias("stock"), F.array().cast(f"array<array<{RESULT}>>").alias("sheets"))
+    results = F.aggregate(sheets, begin, fold_sheet, lambda done: F.flatten(done["sheets"]))
+    each = F.explode(F.arrays_zip(F.col("events").alias("event"), results.alias("result"))).alias("each")
+    return stretches.select("product_id", "stretch", each).select("product_id", "stretch", "each.event.*", "each.result")
+
+
+def _in_stretches(events: DataFrame) -> DataFrame:
+    """Number each product's events: their ``stretch``, their ``place`` in it, and the place of the
+    last event ``before`` of the same order. ``pair`` is what the order opens with."""
+    dealt = dealt_in_order(events, "product_id", ["seq"])
+    counted = running_sums(dealt, "product_id", ["seq"], {"position": _number(1)})
+    of_order = Window.partitionBy("product_id", "stretch", "order_id").orderBy("seq")
+    opening = [F.coalesce(c, _number(0)) for c in ("lines", "quantity", "line_key")]
+    return (
+        counted.withColumn("stretch", F.floor((F.col("position") - 1) / STRETCH))
+        .withColumn("place", ((F.col("position") - 1) % STRETCH).cast("int"))
+        .withColumn("before", F.lag("place").over(of_order))
+        .withColumn("pair", F.struct(*opening, F.lit(False), _number(0)).cast(PAIR))
+        .drop("__part", "position", "lines", "quantity", "line_key")
+    )
+
+
+def _entering(rows: DataFrame) -> DataFrame:
+    """The stock that enters each stretch if the events take what ``taken`` says."""
+    earlier = Window.partitionBy("product_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.coalesce(F.col("opening"), F.lit(0)).cast("long")
+    # Stock never falls below zero, or below a lower opening.
+    left = F.greatest(opening - F.coalesce(F.sum("net").over(earlier), F.lit(0)), F.least(opening, F.lit(0)))
+    nets = rows.groupBy("product_id", "stretch").agg(F.first("stock").alias("opening"), F.sum("taken").alias("net"))
+    return nets.select("product_id", "stretch", left.alias("entering"))
+
+
+def settle_in_sequence(events: DataFrame) -> DataFrame:
+    """Decide inserts, updates, deletions and cancellations of order lines, as if they were
+    handled one by one in ``seq`` order.
+
+    ``events``: ``product_id, order_id, seq, kind`` (one of the constants above), ``qty``,
+    ``stock`` (the product's opening stock, null without a record), ``valid`` (for inserts),
+    ``header_now`` (for deletions), and of the lines that the pair of order and product opens with
+    ``lines`` (their number), ``quantity`` (their sum) and ``line_key`` (their id, if it is one).
+
+    * An insert takes its quantity from stock if there is enough. The line's key is ``-seq``.
+    * An update needs exactly one line, not amended before, and stock for what it adds; without
+      a stock record it always passes.
+    * A deletion returns the quantity of all lines of the pair; a cancellation returns nothing.
+
+    Adds ``result`` (see ``RESULT``). ``change`` is what an accepted event takes from stock.
+
+    Stock falls and rises again, so no running sum tells what a request finds. Each product's
+    events are folded in stretches of up to ``STRETCH``, all side by side. Most products have one
+    stretch and are done. Those of a larger product start from what the last pass leaves for
+    them, and passes repeat until nothing changes. At least one more stretch is right after each
+    pass, and as a rule nearly all: where stock is ample the sums are exact, and where it is
+    short the stock soon no longer depends on where the stretch began.
+    """
+    guess = F.when(F.col("kind") == INSERT, F.col("qty")).otherwise(0)
+    rows = stored(_in_stretches(events).withColumn("taken", F.coalesce(guess, F.lit(0)).cast("long")))
+    stretch = ["product_id", "stretch"]
+    event = ["place", *[c for c in rows.columns if c not in (*stretch, "place")]]
+    taken = F.when(F.col("result.accepted"), F.col("result.change")).otherwise(0)
+    left_by_order = F.lag("left").over(Window.partitionBy("product_id", "order_id").orderBy("stretch"))
+    while True:
+        stretches = rows.groupBy(*stretch).agg(F.array_sort(F.collect_list(F.struct(*event))).alias("events"))
+        decided = _folded(stretches.join(_entering(rows), stretch))
+        decided = stored(decided.withColumnsRenamed({"taken": "took", "pair": "met"}).withColumn("taken", taken))
+        if decided.where("stretch > 0").isEmpty():
+            break
+        last = decided.groupBy(*stretch, "order_id").agg(F.max_by("result.after", "seq").alias("left"))
+        carried = last.select(*stretch, "order_id", left_by_order.alias("carried"))
+        opening = F.when(F.col("stretch") == 0, F.col("met"))
+        rows = decided.join(carried, [*stretch, "order_id"]).withColumn("pair", F.coalesce("carried", opening, "met"))
+        if rows.where("took != taken OR (before IS NULL AND pair != met)").isEmpty():
+            break
+        rows = stored(rows.drop("carried", "result", "took", "met"))
+    return decided.drop("taken", "took", "met", "place", "before", "stretch")
+
 
 def amend_in_sequence(requests: DataFrame) -> DataFrame:
-    """Fold line amendments per product.
+    """Decide line amendments by product.
 
     Input columns: ``product_id, seq, line_id`` (the one line the request
     targets), ``old_qty``, ``req_qty`` (null keeps the old quantity, never below 1)
@@ -135,109 +257,23 @@ def amend_in_sequence(requests: DataFrame) -> DataFrame:
     or it raises the quantity by more than the stock left. Output: ``seq,
     accepted, stock_after, new_qty``.
     """
-    rows = _by_product(
-        requests.select("product_id", "seq", "line_id", "old_qty", "req_qty", "stock")
+    events = requests.select(
+        "product_id",
+        F.col("line_id").alias("order_id"),
+        "seq",
+        F.lit(UPDATE).alias("kind"),
+        F.col("req_qty").alias("qty"),
+        "stock",
+        F.lit(True).alias("valid"),
+        F.lit(True).alias("header_now"),
+        F.lit(1).alias("lines"),
+        F.col("old_qty").alias("quantity"),
+        F.col("line_id").alias("line_key"),
     )
-    return rows.mapInPandas(_amend_partition, AMEND_SCHEMA)
-
-
-RUN_EVENT_SCHEMA = (
-    "rec string, seq long, accepted boolean, stock_after long, lines_affected long, "
-    "line_key long, died long"
-)
-
-# event kinds of a maintenance run, in the order they sort at equal seq
-INITIAL_LINE, INSERT, UPDATE, DELETE, CANCEL = 0, 1, 2, 3, 4
-
-
-def _run_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    product = object()
-    stock, known, lines, amended = 0, False, {}, set()
-    for pdf in frames:
-        out = {k: [] for k in ("rec", "seq", "accepted", "stock_after", "lines_affected", "line_key", "died")}
-
-        def emit(rec, seq, accepted=None, after=None, affected=None, key=None, died=None):
-            out["rec"].append(rec)
-            out["seq"].append(seq)
-            out["accepted"].append(accepted)
-            out["stock_after"].append(after)
-            out["lines_affected"].append(affected)
-            out["line_key"].append(key)
-            out["died"].append(died)
-
-        for e in pdf.itertuples(index=False):
-            if e.product_id != product:
-                product = e.product_id
-                known = not pd.isna(e.stock)
-                stock = int(e.stock) if known else 0
-                lines, amended = {}, set()
-            order = lines.setdefault(e.order_id, {})
-            qty = None if pd.isna(e.qty) else int(e.qty)
-            if e.kind == INITIAL_LINE:
-                order[int(e.line_id)] = qty
-            elif e.kind == INSERT:
-                ok = bool(e.valid) and known and qty <= stock
-                if ok:
-                    stock -= qty
-                    order[-int(e.seq)] = qty
-                emit("outcome", e.seq, ok, stock if known else None, 1 if ok else 0, -int(e.seq) if ok else None)
-            elif e.kind == UPDATE:
-                ok = len(order) == 1 and (qty is None or qty >= 1)
-                key = next(iter(order)) if len(order) == 1 else None
-                ok = ok and key not in amended
-                if ok:
-                    old = order[key]
-                    new = old if qty is None else qty
-                    increase = (new or 0) - (old or 0)
-                    if known and increase > stock:
-                        ok = False
-                    else:
-                        stock = stock - increase if known else stock
-                        order[key] = new
-                        amended.add(key)
-                emit("outcome", e.seq, ok, stock if (ok and known) else None, 1 if ok else 0, key)
-            elif e.kind == DELETE:
-                ok = bool(e.header_now) and len(order) > 0
-                removed = len(order) if ok else 0
-                if ok:
-                    back = sum(q for q in order.values() if q is not None)
-                    stock = stock + back if known else stock
-                    for key in order:
-                        emit("death", e.seq, key=key, died=e.seq)
-                    lines[e.order_id] = {}
-                emit("outcome", e.seq, ok, stock if (ok and known) else None, removed)
-            elif e.kind == CANCEL:
-                for key in order:
-                    emit("death", e.seq, key=key, died=e.seq)
-                lines[e.order_id] = {}
-        yield pd.DataFrame(
-            {
-                "rec": out["rec"],
-                "seq": pd.array(out["seq"], dtype="Int64"),
-                "accepted": pd.array(out["accepted"], dtype="boolean"),
-                "stock_after": pd.array(out["stock_after"], dtype="Int64"),
-                "lines_affected": pd.array(out["lines_affected"], dtype="Int64"),
-                "line_key": pd.array(out["line_key"], dtype="Int64"),
-                "died": pd.array(out["died"], dtype="Int64"),
-            }
-        )
-
-
-def maintenance_fold(events: DataFrame) -> DataFrame:
-    """Fold one product's inserts, updates, deletes and cancellations in sequence.
-
-    ``events``: ``product_id, seq, kind, order_id, line_id, qty, stock, valid,
-    header_now``; ``kind`` is one of the constants above; initial lines (kind 0)
-    carry no ``seq`` and come first. Lines are tracked per order; an inserted line
-    is keyed ``-seq``. Output rows are ``rec = 'outcome'`` (one per insert, update
-    and delete: accepted, stock after - for a rejected insert the stock it saw -, lines
-    affected, line key) and ``rec =
-    'death'`` (a line key removed at ``died`` by a delete or a cancellation).
-    """
-    ordered = (
-        events.withColumn("__s", F.coalesce("seq", F.lit(-(1 << 62))))
-        .repartition("product_id")
-        .sortWithinPartitions("product_id", "__s", "kind")
-        .drop("__s")
+    accepted, left = F.col("result.accepted"), F.col("result.seen") - F.col("result.change")
+    return settle_in_sequence(events.withColumn("old_qty", F.col("quantity"))).select(
+        "seq",
+        accepted.alias("accepted"),
+        F.when(accepted & F.col("stock").isNotNull(), left).alias("stock_after"),
+        F.when(accepted, F.coalesce("qty", "old_qty")).alias("new_qty"),
     )
-    return ordered.mapInPandas(_run_partition, RUN_EVENT_SCHEMA)

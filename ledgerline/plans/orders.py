@@ -7,9 +7,9 @@ functions return the new snapshots a run writes (order lines, products, ...); th
 never modify the inputs, so a failed run is simply rerun. Rejections are
 ``return_code -1``.
 
-Work is shaped so that only genuinely ordered decisions are folds:
+Work is shaped so that only genuinely ordered decisions need several passes:
 
-* placing and amending lines follow each product's stock;
+* placing and amending lines follow each product's stock (see ``operators.stock``);
 * removing lines, cancelling orders and reading orders are set operations: the
   first delete of an (order, product) pair that finds lines removes them all, so
   no fold is needed;
@@ -37,12 +37,11 @@ from ledgerline.operators.relational import (
 from ledgerline.operators.stock import (
     CANCEL,
     DELETE,
-    INITIAL_LINE,
     INSERT,
     UPDATE,
     admit_in_sequence,
     amend_in_sequence,
-    maintenance_fold,
+    settle_in_sequence,
 )
 from ledgerline.session import cut_lineage
 from ledgerline.sources import Tables
@@ -614,97 +613,74 @@ def _header_now(seq: str = "seq") -> F.Column:
     )
 
 
-def _combined_fold(t: Tables) -> dict[str, DataFrame]:
-    """The per-product fold of a combined maintenance run (see
-    :func:`process_line_requests`) and the lookups built for it: ``outcomes``
-    (accepted, stock after, lines affected and line key per insert, update and
-    delete), ``deaths`` (line key and the seq that removed it), ``lines`` (the
-    opening lines), ``prod``, ``in_headers`` and ``first_cancel``.
+def _combined_run(t: Tables) -> dict[str, DataFrame]:
+    """The decisions of a combined maintenance run (see :func:`process_line_requests`) and
+    the lookups built for it: ``outcomes`` (accepted, stock after, lines affected and line
+    key per insert, update and delete), ``deaths`` (line key and the seq that removed
+    it), ``lines`` (the opening lines), ``prod``, ``in_headers`` and ``first_cancel``.
     """
     req = t.line_requests
     in_headers = t.order_headers.select("order_id", F.lit(True).alias("__in_headers")).distinct()
-    first_cancel = (
-        req.where(F.col("action") == "cancel").groupBy("order_id").agg(F.min("seq").alias("__c1"))
-    )
+    cancels = req.where(F.col("action") == "cancel").select("seq", "order_id")
+    first_cancel = cancels.groupBy("order_id").agg(F.min("seq").alias("__c1"))
     prod = t.products.select(
         "product_id", F.lit(True).alias("__known"), "stock_qty", "safety_stock_level"
     )
-
-    changes = (
-        req.where(F.col("action").isin(list(RUN_KINDS)))
-        .join(prod, "product_id", "left")
-        .join(in_headers, "order_id", "left")
-        .join(first_cancel, "order_id", "left")
-    )
     kind = F.lit(None).cast("int")
     for action, code in RUN_KINDS.items():
         kind = F.when(F.col("action") == action, F.lit(code)).otherwise(kind)
-    valid = (
-        F.col("quantity").isNotNull()
-        & (F.col("quantity") >= 1)
-        & F.col("__known").isNotNull()
-        & F.col("stock_qty").isNotNull()
-    )
-    ev_requests = changes.where(F.col("product_id").isNotNull()).select(
-        "product_id",
-        "seq",
-        kind.alias("kind"),
-        "order_id",
-        F.lit(None).cast("long").alias("line_id"),
-        F.col("quantity").alias("qty"),
-        F.col("stock_qty").alias("stock"),
-        valid.alias("valid"),
-        _header_now().alias("header_now"),
-    )
-    lines = t.order_lines.select("line_id", "order_id", "product_id", "order_qty").distinct()
-    touched = (
-        changes.where(F.col("action").isin("update", "delete"))
-        .select("order_id", "product_id")
-        .distinct()
-    )
-    cancelled = first_cancel.select("order_id")
-    tracked = lines.join(touched, ["order_id", "product_id"], "left_semi").unionByName(
-        lines.join(cancelled, "order_id", "left_semi")
-    ).distinct()
-    stock = prod.select("product_id", F.col("stock_qty").alias("stock"))
-    ev_lines = tracked.join(stock, "product_id", "left").select(
-        "product_id",
-        F.lit(None).cast("long").alias("seq"),
-        F.lit(INITIAL_LINE).alias("kind"),
-        "order_id",
-        "line_id",
-        F.col("order_qty").alias("qty"),
-        "stock",
-        F.lit(None).cast("boolean").alias("valid"),
-        F.lit(None).cast("boolean").alias("header_now"),
-    )
-    cancel_pairs = (
-        tracked.join(cancelled, "order_id", "left_semi").select("order_id", "product_id")
-        .unionByName(
-            changes.where((F.col("action") == "insert") & F.col("product_id").isNotNull())
-            .join(cancelled, "order_id", "left_semi")
-            .select("order_id", "product_id")
+    changes = (
+        req.where(F.col("action").isin(list(RUN_KINDS)) & F.col("product_id").isNotNull())
+        .join(in_headers, "order_id", "left")
+        .join(first_cancel, "order_id", "left")
+        .select(
+            "product_id", "order_id", "seq", kind.alias("kind"), F.col("quantity").alias("qty"),
+            _header_now().alias("header_now"),
         )
-        .distinct()
     )
-    cancels = req.where(F.col("action") == "cancel").select("seq", "order_id")
-    ev_cancels = cancels.join(cancel_pairs, "order_id").join(stock, "product_id", "left").select(
-        "product_id",
+    lines = t.order_lines.select("line_id", "order_id", "product_id", "order_qty").distinct()
+    requested = lines.join(req.select("order_id").distinct(), "order_id", "left_semi")
+    # A cancellation reaches every product that the order has or may have been given.
+    pairs = requested.select("order_id", "product_id").union(
+        changes.where(F.col("kind") == INSERT).select("order_id", "product_id")
+    )
+    cancelled = cancels.join(pairs.distinct(), "order_id").select(
+        "product_id", "order_id", "seq", F.lit(CANCEL).alias("kind"), F.lit(None).cast("int").alias("qty"),
+        F.lit(True).alias("header_now"),
+    )
+    opening = requested.groupBy("order_id", "product_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("order_qty").alias("quantity"),
+        F.min("line_id").alias("line_key"),
+    )
+    run = settle_in_sequence(
+        changes.unionByName(cancelled)
+        .join(prod.select("product_id", F.col("stock_qty").alias("stock")), "product_id", "left")
+        .join(opening, ["order_id", "product_id"], "left")
+        .withColumn("valid", F.coalesce(F.col("qty") >= 1, F.lit(False)))
+    )
+    accepted, of_kind = F.col("result.accepted"), F.col("kind")
+    seen, found = F.col("result.seen"), F.col("result.found")
+    after = F.when(accepted, seen - F.col("result.change")).when(of_kind == INSERT, seen)
+    outcomes = run.where(of_kind != CANCEL).select(
         "seq",
-        F.lit(CANCEL).alias("kind"),
-        "order_id",
-        F.lit(None).cast("long").alias("line_id"),
-        F.lit(None).cast("int").alias("qty"),
-        "stock",
-        F.lit(None).cast("boolean").alias("valid"),
-        F.lit(None).cast("boolean").alias("header_now"),
-    )
-    folded = cut_lineage(maintenance_fold(ev_requests.unionByName(ev_lines).unionByName(ev_cancels)))
-    outcomes = folded.where(F.col("rec") == "outcome")
-    deaths = folded.where(F.col("rec") == "death").select("line_key", "died")
+        accepted.alias("accepted"),
+        F.when(F.col("stock").isNotNull(), after).alias("stock_after"),
+        F.when(~accepted, 0).when(of_kind == DELETE, found["lines"]).otherwise(1).alias("lines_affected"),
+        F.when(accepted & (of_kind == INSERT), -F.col("seq"))
+        .when(of_kind == UPDATE, found["line_key"])
+        .alias("line_key"),
+    )
+    # A deletion or cancellation takes the lines that its pair gained since the last one.
+    life = ["order_id", "product_id", "life"]
+    born = requested.select(*life[:2], F.lit(0).cast("long").alias("life"), F.col("line_id").alias("line_key")).union(
+        run.where(accepted & (of_kind == INSERT)).select(*life[:2], found["life"], -F.col("seq"))
+    )
+    ends = run.where(accepted & of_kind.isin(DELETE, CANCEL))
+    deaths = born.join(ends.select(*life[:2], found["life"].alias("life"), F.col("seq").alias("died")), life)
     return {
         "outcomes": outcomes,
-        "deaths": deaths,
+        "deaths": deaths.select("line_key", "died"),
         "lines": lines,
         "prod": prod,
         "in_headers": in_headers,
@@ -725,15 +701,13 @@ def process_line_requests(spark: SparkSession, tables) -> DataFrame:
     One outcome row per request: ``seq, action, order_id, product_id,
     return_code, status, lines_affected, stock_after``.
 
-    Inserts, updates and deletes touch one product, so they fold per product.
-    A cancellation's timing needs no fold (it always applies), so it is expanded
-    into the folds of the products with lines on the order, and the folds emit
-    when each line dies. Reads and cancellation counts are then joins against line
-    lifetimes ``[born, died)``.
+    Inserts, updates and deletes touch one product and are settled product by product.
+    A cancellation always applies and is expanded to the products with lines on the order.
+    Reads and cancellation counts are then joins against line lifetimes ``[born, died)``.
     """
     t = Tables(spark, tables)
     req = t.line_requests
-    run = _combined_fold(t)
+    run = _combined_run(t)
     outcomes, deaths, lines = run["outcomes"], run["deaths"], run["lines"]
     prod, in_headers, first_cancel = run["prod"], run["in_headers"], run["first_cancel"]
 
@@ -831,7 +805,7 @@ def stock_shortfall_by_product(spark: SparkSession, tables) -> DataFrame:
     asked = t.line_requests.where((F.col("action") == "insert") & (F.col("quantity") >= 1)).join(
         t.products.select("product_id"), "product_id", "left_semi"
     )
-    rejected = _combined_fold(t)["outcomes"].where(~F.col("accepted")).select("seq", "stock_after")
+    rejected = _combined_run(t)["outcomes"].where(~F.col("accepted")).select("seq", "stock_after")
     return (
         asked.join(rejected, "seq")
         .groupBy("product_id")
@@ -864,7 +838,7 @@ def order_line_versions(spark: SparkSession, tables) -> DataFrame:
     req = t.line_requests.select(
         "seq", "action", "order_id", "product_id", "quantity", "unit_price", "discount"
     )
-    run = _combined_fold(t)
+    run = _combined_run(t)
     outcomes, deaths = run["outcomes"], run["deaths"]
     columns = ["order_id", "product_id", "order_qty", "unit_price", "discount"]
 

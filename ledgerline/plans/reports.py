@@ -649,7 +649,7 @@ WHERE h.order_id IN (SELECT l.order_id FROM order_lines l JOIN products p
 
 
 def products_shipped_to_country(
-    spark: SparkSession, tables, country_code: str = "France"
+    spark: SparkSession, tables, country_code: str = "FR"
 ) -> DataFrame:
     """Distinct names of products on orders shipped to ``country_code``."""
     t = _t(spark, tables)
@@ -665,7 +665,7 @@ def products_shipped_to_country(
 PRODUCTS_SHIPPED_TO_COUNTRY_SQL = """
 SELECT DISTINCT p.name AS product_name FROM products p
 WHERE p.product_id IN (SELECT l.product_id FROM order_lines l JOIN order_headers h
-                       ON h.order_id = l.order_id WHERE h.ship_country_code = 'France')
+                       ON h.order_id = l.order_id WHERE h.ship_country_code = 'FR')
 """
 
 

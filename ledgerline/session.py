@@ -6,7 +6,9 @@ for tests and local runs, where the caller owns the session.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(
@@ -74,3 +76,14 @@ def cut_lineage(df):
     """
     require_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, written to a table of their own in the checkpoint folder.
+
+    Like :func:`cut_lineage`, but the optimiser starts afresh: a checkpoint keeps what it knows
+    of every column, which makes the plans of jobs with many derived columns grow from pass to pass.
+    """
+    path = f"{require_checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -44,7 +44,7 @@ def cases():
             {"since": day},
             {"l.product_id = p.product_id":
              f"l.product_id = p.product_id AND l.modified_at >= TIMESTAMP '{day}'"}),
-        "products_shipped_to_country": ({"country_code": country}, {"France": country}),
+        "products_shipped_to_country": ({"country_code": country}, {"'FR'": f"'{country}'"}),
         "vendor_product_categories": ({"vendor": vendor}, {"Specialty Biscuits, Ltd.": vendor}),
     }
 
@@ -59,3 +59,10 @@ def test_report_with_matching_parameters(spark, job):
     want = duck(tables_dir(FOLDER)).execute(statement).fetchall()
     assert want
     assert_same_rows(getattr(reports, job)(spark, tables_dir(FOLDER), **parameters).collect(), want)
+
+
+def test_default_country_has_shipments(spark):
+    """The default is a code as the tables hold it, so the plain call reports products."""
+    want = duck(tables_dir("sf0.1")).execute(reports.PRODUCTS_SHIPPED_TO_COUNTRY_SQL).fetchall()
+    assert_same_rows(reports.products_shipped_to_country(spark, tables_dir("sf0.1")).collect(), want)
+    assert want

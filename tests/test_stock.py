@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from ledgerline.operators.stock import admit_in_sequence
+from ledgerline.operators import stock
+from ledgerline.operators.stock import CANCEL, DELETE, INSERT, UPDATE, admit_in_sequence, settle_in_sequence
 
 
 def model(rows):
@@ -57,3 +58,63 @@ def test_product_with_large_stock_and_most_requests(spark):
 def test_no_requests(spark):
     df = spark.createDataFrame([], "product_id long, seq long, qty int, stock int")
     assert admit_in_sequence(df).collect() == []
+
+
+def one_by_one(events, opening):
+    """Handle each event in turn: accepted, and the stock it saw."""
+    left, lines, amended, out = {}, {}, set(), {}
+    for product, order, seq, kind, qty, start, valid, header in sorted(events, key=lambda e: e[2]):
+        seen = left.setdefault(product, start)
+        pair = lines.setdefault((product, order), dict(opening.get((product, order), {})))
+        known, ok, change = start is not None, False, 0
+        if kind == INSERT and valid and known and qty <= seen:
+            ok, change, pair[-seq] = True, qty, qty
+        elif kind == UPDATE and len(pair) == 1 and not amended & pair.keys():
+            (key, old), = pair.items()
+            new = old if qty is None else qty
+            ok = (qty is None or qty >= 1) and (not known or new - old <= seen)
+            if ok:
+                change, pair[key] = new - old, new
+                amended.add(key)
+        elif kind == DELETE and header and pair:
+            ok, change = True, -sum(pair.values())
+            pair.clear()
+        elif kind == CANCEL:
+            ok = True
+            pair.clear()
+        if known:
+            left[product] = seen - change
+        out[product, seq] = (ok, seen if known else None)
+    return out
+
+
+@pytest.mark.parametrize("stretch, sheet", [(20_000, 7), (60, 8)])
+def test_settling_matches_handling_one_by_one(spark, monkeypatch, stretch, sheet):
+    """Most events are of one product; its stock is short, and rises when lines are deleted."""
+    monkeypatch.setattr(stock, "STRETCH", stretch)
+    monkeypatch.setattr(stock, "SHEET", sheet)
+    rng = random.Random(11)
+    start = {1: 60, 2: None, 3: 0, 4: 10_000, 5: -3}
+    opening = {(p, o): {1000 * p + 10 * o + i: rng.randint(0, 9) for i in range(rng.randint(0, 2))} for p in start for o in range(12)}
+    events = []
+    for seq in range(1, 500):
+        product = 1 if rng.random() < 0.7 else rng.randint(2, 5)
+        kind = rng.choice([INSERT] * 3 + [UPDATE] * 3 + [DELETE, CANCEL])
+        qty = rng.choice([None, 0, *range(1, 30)]) if kind == UPDATE else rng.randint(1, 30)
+        events.append((product, rng.randint(0, 15), seq, kind, qty, start[product], rng.random() < 0.9, rng.random() < 0.9))
+    rows = []
+    for e in events:
+        pair = opening.get(e[:2], {})
+        rows.append((*e, len(pair), sum(pair.values()), min(pair, default=None)))
+    rng.shuffle(rows)
+    schema = (
+        "product_id long, order_id long, seq long, kind int, qty int, stock int, valid boolean, "
+        "header_now boolean, lines long, quantity long, line_key long"
+    )
+    found = settle_in_sequence(spark.createDataFrame(rows, schema))
+    got = {
+        (r.product_id, r.seq): (r.result.accepted, r.result.seen if r.stock is not None else None)
+        for r in found.collect()
+    }
+    assert got == one_by_one(events, opening)
+    assert settle_in_sequence(spark.createDataFrame([], schema)).count() == 0
