@@ -13,40 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions import exact_line_amount
 from ledgerline.operators import scd
 from ledgerline.operators.history import change_history
 from ledgerline.plans import dimensions, ingest, orders
 from ledgerline.sources import TABLE_DDL, Tables
-from ledgerline.streaming.replay import (
-    KeyedReplay,
-    OrderedReplay,
+from ledgerline.streaming.replay import OrderedReplay, run_available
+from ledgerline.streaming.results import (
     default_state_dir,
     file_stream,
-    run_available,
+    latest,
+    rows_of,
+    store_results,
+    with_history,
 )
 
 
-def _run(
-    spark: SparkSession,
-    job: str,
-    table: str,
-    tables_dir: str,
-    source: str | None,
-    state_dir: str | None,
-    keys: list[str],
-    recompute,
-    max_files_per_trigger: int,
-    prepare=None,
-) -> KeyedReplay:
-    state_dir = state_dir or default_state_dir(spark, job, tables_dir, source)
-    handler = KeyedReplay(state_dir, keys, recompute)
-    stream = file_stream(spark, table, tables_dir, source, max_files_per_trigger)
-    if prepare is not None:
-        stream = prepare(stream)
-    run_available(stream, handler)
-    return handler
-
-
 def stream_scd_type2(
     spark: SparkSession,
     tables_dir: str,
@@ -56,20 +38,20 @@ def stream_scd_type2(
 ) -> DataFrame:
     """Merge the customer feed, read as a stream, into the versioned dimension.
 
-    The touched ids are re-derived from all their logged feed rows, so a batch
+    The ids a micro-batch touches are derived again from all their feed rows, so a batch
     arriving after a later one still lands in ``feed_date`` order and a re-sent
     batch changes nothing.
     """
+    columns = ["id", "version", "name", "address", "city", "start_date", "end_date", "current_flag"]
+    state_dir = state_dir or default_state_dir(spark, "stream_scd_type2", tables_dir, source)
+    feed = file_stream(spark, "customer_feed", tables_dir, source, max_files_per_trigger)
 
-    def recompute(rows: DataFrame) -> DataFrame:
-        out = scd.type2(dimensions.feed_batches(rows), "id", "feed_date", dimensions.TRACKED)
-        return out.select(
-            "id", "version", "name", "address", "city", "start_date", "end_date", "current_flag"
-        )
+    def versions(histories: DataFrame) -> DataFrame:
+        daily = dimensions.feed_batches(rows_of(histories, feed.schema))
+        return scd.type2(daily, "id", "feed_date", dimensions.TRACKED).select(columns)
 
-    h = _run(spark, "stream_scd_type2", "customer_feed", tables_dir, source, state_dir,
-             ["id"], recompute, max_files_per_trigger)
-    return h.current(spark)
+    store_results(with_history(feed, "id"), state_dir, versions)
+    return latest(spark, state_dir, ["id"])
 
 
 def stream_subject_requests(
@@ -79,20 +61,21 @@ def stream_subject_requests(
     state_dir: str | None = None,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
-    """Apply elective change requests read as a stream; per student the history
-    is re-derived from all its logged requests in ``seq`` order."""
+    """Apply elective change requests read as a stream; the history of each student with
+    new requests is derived again from all the student's requests in ``seq`` order."""
+    state_dir = state_dir or default_state_dir(spark, "stream_subject_requests", tables_dir, source)
+    requests = file_stream(spark, "subject_requests", tables_dir, source, max_files_per_trigger)
+    asked = requests.select("student_id", "subject_id", "seq")
 
-    def recompute(rows: DataFrame) -> DataFrame:
-        return change_history(rows, "student_id", "subject_id", "seq").select(
-            "student_id", "version", "subject_id", "is_valid"
-        )
+    def assignments(histories: DataFrame) -> DataFrame:
+        found = change_history(rows_of(histories, asked.schema), "student_id", "subject_id", "seq")
+        return found.select("student_id", "version", "subject_id", "is_valid")
 
-    h = _run(spark, "stream_subject_requests", "subject_requests", tables_dir, source,
-             state_dir, ["student_id"], recompute, max_files_per_trigger)
-    return h.current(spark)
+    store_results(with_history(asked, "student_id"), state_dir, assignments)
+    return latest(spark, state_dir, ["student_id"])
 
 
-def _place_replay(spark, tables_dir, source, state_dir, max_files_per_trigger) -> KeyedReplay:
+def _place_replay(spark, tables_dir, source, state_dir, max_files_per_trigger) -> OrderedReplay:
     products = Tables(spark, tables_dir).products
 
     def resume(prior: DataFrame | None, rows: DataFrame) -> DataFrame:
@@ -166,39 +149,37 @@ def stream_daily_product_sales(
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """Per product and calendar day of ``modified_at``: distinct lines, quantity
-    and exact revenue. A late line re-derives only its own (product, day)."""
-    from ledgerline.functions import exact_line_amount
-
-    def recompute(rows: DataFrame) -> DataFrame:
-        lines = rows.select(
-            "line_id", "product_id", "day", "order_qty", "unit_price", "discount"
-        ).distinct()
-        return lines.groupBy("product_id", "day").agg(
+    and exact revenue. Seen lines and running totals are kept in Spark's state, so a
+    late line updates its day."""
+    state_dir = state_dir or default_state_dir(spark, "stream_daily_product_sales", tables_dir, source)
+    lines = file_stream(spark, "order_lines", tables_dir, source, max_files_per_trigger)
+    amount = F.sum(exact_line_amount("order_qty", "unit_price", "discount"))
+    sales = (
+        lines.dropDuplicates(["line_id"])
+        .groupBy("product_id", F.to_date("modified_at").alias("day"))
+        .agg(
             F.count(F.lit(1)).alias("lines"),
             F.coalesce(F.sum("order_qty"), F.lit(0)).cast("long").alias("quantity"),
-            F.coalesce(
-                F.sum(exact_line_amount("order_qty", "unit_price", "discount")),
-                F.lit(0),
-            ).cast("decimal(38,8)").alias("revenue"),
+            F.coalesce(amount, F.lit(0)).cast("decimal(38,8)").alias("revenue"),
         )
-
-    h = _run(
-        spark, "stream_daily_product_sales", "order_lines", tables_dir, source, state_dir,
-        ["product_id", "day"], recompute, max_files_per_trigger,
-        prepare=lambda s: s.withColumn("day", F.to_date("modified_at")),
     )
-    return h.current(spark)
+    store_results(sales, state_dir)
+    return latest(spark, state_dir, ["product_id", "day"])
 
 
-def _ingest_replay(spark, tables_dir, source, state_dir, max_files_per_trigger) -> KeyedReplay:
+def _ingested(spark, tables_dir, source, state_dir, max_files_per_trigger) -> DataFrame:
+    """Every line once, with its reasons for quarantine."""
+    state_dir = state_dir or default_state_dir(spark, "stream_ingest_order_lines", tables_dir, source)
     t = Tables(spark, tables_dir)
     headers, products = t.order_headers, t.products
-
-    def recompute(rows: DataFrame) -> DataFrame:
-        return ingest.line_reasons(rows, headers, products)
-
-    return _run(spark, "stream_ingest_order_lines", "order_lines", tables_dir, source,
-                state_dir, ["line_id"], recompute, max_files_per_trigger)
+    lines = file_stream(spark, "order_lines", tables_dir, source, max_files_per_trigger)
+    store_results(
+        lines.dropDuplicates(["line_id"]),
+        state_dir,
+        lambda new: ingest.line_reasons(new, headers, products),
+        mode="append",
+    )
+    return latest(spark, state_dir, ["line_id"])
 
 
 def stream_ingest_order_lines(
@@ -210,8 +191,8 @@ def stream_ingest_order_lines(
 ) -> DataFrame:
     """Ingest order lines read as a stream: repeats of a line id are dropped across
     micro-batches and invalid lines are kept apart with their reasons."""
-    h = _ingest_replay(spark, tables_dir, source, state_dir, max_files_per_trigger)
-    return h.current(spark).where(F.size("reasons") == 0).select(ingest.LINE_COLUMNS)
+    lines = _ingested(spark, tables_dir, source, state_dir, max_files_per_trigger)
+    return lines.where(F.size("reasons") == 0).select(ingest.LINE_COLUMNS)
 
 
 def stream_ingest_order_lines_tables(
@@ -222,8 +203,7 @@ def stream_ingest_order_lines_tables(
     max_files_per_trigger: int = 1,
 ) -> dict[str, DataFrame]:
     """Clean lines and the quarantine (lines with reasons) after the stream run."""
-    h = _ingest_replay(spark, tables_dir, source, state_dir, max_files_per_trigger)
-    cur = h.current(spark)
+    cur = _ingested(spark, tables_dir, source, state_dir, max_files_per_trigger)
     return {
         "order_lines": cur.where(F.size("reasons") == 0).select(ingest.LINE_COLUMNS),
         "quarantine": cur.where(F.size("reasons") > 0),

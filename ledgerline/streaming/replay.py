@@ -1,137 +1,25 @@
-"""Keyed recomputation over a stream of table files.
+"""A run that is sequential per key and resumes where late rows begin.
 
-Several maintenance runs are sequential per key (per product, per customer, per
-student): a row that arrives late can change the outcome of rows already
-processed for the same key. :class:`KeyedReplay` makes such a run exact whatever
-the micro-batch boundaries, arrival order or restarts:
-
-1. every micro-batch is appended to a *log* (Parquet, partitioned by micro-batch
-   and by a hash bucket of the key);
-2. the keys the micro-batch touched are recomputed from their whole logged
-   history; only the touched buckets of the log are read (partition pruning);
-3. the recomputed rows and the touched keys are written under the micro-batch id.
-
-The current result of a key is the output of the latest micro-batch that touched
-it. Writes of a micro-batch overwrite that micro-batch's partitions, and the
-streaming checkpoint re-runs an unfinished micro-batch with the same id and the
-same files, so a restart never applies a batch twice or loses one.
+Placing order lines depends on every earlier request of the product. One product can hold a large
+share of all requests, too many to keep and redo as one state value. :class:`OrderedReplay`
+therefore logs the requests and redoes a product only from the earliest new one.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import require_checkpoint_dir
-from ledgerline.sources import TABLE_DDL, table_path
+from ledgerline.streaming.results import BATCH
 
-BATCH = "micro_batch"
 BUCKET = "key_bucket"
 # tasks writing one bucket of an ordered replay's results
 WRITE_SLICES = 4
 
 
-def file_stream(
-    spark: SparkSession,
-    name: str,
-    tables_dir: str | None = None,
-    source: str | None = None,
-    max_files_per_trigger: int = 1,
-) -> DataFrame:
-    """Table ``name`` read as a stream of Parquet files with its declared schema.
-
-    ``source`` is a folder receiving the table's files; without it the table file
-    in ``tables_dir`` is streamed.
-    """
-    reader = (
-        spark.readStream.schema(TABLE_DDL[name])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-    )
-    if source is not None:
-        return reader.parquet(source)
-    path = table_path(tables_dir, name)
-    if "://" in path or os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-
-
-def default_state_dir(spark: SparkSession, job: str, *inputs: str | None) -> str:
-    """A state folder for ``job`` in the shared folder named for checkpoints, distinct for
-    distinct inputs. Spark gives every session a folder of its own in there; the state lies
-    beside these, so a later session resumes."""
-    digest = hashlib.sha1("|".join(str(i) for i in inputs).encode()).hexdigest()[:12]
-    shared = os.path.dirname(require_checkpoint_dir(spark).rstrip("/"))
-    return os.path.join(shared, "ledgerline-streams", f"{job}-{digest}")
-
-
-class KeyedReplay:
-    """``foreachBatch`` handler that logs rows and recomputes the touched keys.
-
-    ``recompute(rows)`` receives every logged row of the touched keys (the log's
-    columns, without the partition columns) and returns the result rows of those
-    keys, which must carry the key columns.
-    """
-
-    def __init__(
-        self,
-        state_dir: str,
-        keys: Sequence[str],
-        recompute: Callable[[DataFrame], DataFrame],
-        buckets: int = 64,
-    ):
-        self.state_dir = state_dir
-        self.keys = list(keys)
-        self.recompute = recompute
-        self.buckets = buckets
-
-    def path(self, part: str) -> str:
-        return os.path.join(self.state_dir, part)
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        columns = batch.columns
-        logged = batch.withColumn(BUCKET, self._bucket())
-        where = f"{BATCH}={batch_id}"
-        logged.write.mode("overwrite").partitionBy(BUCKET).parquet(
-            os.path.join(self.path("log"), where)
-        )
-        touched = logged.select(*self.keys, BUCKET).distinct()
-        touched = touched.cache()
-        # bounded by the bucket count: drives static partition pruning of the log
-        buckets = [r[0] for r in touched.select(BUCKET).distinct().collect()]
-        log = spark.read.parquet(self.path("log")).where(
-            F.col(BUCKET).isin(buckets) & (F.col(BATCH) <= batch_id)
-        )
-        match = None
-        for k in self.keys:
-            cond = log[k].eqNullSafe(touched[k])
-            match = cond if match is None else match & cond
-        history = log.join(touched.drop(BUCKET), match, "left_semi").select(columns)
-        result = self.recompute(history)
-        result.write.mode("overwrite").parquet(os.path.join(self.path("results"), where))
-        touched.drop(BUCKET).write.mode("overwrite").parquet(
-            os.path.join(self.path("touched"), where)
-        )
-        touched.unpersist()
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The current result rows: per key, those of the latest micro-batch."""
-        touched = spark.read.parquet(self.path("touched"))
-        latest = touched.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
-        results = spark.read.parquet(self.path("results"))
-        cond = results[BATCH] == latest[BATCH]
-        for k in self.keys:
-            cond = cond & results[k].eqNullSafe(latest[k])
-        return results.join(latest, cond, "left_semi").drop(BATCH)
-
-
 def _null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> F.Column:
     match = None
     for k in keys:
@@ -150,12 +38,12 @@ def _read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-class OrderedReplay(KeyedReplay):
+class OrderedReplay:
     """``foreachBatch`` handler for runs that are sequential per key in an order
     column and can resume from the state after any row (a stock fold resumes from
     the stock left after its last accepted request).
 
-    Each micro-batch logs its rows like :class:`KeyedReplay`, but a touched key is
+    Each micro-batch logs its rows by a hash bucket of the key. A touched key is
     refolded only from ``start``, the smallest order value the micro-batch brought
     for it; results before ``start`` stay as they are. When rows arrive in order,
     a micro-batch folds only its own rows, however long the key's history, and
@@ -184,13 +72,21 @@ class OrderedReplay(KeyedReplay):
         rows_schema: str,
         buckets: int = 64,
     ):
-        super().__init__(state_dir, keys, recompute=None, buckets=buckets)
+        self.state_dir = state_dir
+        self.keys = list(keys)
+        self.buckets = buckets
         self.order = order
         self.resume = resume
         self.prior_filter = prior_filter
         self.prior_columns = list(prior_columns)
         self.rows_schema = rows_schema
 
+    def path(self, part: str) -> str:
+        return os.path.join(self.state_dir, part)
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
+
     def _current(self, touched: DataFrame, results: DataFrame) -> DataFrame:
         # per (key, micro-batch): the earliest start of any later micro-batch of
         # the key; one row per micro-batch that touched the key
@@ -280,7 +176,7 @@ class OrderedReplay(KeyedReplay):
         return self._current(touched, results).drop(BATCH, BUCKET)
 
 
-def run_available(source: DataFrame, handler: KeyedReplay) -> None:
+def run_available(source: DataFrame, handler: OrderedReplay) -> None:
     """Process every file available now in micro-batches and stop."""
     query = (
         source.writeStream.foreachBatch(handler)

@@ -61,8 +61,11 @@ def test_report_with_matching_parameters(spark, job):
     assert_same_rows(getattr(reports, job)(spark, tables_dir(FOLDER), **parameters).collect(), want)
 
 
-def test_default_country_has_shipments(spark):
-    """The default is a code as the tables hold it, so the plain call reports products."""
-    want = duck(tables_dir("sf0.1")).execute(reports.PRODUCTS_SHIPPED_TO_COUNTRY_SQL).fetchall()
-    assert_same_rows(reports.products_shipped_to_country(spark, tables_dir("sf0.1")).collect(), want)
-    assert want
+def test_default_country_is_a_two_letter_code(spark):
+    """Without arguments the report covers orders shipped to FR, as the tables write it."""
+    tables = {
+        "order_headers": spark.createDataFrame([(1, "FR"), (2, "France"), (3, "DE")], "order_id long, ship_country_code string"),
+        "order_lines": spark.createDataFrame([(1, 7), (1, 9), (2, 8), (3, 8)], "order_id long, product_id long"),
+        "products": spark.createDataFrame([(7, "Wheel"), (8, "Fork"), (9, "Wheel")], "product_id long, name string"),
+    }
+    assert [tuple(r) for r in reports.products_shipped_to_country(spark, tables).collect()] == [("Wheel",)]
