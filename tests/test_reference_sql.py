@@ -22,6 +22,8 @@ MODULES = [
     "ledgerline.plans.electives",
     "ledgerline.plans.analytics",
     "ledgerline.plans.ingest",
+    "ledgerline.plans.sales_history",
+    "ledgerline.plans.order_star",
 ]
 
 # jobs whose statement depends on the clock or on approximations are compared elsewhere
