@@ -20,10 +20,14 @@ from ledgerline.llm.tokenizers_io import default_tokenizer
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language the model, learned from those with a label, recognises."""
+    """Documents whose language the model, learned from those with a label, recognises; all of
+    them if none has a label."""
+    model = fit(docs)
+    if not model.languages:
+        return docs
     # Other columns travel under neutral names, which the prediction's own cannot clash with.
     neutral = {c: c if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)}
-    found = identify(docs.withColumnsRenamed(neutral), fit(docs), *neutral.values())
+    found = identify(docs.withColumnsRenamed(neutral), model, *neutral.values())
     return found.where("not rejected").select(*[F.col(n).alias(c) for c, n in neutral.items()])
 
 
