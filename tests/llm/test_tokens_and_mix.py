@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from training_samples import documents, empty, texts
 
-from corpus_pipeline import packed
+from corpus_pipeline import known_language, packed
 from ledgerline.llm.mixing import curriculum, mixed_documents
 from ledgerline.llm.packing import pack
 from ledgerline.llm.token_counts import count_tokens, stored_counts
@@ -144,3 +144,8 @@ def test_empty_tables(spark, scratch_dir):
     cache = os.path.join(scratch_dir, f"counts-{uuid.uuid4().hex}")
     for rows in (pack(none, default_tokenizer()), curriculum(none), count_tokens(none, default_tokenizer(), cache)):
         assert rows.count() == 0
+
+
+def test_documents_stay_where_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert known_language(spark, docs, "").count() == 2
