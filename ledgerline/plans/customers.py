@@ -1,4 +1,4 @@
-"""Customer behaviour over time: retention by cohort, lapses, and sales per version of a customer."""
+"""Customer behaviour over time: retention by cohort, lapses, pauses after growth, and sales per version of a customer."""
 
 from __future__ import annotations
 
@@ -91,6 +91,74 @@ WHERE day + 90 <= (SELECT max(day) FROM o)
 """
 
 
+def customer_growth_pauses(spark: SparkSession, tables, order_days: int = 3, pause: int = 60) -> DataFrame:
+    """Customers who ordered more each time, then paused, then came back: one row per pause.
+
+    A rise is a run of at least ``order_days`` order days, each with a higher total than the one
+    before and less than ``pause`` days after it; the next order follows ``pause`` days later or
+    more. ``return_share`` is the returning order day's total as a part of the last one before the
+    pause. Orders without a customer or a date are left out. Orders are summed by customer and
+    day first, so a customer's window is bounded by the calendar.
+    """
+    orders = Tables(spark, tables).order_headers.select("customer_id", F.to_date("order_date").alias("day"), "total_due")
+    daily = orders.dropna(subset=["customer_id", "day"]).groupBy("customer_id", "day").agg(F.sum("total_due").alias("total"))
+    own = Window.partitionBy("customer_id").orderBy("day")
+    rises = (F.col("total") > F.lag("total").over(own)) & (F.date_diff("day", F.lag("day").over(own)) < pause)
+    steps = daily.select(
+        "*",
+        F.when(rises, 0).otherwise(1).alias("starts"),
+        F.lead(F.struct("day", "total")).over(own).alias("following"),
+    )
+    runs = (
+        steps.withColumn("run", F.sum("starts").over(own))
+        .groupBy("customer_id", "run")
+        .agg(
+            F.min("day").alias("rise_from"),
+            F.max("day").alias("rise_to"),
+            F.count(F.lit(1)).alias("order_days"),
+            F.min_by("total", "day").alias("first_total"),
+            F.max_by("total", "day").alias("last_total"),
+            F.max_by("following", "day").alias("following"),
+        )
+    )
+    paused = F.date_diff("following.day", "rise_to")
+    return runs.where((F.col("order_days") >= order_days) & (paused >= pause)).select(
+        "customer_id",
+        "rise_from",
+        "rise_to",
+        "order_days",
+        F.col("first_total").cast("decimal(29,4)").alias("first_total"),
+        F.col("last_total").cast("decimal(29,4)").alias("last_total"),
+        F.col("following.day").alias("returned_on"),
+        paused.alias("pause_days"),
+        (F.col("following.total").cast("double") / F.col("last_total").cast("double")).alias("return_share"),
+    )
+
+
+CUSTOMER_GROWTH_PAUSES_SQL = """
+WITH d AS (SELECT customer_id, CAST(order_date AS DATE) AS day, sum(total_due) AS total FROM order_headers
+           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL),
+back AS (SELECT n.customer_id, n.day AS returned_on, n.total AS return_total, max(b.day) AS rise_to
+         FROM d n JOIN d b ON b.customer_id = n.customer_id AND b.day < n.day
+         GROUP BY ALL HAVING n.day - max(b.day) >= 60),
+-- A rise begins on the latest day that is no higher step within 60 days of the order day before it.
+first AS (SELECT * FROM d WHERE NOT coalesce(total > (
+            SELECT max_by(b.total, b.day) FROM d b
+            WHERE b.customer_id = d.customer_id AND b.day < d.day
+            HAVING d.day - max(b.day) < 60), FALSE)),
+rise AS (SELECT back.*, (SELECT max(f.day) FROM first f
+                         WHERE f.customer_id = back.customer_id AND f.day <= back.rise_to) AS rise_from FROM back)
+SELECT r.customer_id, r.rise_from, r.rise_to, count(*) AS order_days,
+       CAST(min_by(d.total, d.day) AS DECIMAL(29,4)) AS first_total,
+       CAST(max_by(d.total, d.day) AS DECIMAL(29,4)) AS last_total, r.returned_on,
+       CAST(r.returned_on - r.rise_to AS INTEGER) AS pause_days,
+       CAST(r.return_total AS DOUBLE) / CAST(max_by(d.total, d.day) AS DOUBLE) AS return_share
+FROM rise r JOIN d ON d.customer_id = r.customer_id AND d.day BETWEEN r.rise_from AND r.rise_to
+GROUP BY r.customer_id, r.rise_from, r.rise_to, r.returned_on, r.return_total
+HAVING count(*) >= 3
+"""
+
+
 def sales_by_customer_version(spark: SparkSession, tables) -> DataFrame:
     """Orders and their total for every version of a customer, by the version valid on the
     order day.
