@@ -11,23 +11,26 @@ ones stays below a limit. Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import table_of, written
 
-# kind, pattern, group whose length counts, least length.
+# kind, pattern, group whose length counts, least length. A look at the next or the last
+# character comes first: it changes no match, and lets most positions of a text fail at once.
 KNOWN = (
     (
         "assign",
-        r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?=[PpSsTtAa])((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         2,
         8,
     ),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
-    ("hex", r"[0-9a-f]{32,}", 0, 32),
+    ("hex", r"(?<![0-9a-f])[0-9a-f]{32,}", 0, 32),
 )
-TOKEN_PATTERN = r"[A-Za-z0-9+/_-]{20,}"
+TOKEN_PATTERN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 # What a token may be written in, the first that fits: name, pattern, alphabet in order.
 DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 ENCODINGS = (
@@ -68,10 +71,16 @@ def spans_of(text: Column, pattern: str, group: int = 0) -> Column:
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(none))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used. Inside a lambda
+    Spark computes a repeated expression anew each time."""
+    return F.transform(F.array(value), use)[0]
+
+
 def tail(z: Column) -> Column:
     """P(Z > z) of the standard normal distribution, by a logistic approximation."""
-    z = F.greatest(F.least(z, F.lit(8.0)), F.lit(-8.0))
-    return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
+    within = F.greatest(F.least(z, F.lit(8.0)), F.lit(-8.0))
+    return once(within, lambda z: 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z)))
 
 
 def randomness(token: Column) -> Column:
@@ -89,9 +98,7 @@ def randomness(token: Column) -> Column:
         values = F.transform(
             F.filter(F.split(token, ""), lambda c: c != ""), lambda c: F.instr(alphabet, c) - 0.5
         )
-        return F.transform(
-            F.array(F.struct(values.alias("v"), size.alias("size"))), lambda x: tests(x["v"], x["size"])
-        )[0]
+        return once(F.struct(values.alias("v"), size.alias("size")), lambda x: tests(x["v"], x["size"]))
 
     def tests(values: Column, size: Column) -> Column:
         n = F.size(values).cast("double")
@@ -111,11 +118,13 @@ def randomness(token: Column) -> Column:
         pairs = F.filter(F.arrays_zip(values.alias("a"), following.alias("b")), lambda p: p["b"].isNotNull())
         half = size / 2
         high = F.size(F.filter(values, lambda v: v > half)).cast("double")
-        low = n - high
         runs = 1 + F.size(F.filter(pairs, lambda p: (p["a"] > half) != (p["b"] > half)))
-        mean = 2 * high * low / n + 1
-        spread = F.sqrt(F.greatest((mean - 1) * (mean - 2) / (n - 1), F.lit(1e-9)))
-        in_runs = 2 * tail(F.abs(runs - mean) / spread)
+
+        def from_mean(mean: Column) -> Column:
+            spread = F.sqrt(F.greatest((mean - 1) * (mean - 2) / (n - 1), F.lit(1e-9)))
+            return F.abs(runs - mean) / spread
+
+        in_runs = 2 * tail(once(once(high, lambda h: 2 * h * (n - h) / n + 1), from_mean))
 
         centre = size / 2
         along = total(F.transform(pairs, lambda p: (p["a"] - centre) * (p["b"] - centre)))
