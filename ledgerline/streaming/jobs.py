@@ -1,7 +1,7 @@
 """Maintenance runs fed by Structured Streaming.
 
-Each job streams one table's files (micro-batches of ``max_files_per_trigger``
-files), keeps its state in ``state_dir`` (by default under the session's
+Each job streams one table's files (in micro-batches of ``max_files_per_trigger``
+files, or by size), keeps its state in ``state_dir`` (by default under the session's
 checkpoint folder) and returns the current result once every available file is
 processed. Running a job again with the same state folder resumes: files already
 processed are skipped and new ones are merged. The final result equals the batch
@@ -34,7 +34,7 @@ def stream_scd_type2(
     tables_dir: str,
     source: str | None = None,
     state_dir: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Merge the customer feed, read as a stream, into the versioned dimension.
 
@@ -59,7 +59,7 @@ def stream_subject_requests(
     tables_dir: str,
     source: str | None = None,
     state_dir: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Apply elective change requests read as a stream; the history of each student with
     new requests is derived again from all the student's requests in ``seq`` order."""
@@ -116,7 +116,7 @@ def stream_place_order_lines(
     tables_dir: str,
     source: str | None = None,
     state_dir: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Place insert requests read as a stream. A micro-batch refolds each product
     it touches from the earliest request it brought for it, starting from the
@@ -132,7 +132,7 @@ def stream_place_order_lines_tables(
     tables_dir: str,
     source: str | None = None,
     state_dir: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> dict[str, DataFrame]:
     """Outcomes and products with lowered stock after the stream run."""
     h = _place_replay(spark, tables_dir, source, state_dir, max_files_per_trigger)
@@ -146,7 +146,7 @@ def stream_daily_product_sales(
     tables_dir: str,
     source: str | None = None,
     state_dir: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per product and calendar day of ``modified_at``: distinct lines, quantity
     and exact revenue. Seen lines and running totals are kept in Spark's state, so a
@@ -187,7 +187,7 @@ def stream_ingest_order_lines(
     tables_dir: str,
     source: str | None = None,
     state_dir: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Ingest order lines read as a stream: repeats of a line id are dropped across
     micro-batches and invalid lines are kept apart with their reasons."""
@@ -200,7 +200,7 @@ def stream_ingest_order_lines_tables(
     tables_dir: str,
     source: str | None = None,
     state_dir: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> dict[str, DataFrame]:
     """Clean lines and the quarantine (lines with reasons) after the stream run."""
     cur = _ingested(spark, tables_dir, source, state_dir, max_files_per_trigger)

@@ -22,6 +22,8 @@ from ledgerline.session import require_checkpoint_dir
 from ledgerline.sources import TABLE_DDL, table_path
 
 BATCH = "micro_batch"
+# A micro-batch costs seconds whatever it holds, so files of a table at rest are taken together up to this size.
+MICRO_BATCH_BYTES = 512 * 1024 * 1024
 # Microseconds must survive the way through the state.
 JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
@@ -31,17 +33,20 @@ def file_stream(
     name: str,
     tables_dir: str | None = None,
     source: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Table ``name`` read as a stream of Parquet files with its declared schema.
 
-    ``source`` is a folder receiving the table's files; without it the table file
-    in ``tables_dir`` is streamed.
+    ``source`` is a folder receiving the table's files, one to a micro-batch unless
+    ``max_files_per_trigger`` says otherwise. Without it the table in ``tables_dir`` is
+    streamed; its files are then taken by size (``MICRO_BATCH_BYTES``), so the number of
+    micro-batches follows the amount of data and not the number of files.
     """
-    reader = (
-        spark.readStream.schema(TABLE_DDL[name])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-    )
+    reader = spark.readStream.schema(TABLE_DDL[name])
+    if source is None and max_files_per_trigger is None:
+        reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or 1)
     if source is not None:
         return reader.parquet(source)
     path = table_path(tables_dir, name)

@@ -123,3 +123,28 @@ def test_stream_without_insert_requests(spark):
     got = jobs.stream_place_order_lines(spark, where, source=folder, state_dir=state)
     assert got.collect() == []
     assert got.columns == orders.place_order_lines(spark, where).columns
+
+
+TABLE_AT_REST = [
+    ("order_lines", jobs.stream_daily_product_sales, None),
+]
+
+
+@pytest.mark.parametrize("table,stream_job,batch_job", TABLE_AT_REST, ids=[c[1].__name__ for c in TABLE_AT_REST])
+def test_small_files_of_a_table_share_a_micro_batch(spark, table, stream_job, batch_job):
+    where = tables_dir("odd")
+    folder = tempfile.mkdtemp(prefix="many-files-")
+    for name in os.listdir(where):
+        if name != f"{table}.parquet":
+            os.symlink(os.path.join(where, name), os.path.join(folder, name))
+    _, files = split_files(table, where, parts=5)
+    os.mkdir(os.path.join(folder, f"{table}.parquet"))
+    release(files, os.path.join(folder, f"{table}.parquet"))
+    state = tempfile.mkdtemp(prefix="state-")
+    got = stream_job(spark, folder, state_dir=state).collect()
+    if batch_job is None:
+        assert sum(r.lines for r in got) == spark.read.parquet(f"{where}/order_lines.parquet").select("line_id").distinct().count()
+    else:
+        assert normalise(got) == normalise(batch_job(spark, where).collect())
+    written = [d for d in os.listdir(os.path.join(state, "results")) if d.startswith("micro_batch=")]
+    assert len(written) == 1
