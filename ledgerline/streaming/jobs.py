@@ -47,7 +47,7 @@ def stream_scd_type2(
     feed = file_stream(spark, "customer_feed", tables_dir, source, max_files_per_trigger)
 
     def versions(histories: DataFrame) -> DataFrame:
-        daily = dimensions.feed_batches(rows_of(histories, feed.schema))
+        daily = dimensions.feed_batches(rows_of(histories))
         return scd.type2(daily, "id", "feed_date", dimensions.TRACKED).select(columns)
 
     store_results(with_history(feed, "id"), state_dir, versions)
@@ -68,7 +68,7 @@ def stream_subject_requests(
     asked = requests.select("student_id", "subject_id", "seq")
 
     def assignments(histories: DataFrame) -> DataFrame:
-        found = change_history(rows_of(histories, asked.schema), "student_id", "subject_id", "seq")
+        found = change_history(rows_of(histories), "student_id", "subject_id", "seq")
         return found.select("student_id", "version", "subject_id", "is_valid")
 
     store_results(with_history(asked, "student_id"), state_dir, assignments)

@@ -11,12 +11,10 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerline.session import require_checkpoint_dir
 from ledgerline.sources import TABLE_DDL, table_path
@@ -24,8 +22,8 @@ from ledgerline.sources import TABLE_DDL, table_path
 BATCH = "micro_batch"
 # A micro-batch costs seconds whatever it holds, so files of a table at rest are taken together up to this size.
 MICRO_BATCH_BYTES = 512 * 1024 * 1024
-# Microseconds must survive the way through the state.
-JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
+# Part of the state folder's name; state of an earlier layout cannot be resumed.
+LAYOUT = "2"
 
 
 def file_stream(
@@ -59,32 +57,23 @@ def default_state_dir(spark: SparkSession, job: str, *inputs: str | None) -> str
     """A state folder for ``job`` in the shared folder named for checkpoints, distinct for
     distinct inputs. Spark gives every session a folder of its own in there; the state lies
     beside these, so a later session resumes."""
-    digest = hashlib.sha1("|".join(str(i) for i in inputs).encode()).hexdigest()[:12]
+    digest = hashlib.sha1("|".join(str(i) for i in (LAYOUT, *inputs)).encode()).hexdigest()[:12]
     shared = os.path.dirname(require_checkpoint_dir(spark).rstrip("/"))
     return os.path.join(shared, "ledgerline-streams", f"{job}-{digest}")
 
 
 def with_history(stream: DataFrame, key: str) -> DataFrame:
-    """For every key with new rows, all its rows so far, as ``key`` (text) and ``row`` (JSON).
+    """For every key with new rows, all its rows so far, as the array ``rows``.
 
     The rows are kept in Spark's state store. A job that depends on the order of a key's rows
     can so be redone for the keys a micro-batch touches, however late a row arrives.
     """
+    return stream.groupBy(F.col(key).alias("key")).agg(F.collect_list(F.struct(*stream.columns)).alias("rows"))
 
-    def add(_, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = list(state.get[0]) if state.exists else []
-        for frame in frames:
-            rows += frame["row"].tolist()
-        state.update((rows,))
-        yield pd.DataFrame({"row": rows})
 
-    rows = stream.select(F.col(key).cast("string").alias("key"), F.to_json(F.struct("*"), JSON).alias("row"))
-    return rows.groupBy("key").applyInPandasWithState(add, "row string", "rows array<string>", "update", "NoTimeout")
-
-
-def rows_of(histories: DataFrame, schema: StructType) -> DataFrame:
+def rows_of(histories: DataFrame) -> DataFrame:
     """The rows of :func:`with_history` with their columns."""
-    return histories.select(F.from_json("row", schema, JSON).alias("row")).select("row.*")
+    return histories.select(F.inline("rows"))
 
 
 def store_results(
