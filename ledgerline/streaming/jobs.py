@@ -17,6 +17,7 @@ from ledgerline.functions import exact_line_amount
 from ledgerline.operators import scd
 from ledgerline.operators.history import change_history
 from ledgerline.plans import dimensions, ingest, orders
+from ledgerline.session import stored
 from ledgerline.sources import TABLE_DDL, Tables
 from ledgerline.streaming.replay import OrderedReplay, run_available
 from ledgerline.streaming.results import (
@@ -68,7 +69,8 @@ def stream_subject_requests(
     asked = requests.select("student_id", "subject_id", "seq")
 
     def assignments(histories: DataFrame) -> DataFrame:
-        found = change_history(rows_of(histories), "student_id", "subject_id", "seq")
+        # numbering reads the rows several times, and each reading would run the stateful stream again
+        found = change_history(rows_of(stored(histories, spark)), "student_id", "subject_id", "seq")
         return found.select("student_id", "version", "subject_id", "is_valid")
 
     store_results(with_history(asked, "student_id"), state_dir, assignments)
