@@ -97,6 +97,7 @@ def _place_replay(spark, tables_dir, source, state_dir, max_files_per_trigger) -
 
     job = "stream_place_order_lines"
     handler = OrderedReplay(
+        spark,
         state_dir or default_state_dir(spark, job, tables_dir, source),
         ["product_id"],
         "seq",

@@ -59,10 +59,14 @@ class OrderedReplay:
 
     The current result of a (key, order value) is the one written by the latest
     micro-batch whose ``start`` for that key was not after it.
+
+    A micro-batch is folded in the session ``spark``: the stream's own session runs without
+    adaptive execution, so every small shuffle there would keep all its tasks.
     """
 
     def __init__(
         self,
+        spark: SparkSession,
         state_dir: str,
         keys: Sequence[str],
         order: str,
@@ -72,6 +76,7 @@ class OrderedReplay:
         rows_schema: str,
         buckets: int = 64,
     ):
+        self.spark = spark
         self.state_dir = state_dir
         self.keys = list(keys)
         self.buckets = buckets
@@ -128,13 +133,12 @@ class OrderedReplay:
         return before.groupBy(*self.keys).agg(last.alias("__p")).select(*self.keys, "__p.*")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark = self.spark
         columns = batch.columns
-        logged = batch.withColumn(BUCKET, self._bucket())
         where = f"{BATCH}={batch_id}"
-        logged.write.mode("overwrite").partitionBy(BUCKET).parquet(
-            os.path.join(self.path("log"), where)
-        )
+        arrived = os.path.join(self.path("log"), where)
+        batch.withColumn(BUCKET, self._bucket()).write.mode("overwrite").partitionBy(BUCKET).parquet(arrived)
+        logged = spark.read.schema(f"{self.rows_schema}, {BUCKET} LONG").parquet(arrived)
         touched = logged.groupBy(*self.keys, BUCKET).agg(F.min(self.order).alias("start"))
         touched = touched.cache()
         # one scalar and at most one value per bucket: drive static pruning of
