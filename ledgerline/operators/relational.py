@@ -26,10 +26,14 @@ def distinct_by_key(df: DataFrame, cluster_by: Sequence[str] | str | None = None
     aggregation or join on the same columns reuses the partitioning and the
     de-duplication costs no extra shuffle. Exact copies always share the cluster
     columns, so de-duplicating inside each partition is complete.
+
+    The session's number of shuffle partitions is named explicitly, which keeps adaptive
+    execution from merging them: it goes by compressed bytes, and narrow rows take many
+    times that in the memory of the task that holds them for de-duplication and joins.
     """
     if cluster_by:
         cols = [cluster_by] if isinstance(cluster_by, str) else list(cluster_by)
-        df = df.repartition(*cols)
+        df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols)
     return df.distinct()
 
 

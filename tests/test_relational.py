@@ -2,7 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from ledgerline.operators.relational import (
+    distinct_by_key,
     global_row_number,
     rank_within_groups,
     running_sum_within_groups,
@@ -51,3 +54,10 @@ def test_global_row_number_is_a_permutation_in_order(spark):
     got = sorted((r.position, r.k) for r in global_row_number(df, ["k"]).collect())
     assert [p for p, _ in got] == list(range(1, len(rows) + 1))
     assert [k for _, k in got] == sorted(r[1] for r in rows)
+
+
+def test_distinct_rows_stay_in_all_shuffle_partitions(spark):
+    rows = spark.range(4000).select((F.col("id") % 1000).alias("order_id"), (F.col("id") % 2000).alias("line_id"))
+    found = distinct_by_key(rows, "order_id").withColumn("part", F.spark_partition_id()).collect()
+    assert len(found) == 2000
+    assert len({r.part for r in found}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
