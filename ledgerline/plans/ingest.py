@@ -29,13 +29,17 @@ LINE_COLUMNS = [
 
 
 def line_reasons(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines with a ``reasons`` array (empty for a clean line).
+    """Distinct lines with a ``reasons`` array (empty for a clean line).
 
     Exact repeats are dropped clustered on ``order_id``, so the de-duplication and
-    the join to the order headers share one shuffle; the catalogue join is chosen
-    by size (adaptive execution broadcasts a small catalogue).
+    the join to the order headers share one shuffle.
     """
-    unique = distinct_by_key(lines.select(LINE_COLUMNS), "order_id")
+    return reasons_of(distinct_by_key(lines.select(LINE_COLUMNS), "order_id"), headers, products)
+
+
+def reasons_of(unique: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines that hold no repeats, with their ``reasons``. The catalogue join is chosen by size
+    (a small catalogue is broadcast)."""
     orders = headers.select("order_id", F.lit(True).alias("__order")).distinct()
     known = products.select("product_id", F.lit(True).alias("__product")).distinct()
     flagged = unique.join(orders, "order_id", "left").join(known, "product_id", "left")

@@ -21,6 +21,7 @@ from ledgerline.session import stored
 from ledgerline.sources import TABLE_DDL, Tables
 from ledgerline.streaming.replay import OrderedReplay, run_available
 from ledgerline.streaming.results import (
+    appended,
     default_state_dir,
     file_stream,
     latest,
@@ -179,10 +180,11 @@ def _ingested(spark, tables_dir, source, state_dir, max_files_per_trigger) -> Da
     store_results(
         lines.dropDuplicates(["line_id"]),
         state_dir,
-        lambda new: ingest.line_reasons(new, headers, products),
+        # the stream has dropped all repeats, so they are not looked for again
+        lambda new: ingest.reasons_of(new, headers, products),
         mode="append",
     )
-    return latest(spark, state_dir, ["line_id"])
+    return appended(spark, state_dir)
 
 
 def stream_ingest_order_lines(

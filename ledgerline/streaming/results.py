@@ -94,6 +94,12 @@ def store_results(
     query.awaitTermination()
 
 
+def appended(spark: SparkSession, state_dir: str) -> DataFrame:
+    """All stored result rows, of a stream in append mode: it never changes a row, so no
+    micro-batch replaces those of another."""
+    return spark.read.parquet(os.path.join(state_dir, "results")).drop(BATCH)
+
+
 def latest(spark: SparkSession, state_dir: str, keys: Sequence[str]) -> DataFrame:
     """The stored result rows of the last micro-batch that had any for their key."""
     results = spark.read.parquet(os.path.join(state_dir, "results"))

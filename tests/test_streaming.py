@@ -152,3 +152,11 @@ def test_small_files_of_a_table_share_a_micro_batch(spark, table, stream_job, ba
         assert normalise(got) == normalise(batch_job(spark, where).collect())
     written = [d for d in os.listdir(os.path.join(state, "results")) if d.startswith("micro_batch=")]
     assert len(written) == 1
+
+
+def test_ingested_lines_are_read_without_a_shuffle(spark, capsys):
+    """A line is stored once and never changes, so reading the result compares no micro-batches."""
+    state = tempfile.mkdtemp(prefix="state-")
+    got = jobs.stream_ingest_order_lines(spark, tables_dir("odd"), state_dir=state)
+    got.explain()
+    assert "Exchange" not in capsys.readouterr().out
