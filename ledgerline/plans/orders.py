@@ -33,6 +33,7 @@ from ledgerline.operators.relational import (
     global_row_number,
     running_sum_within_groups,
     running_sums,
+    tasks_for,
 )
 from ledgerline.operators.stock import (
     CANCEL,
@@ -286,6 +287,7 @@ def get_order_lines(spark: SparkSession, tables) -> DataFrame:
             "discount",
         ).join(req.select("order_id").distinct(), "order_id", "left_semi"),
         "order_id",
+        tasks_for(t.order_lines),
     )
     names = t.products.select("product_id", F.col("name").alias("product_name"))
     flagged = req.join(known, "order_id", "left")
