@@ -960,11 +960,12 @@ def customer_orders_view(spark: SparkSession, tables) -> DataFrame:
 
 def _order_view(t: Tables, lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Lines (de-duplicated clustered on ``order_id``, so the header join reuses
-    that partitioning) with their order, customer account and product name."""
+    that partitioning) with their order, customer account and product name. Accounts are
+    joined to the orders, which are fewer and narrower than the lines."""
     heads = headers.select("order_id", "customer_id", "order_date")
     accounts = t.customers.select("customer_id", "account_number")
     names = t.products.select("product_id", F.col("name").alias("product_name"))
-    joined = lines.join(heads, "order_id").join(accounts, "customer_id").join(names, "product_id")
+    joined = lines.join(heads.join(accounts, "customer_id"), "order_id").join(names, "product_id")
     return joined.select(
         "account_number",
         "order_id",

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from ledgerline.operators import relational
-from ledgerline.plans import analytics
+from ledgerline.plans import analytics, reports
 
 LINES = 400
 
@@ -34,3 +34,10 @@ def dealt_by(df, capsys) -> set[tuple[str, int]]:
 def test_pairs_of_products(spark, tables, capsys):
     shuffles = dealt_by(analytics.products_bought_together(spark, tables), capsys)
     assert {("order_id", LINES // 10), ("product_id, other_id", LINES // 10), ("product_id", LINES // 10)} <= shuffles
+
+
+def test_order_view(spark, tables, capsys):
+    """Lines are dealt out by order only; customers are joined to the orders."""
+    view = reports.customer_orders_view(spark, tables)
+    assert ("order_id", LINES // 10) in dealt_by(view, capsys)
+    assert view.count() == LINES
