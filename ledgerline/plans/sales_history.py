@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.relational import distinct_by_key
+from ledgerline.operators.relational import distinct_by_key, tasks_for
 from ledgerline.session import require_checkpoint_dir
 from ledgerline.sources import Tables
 from ledgerline.sources.snapshots import publish, published
@@ -19,12 +19,15 @@ def line_price_changes(spark: SparkSession, tables) -> DataFrame:
 
     The earlier price is that of the last line of the product's previous order day (by order
     date, then line id). Lines are reduced to one row per product and day before any
-    window, so even the most sold product's window is bounded by the calendar.
+    window, so even the most sold product's window is bounded by the calendar. They are dealt
+    out by product and day once, for this and for the join with the earlier prices.
     """
     t = Tables(spark, tables)
     orders = t.order_headers.select("order_id", "order_date", F.to_date("order_date").alias("order_day"))
     columns = ["line_id", "order_id", "product_id", "unit_price"]
-    lines = distinct_by_key(t.order_lines.select(columns), "order_id").join(orders, "order_id")
+    tasks = tasks_for(t.order_lines)
+    unique = distinct_by_key(t.order_lines.select(columns), "order_id", tasks)
+    lines = unique.join(orders, "order_id").repartition(tasks, "product_id", "order_day")
     last = F.max_by("unit_price", F.struct("order_date", "line_id")).alias("price")
     before = Window.partitionBy("product_id").orderBy("order_day")
     days = lines.groupBy("product_id", "order_day").agg(last)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from ledgerline.operators import relational
-from ledgerline.plans import analytics, reports
+from ledgerline.plans import analytics, reports, sales_history
 
 LINES = 400
 
@@ -41,3 +41,8 @@ def test_order_view(spark, tables, capsys):
     view = reports.customer_orders_view(spark, tables)
     assert ("order_id", LINES // 10) in dealt_by(view, capsys)
     assert view.count() == LINES
+
+
+def test_price_changes(spark, tables, capsys):
+    shuffles = dealt_by(sales_history.line_price_changes(spark, tables), capsys)
+    assert {("order_id", LINES // 10), ("product_id, order_day", LINES // 10)} <= shuffles
