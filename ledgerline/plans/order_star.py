load_order_star: look up customers and staff once per order

Symptom: the load of the order star schema shuffled far more than its tables hold.
Evidence: every order line, with all its columns, was dealt out again by customer only to see whether the customer of its order exists; 737 MB were shuffled for 0.09 GB of tables.
Fix: customers and staff are joined to the order headers, and the checked headers to the lines. Lines are no longer dealt out by customer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1866 -> 1168 s, shuffle 5.57 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 4.15 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 554 -> 436 MB; at 6 GB of input CPU 8878 -> 5674 s, shuffle 45.75 -> 31.75 GB, spill 1.18 -> 1.25 GB, read 28.78 -> 25.39 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 940 -> 1040 MB; with hot keys, at 1 GB of input CPU 1538 -> 1218 s, shuffle 5.46 -> 4.93 GB, spill 0.24 -> 0.52 GB, read 4.63 -> 4.07 GB, longest task 58 -> 47 s, peak JVM execution memory of a task 1785 -> 873 MB.

@@ -37,13 +37,9 @@ def checked_lines(t: Tables) -> DataFrame:
     products = t.products.select("product_id", "standard_cost", F.lit(True).alias("in_products"))
     customers = t.customers.select("customer_id", F.lit(True).alias("in_customers")).distinct()
     staff = t.staff.select(F.col("employee_id").alias("sales_person_id"), F.lit(True).alias("in_staff")).distinct()
-    joined = (
-        t.order_lines.distinct()
-        .join(headers, "order_id", "left")
-        .join(products, "product_id", "left")
-        .join(customers, "customer_id", "left")
-        .join(staff, "sales_person_id", "left")
-    )
+    # Customers and staff are looked up once for each order, not for each of its lines.
+    orders = headers.join(customers, "customer_id", "left").join(staff, "sales_person_id", "left")
+    joined = t.order_lines.distinct().join(products, "product_id", "left").join(orders, "order_id", "left")
     known = F.col("order_day").isNotNull()
     reasons = {
         "unknown_order": ~known,
