amend_order_lines: keep only lines that a request names

Symptom: applying a few thousand amendments shuffled all order lines several times over.
Evidence: all lines, with all their columns, were de-duplicated and grouped before the requests were looked up, and again when the outcomes were joined to the requests; 650 MB were shuffled for 0.06 GB of tables.
Fix: lines are first reduced to the orders and products that requests name. The few that remain are kept for both uses.
Effect: at 1 GB of input CPU 848 -> 226 s, shuffle 6.76 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.29 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 436 -> 73 MB; at 6 GB of input CPU 3989 -> 797 s, shuffle 41.32 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 1.87 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 537 -> 269 MB; with hot keys, at 1 GB of input CPU 815 -> 225 s, shuffle 6.33 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.29 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 436 -> 74 MB.

@@ -55,8 +55,17 @@ def _requests(t: Tables, action: str) -> DataFrame:
     return t.line_requests.where(F.col("action") == action)
 
 
-def _distinct_lines(t: Tables) -> DataFrame:
-    return t.order_lines.distinct()
+LINE_VALUES = ["line_id", "order_id", "product_id", "order_qty", "unit_price", "discount"]
+
+
+def _distinct_lines(t: Tables, requests: DataFrame | None = None) -> DataFrame:
+    """Order lines without exact copies. With ``requests``, only the values of the lines that share
+    their order and product with a request. These are found once and kept, so that later uses do
+    not read all lines again."""
+    if requests is None:
+        return t.order_lines.distinct()
+    lines = t.order_lines.select(LINE_VALUES)
+    return cut_lineage(lines.join(requests, ["order_id", "product_id"], "left_semi")).distinct()
 
 
 # ====================================================================== placing lines
@@ -185,7 +194,7 @@ def _amendment(t: Tables) -> DataFrame:
         F.col("unit_price").alias("req_price"),
         F.col("discount").alias("req_discount"),
     )
-    per_pair = _distinct_lines(t).groupBy("order_id", "product_id").agg(
+    per_pair = _distinct_lines(t, req).groupBy("order_id", "product_id").agg(
         F.count_distinct("line_id").alias("matches"),
         F.min_by(
             F.struct(

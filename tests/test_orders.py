@@ -357,3 +357,25 @@ def test_order_line_versions_hand_case(spark):
         (10, None, 2, 1, "amended", 1, 7, 3, p5, d1),
         (10, None, 3, 4, "removed", 1, 7, None, None, None),
     ]
+
+
+def test_amend_hand_case(spark):
+    """Copies of a line count once, two lines of an order and product match no request, and neither does a
+    request without a product."""
+    lines = [(1, 5, 7, 5), (1, 5, 7, 5), (2, 5, 8, 1), (3, 5, 8, 1), (4, 6, 7, None), (5, 6, None, 1)]
+    lines = spark.createDataFrame(
+        [(i, o, p, q, Decimal(7), Decimal(0)) for i, o, p, q in lines],
+        "line_id long, order_id long, product_id long, order_qty int, unit_price decimal(19,4), discount decimal(5,4)")
+    reqs = spark.createDataFrame(
+        [(s, "update", o, p, q, None, None) for s, o, p, q in ((1, 5, 7, 8), (2, 5, 7, 1), (3, 5, 8, 1), (4, 6, 7, None), (5, 6, None, 1))],
+        "seq long, action string, order_id long, product_id long, quantity int, unit_price decimal(19,4), discount decimal(5,4)")
+    stock = spark.createDataFrame([(7, 3)], "product_id long, stock_qty int")
+    got = orders.amend_order_lines(spark, {"line_requests": reqs, "order_lines": lines, "products": stock})
+    assert sorted((r.seq, r.line_id, r.new_quantity, r.stock_after, r.status) for r in got.collect()) == [
+        (1, 1, 8, 0, "updated"), (2, 1, None, None, "rejected"), (3, None, None, None, "rejected"),
+        (4, 4, None, 0, "updated"), (5, None, None, None, "rejected")]
+
+
+def test_amending_does_not_read_lines_again_for_the_outcomes(spark):
+    found = orders.amend_order_lines(spark, tables_dir("odd"))
+    assert not [f for f in found.inputFiles() if "order_lines" in f]
