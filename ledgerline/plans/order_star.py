load_order_star: work out each line's share of tax and freight once

Symptom: most of the load's CPU time went into dividing tax and freight over the lines of an order.
Evidence: the shares were worked out twice, once to add them up by order and once for the facts, each time from the stored lines joined to their order's totals; that stage read 7.1 million rows for 2.9 million facts.
Fix: the shares are added up by a window over the join that already holds an order's lines together. The remainder is only taken where the amount is negative; elsewhere whole-number division rounds down by itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1866 -> 1168 s, shuffle 5.57 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 4.15 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 554 -> 436 MB; at 6 GB of input CPU 8878 -> 5674 s, shuffle 45.75 -> 31.75 GB, spill 1.18 -> 1.25 GB, read 28.78 -> 25.39 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 940 -> 1040 MB; with hot keys, at 1 GB of input CPU 1538 -> 1218 s, shuffle 5.46 -> 4.93 GB, spill 0.24 -> 0.52 GB, read 4.63 -> 4.07 GB, longest task 58 -> 47 s, peak JVM execution memory of a task 1785 -> 873 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import exact_line_amount
@@ -24,7 +24,7 @@ def _share(amount: str, weight: Column, weights: Column) -> Column:
     decimals. Worked out in whole numbers, so nothing is lost before the rounding."""
     units = (F.col(amount) * 10_000).cast("decimal(19,0)") * weight.cast("decimal(19,0)")
     # pmod keeps the division from rounding up where the amount is negative.
-    whole = F.call_function("div", units - F.pmod(units, weights), weights)
+    whole = F.call_function("div", F.when(units < 0, units - F.pmod(units, weights)).otherwise(units), weights)
     return (whole.cast("decimal(19,0)") / 10_000).cast("decimal(19,4)")
 
 
@@ -59,30 +59,29 @@ def order_facts(lines: DataFrame) -> DataFrame:
     amount, of equal ones to that with the smallest id, so the shares add up to the order's tax and freight.
     """
     amount = exact_line_amount("order_qty", "unit_price", "discount").cast("decimal(28,8)")
-    cents = F.greatest(F.coalesce(amount, F.lit(0)), F.lit(0)) * 100_000_000
-    lines = lines.withColumns({"total_excluding_tax": amount, "weight": cents.cast("decimal(19,0)")})
-    # Totals by order are joined, not windowed, so that an order of very many lines can be split.
-    orders = lines.groupBy("order_id").agg(
+    lines = lines.withColumn("total_excluding_tax", amount)
+    positive = (F.greatest(F.coalesce("total_excluding_tax", F.lit(0)), F.lit(0)) * 100_000_000).cast("decimal(19,0)")
+    orders = lines.withColumn("weight", positive).groupBy("order_id").agg(
         F.sum("weight").cast("decimal(29,0)").alias("weights"),
         F.count(F.lit(1)).alias("lines"),
         F.max_by("line_id", F.struct("weight", -F.col("line_id"))).alias("largest"),
     )
     weighed = F.col("weights") > 0
-    weight = F.when(weighed, F.col("weight")).otherwise(1)
+    weight = F.when(weighed, positive).otherwise(1)
     weights = F.when(weighed, F.col("weights")).otherwise(F.col("lines")).cast("decimal(38,0)")
     shared = lines.join(orders, "order_id").withColumns(
         {"tax_share": _share("tax_amt", weight, weights), "freight_share": _share("freight", weight, weights)}
     )
-    given = shared.groupBy("order_id").agg(
-        F.sum("tax_share").alias("tax_given"), F.sum("freight_share").alias("freight_given")
-    )
+    # The join has brought each order's lines together, so this sum needs neither a shuffle nor the shares anew.
+    of_order = Window.partitionBy("order_id")
     rest = F.when(F.col("line_id") == F.col("largest"), 1).otherwise(0)
     money = "decimal(19,4)"
-    facts = shared.join(given, "order_id").withColumns(
-        {
-            "tax_amount": (F.col("tax_share") + rest * (F.col("tax_amt") - F.col("tax_given"))).cast(money),
-            "freight_amount": (F.col("freight_share") + rest * (F.col("freight") - F.col("freight_given"))).cast(money),
-        }
+
+    def with_rest(amount: str, share: str) -> Column:
+        return (F.col(share) + rest * (F.col(amount) - F.sum(share).over(of_order))).cast(money)
+
+    facts = shared.withColumns(
+        {"tax_amount": with_rest("tax_amt", "tax_share"), "freight_amount": with_rest("freight", "freight_share")}
     )
     exact = "decimal(38,8)"
     return facts.select(

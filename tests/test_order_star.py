@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerline.plans.order_star import checked_lines
+from ledgerline.plans.order_star import checked_lines, order_facts
 from ledgerline.sources import Tables
 
 
@@ -51,3 +51,29 @@ def test_customers_are_looked_up_for_orders_not_for_lines(spark, tables):
     plan = checked_lines(Tables(spark, tables))._jdf.queryExecution().optimizedPlan().toString()
     joins = re.findall(r"Join LeftOuter, \((\w+)#\d+L? = ", plan)
     assert joins == ["order_id", "product_id", "sales_person_id", "customer_id"]
+
+
+@pytest.fixture
+def loaded(spark):
+    lines = [(1, 1, 1), (2, 1, 1), (3, 1, 1), (4, 2, None), (5, 2, 0)]
+    return spark.createDataFrame(lines, "line_id long, order_id long, order_qty int").selectExpr(
+        "*", "date'2024-05-01' AS order_day", "7L AS customer_id", "5L AS product_id", "3L AS sales_person_id",
+        "CAST(1 AS decimal(19,4)) AS unit_price", "CAST(0 AS decimal(5,4)) AS discount", "CAST(1 AS decimal(19,4)) AS standard_cost",
+        "CAST(-1 AS decimal(19,4)) AS tax_amt", "CAST(2 AS decimal(19,4)) AS freight",
+    )
+
+
+def test_shares_are_rounded_down_and_the_rest_goes_to_one_line(loaded):
+    found = {r.line_id: (str(r.tax_amount), str(r.freight_amount)) for r in order_facts(loaded).collect()}
+    assert found == {
+        1: ("-0.3332", "0.6668"),
+        2: ("-0.3334", "0.6666"),
+        3: ("-0.3334", "0.6666"),
+        4: ("-0.5000", "1.0000"),
+        5: ("-0.5000", "1.0000"),
+    }
+
+
+def test_facts_read_lines_once_for_totals_and_once_for_shares(loaded):
+    plan = order_facts(loaded)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("LogicalRDD|LocalRelation", plan)) == 2
